@@ -29,6 +29,20 @@ def evaluated_once(expression: str) -> str:
     return f"explode(array({expression}))"
 
 
+def compiled_apart(expression: str) -> str:
+    """The same value, but its projection is compiled by itself, into many small methods.
+
+    Whole-stage code generation would fuse an expression over 33 columns with its neighbours into one method
+    of more than 8,000 bytes. The JVM never optimizes such a method, and the whole stage runs at a third of
+    its speed. A projection that holds a lambda, even one that is never called, is not fused.
+    """
+    return f"IF(forall(array(), unused -> true), {expression}, NULL)"
+
+
+def any_of(conditions: Iterable[str]) -> str:
+    return f"({' OR '.join(f'({condition})' for condition in dict.fromkeys(conditions)) or 'false'})"
+
+
 def indexes_where(conditions: Sequence[str]) -> str:
     """An array of the places, from 0, of the conditions that hold for a row."""
     places = ", ".join(f"IF({condition}, {place}, -1)" for place, condition in enumerate(conditions))

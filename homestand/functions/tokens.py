@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from homestand.functions.sql import string_literal
+from homestand.functions.sql import compiled_apart, string_literal
 from homestand.layout import Attribute
 
 _DIGEST_BYTES = 64
@@ -17,15 +17,20 @@ def tagged(attribute: Attribute, missing: str = "NULL") -> str:
 def token_bag(attributes: Iterable[Attribute], keep_empty: bool = False) -> str:
     """The tokens in attribute order. A missing value gives none, or its bare suffix with ``keep_empty``."""
     if keep_empty:
-        return f"array({', '.join(tagged(each, string_literal(each.side)) for each in attributes)})"
+        return compiled_apart(f"array({', '.join(tagged(each, string_literal(each.side)) for each in attributes)})")
     blank = string_literal("")
-    return f"array_remove(array({', '.join(tagged(each, blank) for each in attributes)}), {blank})"
+    return compiled_apart(f"array_remove(array({', '.join(tagged(each, blank) for each in attributes)}), {blank})")
 
 
 def token_count(bag: str, token: str) -> str:
     return f"(size({bag}) - size(array_remove({bag}, {token})))"
 
 
+def fingerprints(bag: str) -> str:
+    """A bag with each token replaced by its 64-bit hash."""
+    return f"transform({bag}, token -> xxhash64(token))"
+
+
 def lookup_key(token: str) -> str:
     """A stand-in of at most 64 bytes for a token, which makes a bound on entries a bound on bytes.
 

@@ -8,10 +8,17 @@ from pyspark.sql import DataFrame
 
 from homestand.frames import persisted
 from homestand.functions.draws import SEED, dealt_into
-from homestand.models.growth import Seedling, Tally, TokenFilter, cap_can_matter, grow_trees, tally_roots
+from homestand.models.growth import (
+    Seedling,
+    Tally,
+    TokenFilter,
+    cap_can_matter,
+    grow_trees,
+    growth_rows,
+    tally_roots,
+)
 from homestand.models.routing import Router
 from homestand.models.tree import Tree
-from homestand.operators.examples import copies_of
 from homestand.operators.token_stats import MIN_GAMES
 from homestand.operators.vocabulary import VOCABULARY_SIZE, fit_vocabulary
 from homestand.sources.storage import materialize
@@ -50,6 +57,13 @@ class BoostedModel:
 
     def predict(self, bags: DataFrame) -> DataFrame:
         """Add ``p_home`` and ``prediction`` to rows with ``tokens``."""
+        return self._predict_from(bags, Router(self.trees).read_bag("tokens"))
+
+    def predict_growth_rows(self, rows: DataFrame) -> DataFrame:
+        """Like ``predict``, for rows whose ``tokens`` are fingerprints already."""
+        return self._predict_from(rows, Router(self.trees).relevant_tokens("tokens"))
+
+    def _predict_from(self, rows: DataFrame, bag: str) -> DataFrame:
         router = Router(self.trees)
         log_odds = f"{self.base!r}D"
         if self.trees:
@@ -57,7 +71,7 @@ class BoostedModel:
             value = router.lookup(leaf, "double", lambda index, node: self.trees[index].values[node])
             log_odds = f"aggregate(sequence(0, {len(self.trees) - 1}), {log_odds}, (odds, root) -> odds + {value})"
         return (
-            bags.selectExpr("*", f"{router.relevant_tokens('tokens')} AS _bag")
+            rows.selectExpr("*", f"{bag} AS _bag")
             .selectExpr("* EXCEPT (_bag)", f"1 / (1 + exp(-({log_odds}))) AS p_home")
             .selectExpr("*", "INT(p_home > 0.5) AS prediction")
         )
@@ -67,35 +81,36 @@ def fit_boosted_trees(
     examples: DataFrame, settings: BoostSettings = BoostSettings(), vocabulary_size: int = VOCABULARY_SIZE
 ) -> BoostedModel | None:
     """Boost least-squares trees on the examples, unweighted. There is no model unless both labels occur."""
-    [labels], [n_tokens] = tally_roots(_growth_rows(examples, 1, "label", bag="tokens"), 1)
-    if not 0 < labels.total < labels.n:
-        return None
-    usable = None
-    if cap_can_matter(n_tokens, settings.min_games, vocabulary_size):
-        frequent = fit_vocabulary(examples, vocabulary_size).where(f"term_count >= {settings.min_games}")
-        usable = materialize(frequent.select("token"), "vocabulary")
-    token_filter = TokenFilter(usable)
+    with persisted(growth_rows(examples, ["true"])) as rows:
+        [labels], [n_tokens] = tally_roots(rows, 1)
+        if not 0 < labels.total < labels.n:
+            return None
+        token_filter = TokenFilter()
+        if cap_can_matter(n_tokens, settings.min_games, vocabulary_size):
+            token_filter = TokenFilter(materialize(fit_vocabulary(examples, vocabulary_size), "vocabulary"))
+
+        model = BoostedModel(math.log(labels.total / (labels.n - labels.total)))
+        while len(model.trees) < settings.n_trees:
+            model = BoostedModel(model.base, [*model.trees, *_next_trees(rows, model, settings, token_filter)])
+        return model
+
+
+def _next_trees(
+    rows: DataFrame, model: BoostedModel, settings: BoostSettings, token_filter: TokenFilter
+) -> list[Tree[float]]:
+    """Grow one step's trees on what the model so far gets wrong."""
 
     def leaf_value(tally: Tally) -> float:
         mean_residual = tally.total / _RESIDUAL_UNITS / (tally.n + settings.leaf_prior)
         return settings.learning_rate * mean_residual / _GREATEST_CURVATURE
 
-    model = BoostedModel(math.log(labels.total / (labels.n - labels.total)))
-    for n_grown in range(0, settings.n_trees, settings.trees_per_step):
-        width = min(settings.trees_per_step, settings.n_trees - n_grown)
-        residual = f"BIGINT(rint((label - p_home) * {_RESIDUAL_UNITS}))"
-        # Each step starts from the examples again, so the lineage does not grow with the steps.
-        with persisted(_growth_rows(model.predict(examples), width, residual)) as rows:
-            roots, _ = tally_roots(rows, width)
-            seedlings = [Seedling(root, settings.max_depth, settings.min_games) for root in roots]
-            owns_token = f"tree = {dealt_into(width, settings.seed, str(n_grown), 'token')}"
-            grown = grow_trees(rows, seedlings, token_filter, may_split_on=owns_token)
-        model = BoostedModel(model.base, [*model.trees, *(tree.map(leaf_value) for tree in grown)])
-    return model
-
-
-def _growth_rows(examples: DataFrame, n_trees: int, target: str, bag: str = "sort_array(tokens)") -> DataFrame:
-    copies = copies_of(examples)
-    return examples.selectExpr(
-        f"sequence(0, {n_trees - 1}) AS trees", f"{bag} AS tokens", f"{copies} AS n", f"{copies} * {target} AS total"
+    width = min(settings.trees_per_step, settings.n_trees - len(model.trees))
+    residual = f"total * {_RESIDUAL_UNITS} - n * BIGINT(rint(p_home * {_RESIDUAL_UNITS}))"
+    residuals = model.predict_growth_rows(rows).selectExpr(
+        f"sequence(0, {width - 1}) AS trees", "tokens", "n", f"{residual} AS total"
     )
+    with persisted(residuals):
+        roots, _ = tally_roots(residuals, width)
+        seedlings = [Seedling(tree, root, settings.max_depth, settings.min_games) for tree, root in enumerate(roots)]
+        owns_token = f"tree = {dealt_into(width, settings.seed, str(len(model.trees)), 'token')}"
+        return [tree.map(leaf_value) for tree in grow_trees(residuals, seedlings, token_filter, owns_token)]

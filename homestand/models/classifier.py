@@ -40,9 +40,9 @@ class Outcome:
 class TreeModels:
     """Trees by model name.
 
-    The trees split on token text and score token bags, so a game can never be read through the wrong
-    vocabulary. ``vocabulary()`` gives the rows ``(model_name, token_idx, token)``. Scoring does not need
-    them, so they are computed only on request.
+    The trees split on tokens, not on their numbers, and score token bags, so a game can never be read through
+    the wrong vocabulary. ``vocabulary()`` gives the rows ``(model_name, token_idx, token)``. Scoring does not
+    need them, so they are computed only on request.
     """
 
     trees: Mapping[str, Tree[Outcome]]
@@ -52,6 +52,12 @@ class TreeModels:
     def router(self) -> Router:
         return Router(list(self.trees.values()))
 
+    def readable_trees(self) -> Mapping[str, Tree[Outcome]]:
+        """The trees, for a use that needs the text of their tokens."""
+        if not self.router.by_text:
+            raise ValueError("these models were trained with readable=False, and can only score")
+        return self.trees
+
     def name_at(self, slot: str) -> str:
         """SQL for the name of the model that a router slot belongs to."""
         names = list(self.trees)
@@ -69,7 +75,7 @@ class TreeModels:
         """
         conditions = ["true" if where is None else where.get(name, "false") for name in self.trees]
         return (
-            bags.selectExpr("*", f"{self.router.relevant_tokens('tokens')} AS _bag")
+            bags.selectExpr("*", f"{self.router.read_bag('tokens')} AS _bag")
             .selectExpr("*", f"explode({indexes_where(conditions)}) AS _root")
             .selectExpr("* EXCEPT (_bag, _root)", f"{self.router.descend('_root', '_bag')} AS _leaf")
             .selectExpr(
@@ -87,7 +93,7 @@ class TreeModels:
             dict(model_name=name, node_idx=node, prediction=outcome.prediction)
             | asdict(outcome)
             | (asdict(tree.splits[node]) if node in tree.splits else {})
-            for name, tree in self.trees.items()
+            for name, tree in self.readable_trees().items()
             for node, outcome in tree.values.items()
         ]
         return literal_table(spark, records, _NODE_SCHEMA)

@@ -6,30 +6,36 @@ holders of each token at each node, and the other side of the split is the node'
 possible split is weighed, nothing is sampled, and tallies are integers, so the trees do not depend on how
 the rows are partitioned. Only the winning split of each node is collected.
 
+The passes work on 64-bit fingerprints of the tokens, which take a third of the space and time that text
+does. Even among a trillion tokens, the chance that a given one shares its fingerprint is under 1 in 10^7.
+
 The rows to grow on have four columns:
 
 * ``trees``: the indexes of the trees that the row trains;
-* ``tokens``: its sorted bag;
+* ``tokens``: the sorted fingerprints of its bag;
 * ``n``: the number of games that it stands for;
 * ``total``: the sum of their whole-number targets, such as their labels.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Hashable, Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from homestand.frames import aggregate
-from homestand.functions.tokens import lookup_key
+from homestand.functions.sql import any_of, array_literal, indexes_where
+from homestand.functions.tokens import fingerprints
 from homestand.models.routing import Router
 from homestand.models.tree import ROOT, Split, Tree
+from homestand.operators.examples import copies_of
 from homestand.operators.vocabulary import explode_occurrences
 
-# Lookup keys have at most 64 bytes, so this bounds a broadcast vocabulary to 128 MB of text.
+# A broadcast vocabulary holds one 8-byte key per token.
 MAX_BROADCAST_TOKENS = 2**21
 
-_NODE_TYPE = "struct<n double, total double, min_games int, weight_0 double, weight_1 double>"
+_BUD_TYPE = "struct<n double, total double, min_games int, weight_0 double, weight_1 double>"
 
 
 @dataclass(frozen=True)
@@ -48,42 +54,90 @@ class Tally:
 
 @dataclass(frozen=True)
 class Seedling:
-    """A tree to be grown. ``weights`` are those of targets 0 and 1, and must be equal for other targets."""
+    """A tree to be grown.
+
+    Trees with equal ``rows_key`` must have the same rows and the same choice of tokens. ``weights`` are those
+    of targets 0 and 1, and must be equal if there are other targets.
+    """
 
+    rows_key: Hashable
     root: Tally
     max_depth: int
     min_games: int
     weights: tuple[float, float] = (1.0, 1.0)
 
 
+@dataclass(frozen=True)
+class _Bud:
+    """A leaf of a growing tree. ``turns`` are the splits above it, each with the side that was taken."""
+
+    seedling: Seedling
+    tree: int
+    node: int
+    tally: Tally
+    turns: frozenset[tuple[int, int, bool]] = frozenset()
+
+    @property
+    def may_split(self) -> bool:
+        return len(self.turns) < self.seedling.max_depth and self.tally.n >= 2 * self.seedling.min_games
+
+    def children(self, token: int, occurrence: int, holders: Tally) -> list["_Bud"]:
+        return [
+            replace(self, node=2 * self.node + 1 + holds, tally=tally, turns=self.turns | {(token, occurrence, holds)})
+            for holds, tally in ((False, self.tally - holders), (True, holders))
+        ]
+
+
 class TokenFilter:
-    """Limits the tokens that trees may split on.
+    """Limits the tokens that trees may split on to a ``vocabulary``, if one is given.
 
-    ``vocabulary`` has a ``token`` column, and a ``tree`` column unless all trees share it. One that is small
+    It has a ``token`` column of text, and a ``tree`` column unless all trees share it. One that is small
     enough is broadcast and applied before tokens are tallied, which keeps all other tokens out of the
     shuffle. A larger one is joined afterwards, when no token is hot any more.
     """
 
-    def __init__(self, vocabulary: DataFrame | None = None, max_broadcast: int = MAX_BROADCAST_TOKENS):
+    def __init__(self, vocabulary: DataFrame | None = None):
         self._early = self._late = None
         if vocabulary is not None:
-            keys = vocabulary.selectExpr("* EXCEPT (token)", f"{lookup_key('token')} AS key")
-            if keys.count() <= max_broadcast:
+            self._per_tree = " ^ tree" if "tree" in vocabulary.columns else ""
+            keys = vocabulary.selectExpr(f"xxhash64(token){self._per_tree} AS key")
+            if keys.count() <= MAX_BROADCAST_TOKENS:
                 self._early = F.broadcast(keys)
             else:
                 self._late = keys
 
-    def tally_holders(self, occurrences: DataFrame) -> DataFrame:
-        """Tally the games at each node that hold an admitted token at least ``occurrence`` times."""
-        keys = ["tree", "slot", "token", "occurrence"]
-        holders = aggregate(_among(occurrences, self._early), keys, "sum(n) AS n", "sum(total) AS total")
-        return _among(holders, self._late)
+    def tally_holders(self, occurrences: DataFrame, tree_of_group: str) -> DataFrame:
+        """Tally the games of each group that hold an admitted token at least ``occurrence`` times."""
+        if self._early is not None:
+            occurrences = self._admit(occurrences, self._early)
+        holders = aggregate(occurrences, ["grp", "token", "occurrence"], "sum(n) AS n", "sum(total) AS total")
+        if self._late is not None:
+            holders = self._admit(holders.selectExpr("*", f"{tree_of_group} AS tree"), self._late)
+        return holders
+
+    def _admit(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        return rows.join(keys, F.expr(f"(token{self._per_tree}) = key"), "left_semi")
+
+
+def growth_rows(examples: DataFrame, conditions: Sequence[str]) -> DataFrame:
+    """Labelled examples as rows to grow on. Tree ``i`` trains on those that meet the ``i``-th condition."""
+    copies = copies_of(examples)
+    return examples.where(f"label IS NOT NULL AND {any_of(conditions)}").selectExpr(
+        f"{indexes_where(conditions)} AS trees",
+        f"sort_array({fingerprints('tokens')}) AS tokens",
+        f"{copies} AS n",
+        f"{copies} * label AS total",
+    )
 
 
-def _among(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
-    if keys is None:
-        return rows
-    return rows.selectExpr("*", f"{lookup_key('token')} AS key").join(keys, keys.columns, "left_semi")
+def spell_out(trees: Sequence[Tree], dictionary: DataFrame) -> list[Tree]:
+    """Replace the fingerprints in grown trees by text, which is found in the ``token`` column of some table."""
+    wanted = ", ".join(f"{fingerprint}L" for fingerprint in Router(trees).tokens)
+    if not wanted:
+        return list(trees)
+    found = dictionary.selectExpr("xxhash64(token) AS fingerprint", "token").where(f"fingerprint IN ({wanted})")
+    names = dict(found.distinct().collect())
+    return [tree.rename_tokens(names) for tree in trees]
 
 
 def tally_roots(rows: DataFrame, n_trees: int) -> tuple[list[Tally], list[int]]:
@@ -112,60 +166,65 @@ def grow_trees(
     """
     tallies = [{ROOT: seedling.root} for seedling in seedlings]
     splits: list[dict[int, Split]] = [{} for _ in seedlings]
-    newest = {(index, ROOT) for index in range(len(seedlings))}
-    depth = 0
-    while frontier := {
-        (index, node)
-        for index, node in newest
-        if depth < seedlings[index].max_depth and tallies[index][node].n >= 2 * seedlings[index].min_games
-    }:
-        trees = list(map(Tree, tallies, splits))
-        router = Router(trees)
-        holders = token_filter.tally_holders(_frontier_tokens(rows, router, frontier).where(may_split_on))
-        newest = set()
-        for best in _best_splits(holders, router, trees, seedlings):
-            index, node = router.nodes[best.slot]
-            split = splits[index][node] = Split(best.token, best.occurrence - 0.5, 2 * node + 1, 2 * node + 2)
-            tallies[index][split.right] = Tally(best.n, best.total)
-            tallies[index][split.left] = tallies[index][node] - tallies[index][split.right]
-            newest |= {(index, split.left), (index, split.right)}
-        depth += 1
+    buds = [_Bud(seedling, index, ROOT, seedling.root) for index, seedling in enumerate(seedlings)]
+    while buds := [bud for bud in buds if bud.may_split]:
+        # Trees of the same rows often begin alike. Their buds then hold the same games, and share a tally.
+        twins = defaultdict(list)
+        for bud in buds:
+            twins[bud.seedling.rows_key, bud.turns].append(bud)
+        groups = list(twins.values())
+        occurrences = _tokens_at(rows, Router(list(map(Tree, tallies, splits))), groups).where(may_split_on)
+        holders = token_filter.tally_holders(occurrences, _tree_of_group(groups))
+
+        buds = []
+        for best in _best_splits(holders, groups):
+            bud = groups[best.grp][best.twin]
+            left, right = bud.children(best.token, best.occurrence, Tally(best.n, best.total))
+            splits[bud.tree][bud.node] = Split(best.token, best.occurrence - 0.5, left.node, right.node)
+            tallies[bud.tree] |= {left.node: left.tally, right.node: right.tally}
+            buds += [left, right]
     return list(map(Tree, tallies, splits))
 
 
-def _frontier_tokens(rows: DataFrame, router: Router, frontier: set[tuple[int, int]]) -> DataFrame:
-    """The token occurrences of the games that have reached a node which may still split."""
-    is_open = router.lookup("slot", "boolean", lambda index, node: (index, node) in frontier)
+def _tree_of_group(groups: Sequence[Sequence[_Bud]]) -> str:
+    return f"{array_literal((twins[0].tree for twins in groups), 'int')}[grp]"
+
+
+def _tokens_at(rows: DataFrame, router: Router, groups: Sequence[Sequence[_Bud]]) -> DataFrame:
+    """The token occurrences of the games in each group of buds, whose index is ``grp``."""
+    numbers = {(twins[0].tree, twins[0].node): number for number, twins in enumerate(groups)}
+    group = router.lookup(router.descend("tree", "relevant"), "int", lambda *place: numbers.get(place))
+    # Routing a row through all its trees before exploding it spares a copy of the bag for each tree.
+    reached = f"transform(array({router.relevant_tokens('tokens')}), relevant -> transform(trees, tree -> {group}))[0]"
     routed = (
-        rows.selectExpr("tokens", "n", "total", "explode(trees) AS tree")
-        .selectExpr("*", f"{router.descend('tree', 'tokens')} AS slot")
-        .selectExpr("* EXCEPT (tokens)", f"IF({is_open}, tokens, NULL) AS tokens")
+        rows.selectExpr("tokens", "n", "total", f"{reached} AS reached")
+        .selectExpr("* EXCEPT (reached)", "explode_outer(reached) AS grp")
+        .where("grp IS NOT NULL")
+        .selectExpr("*", f"{_tree_of_group(groups)} AS tree")
     )
     return explode_occurrences(routed)
 
 
-def _best_splits(
-    holders: DataFrame, router: Router, trees: Sequence[Tree[Tally]], seedlings: Sequence[Seedling]
-) -> list[Row]:
-    """At each node, the split that most lowers the weighted variance of the targets, ties by token.
+def _best_splits(holders: DataFrame, groups: Sequence[Sequence[_Bud]]) -> list[Row]:
+    """For each bud, the split that most lowers the weighted variance of the targets, ties by fingerprint.
 
-    For labels, variance is half the Gini impurity. Up to a factor that is the same for all of a node's
+    For labels, variance is half the Gini impurity. Up to a factor that is the same for all of a bud's
     splits, the gain is ``contrast ** 2`` over the product of the two sides' weights. The contrast is exactly
     zero when both sides have the same mean, so float error never passes for a gain.
     """
 
-    def describe(index: int, node: int) -> dict[str, float]:
-        tally, seedling = trees[index].values[node], seedlings[index]
-        weight_0, weight_1 = seedling.weights
-        return dict(n=tally.n, total=tally.total, min_games=seedling.min_games, weight_0=weight_0, weight_1=weight_1)
+    def describe(bud: _Bud) -> dict[str, float]:
+        weight_0, weight_1 = bud.seedling.weights
+        return asdict(bud.tally) | dict(min_games=bud.seedling.min_games, weight_0=weight_0, weight_1=weight_1)
 
     def weight(n: str, total: str) -> str:
-        return f"(node.weight_0 * ({n}) + (node.weight_1 - node.weight_0) * ({total}))"
+        return f"(bud.weight_0 * ({n}) + (bud.weight_1 - bud.weight_0) * ({total}))"
 
-    contrast = "(total * node.n - node.total * n)"
-    gain = f"{contrast} * {contrast} / ({weight('n', 'total')} * {weight('node.n - n', 'node.total - total')})"
-    candidates = holders.selectExpr("*", f"{router.lookup('slot', _NODE_TYPE, describe)} AS node").where(
-        f"n >= node.min_games AND node.n - n >= node.min_games AND {contrast} <> 0"
+    buds = array_literal(([describe(bud) for bud in twins] for twins in groups), f"array<{_BUD_TYPE}>")
+    contrast = "(total * bud.n - bud.total * n)"
+    gain = f"{contrast} * {contrast} / ({weight('n', 'total')} * {weight('bud.n - n', 'bud.total - total')})"
+    candidates = holders.selectExpr("*", f"posexplode({buds}[grp]) AS (twin, bud)").where(
+        f"n >= bud.min_games AND bud.n - n >= bud.min_games AND {contrast} <> 0"
     )
-    best = aggregate(candidates, ["slot"], f"min(struct(-{gain} AS rank, token, occurrence, n, total, slot))")
-    return [row[1] for row in best.collect()]
+    best = f"min(struct(-{gain}, token, occurrence, n, total, grp, twin)) AS split"
+    return [row.split for row in aggregate(candidates, ["grp", "twin"], best).collect()]

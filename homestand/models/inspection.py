@@ -46,7 +46,7 @@ def tree_rules(spark: SparkSession, models: TreeModels) -> DataFrame:
             n_games=tree.values[node].n_games,
             n_home_wins=tree.values[node].n_home_wins,
         )
-        for name, tree in models.trees.items()
+        for name, tree in models.readable_trees().items()
         for node, conditions in tree.walk()
         if node not in tree.splits
     ]
@@ -79,7 +79,7 @@ def attribute_ablation(models: TreeModels, labelled: DataFrame, layout: Layout =
     router = models.router
     groups = list(dict.fromkeys(attribute.group for attribute in layout.attributes))
     parts = ", ".join(
-        router.relevant_tokens(token_bag(each for each in layout.attributes if each.group == group))
+        router.read_bag(token_bag(each for each in layout.attributes if each.group == group))
         for group in groups
     )
     # The trees ask about few tokens, so many games look alike to them and are scored as one. The patterns

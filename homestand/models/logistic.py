@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from homestand.frames import persisted
 from homestand.operators.examples import copies_of
 from homestand.operators.sampling import class_priors
 from homestand.operators.vectors import Vectorizer
@@ -49,10 +50,11 @@ def fit_logistic(
 
     rows = vectorizer.transform(examples).selectExpr("vector", "label", f"DOUBLE({copies_of(examples)}) AS weight")
     regression = LogisticRegression(
-        featuresCol="vector", weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-8
+        featuresCol="vector", weightCol="weight", regParam=2 * penalty, standardization=False
     )
     ballast = _ballast(examples, vectorizer.size, wins.n_games / wins.share)
-    return LogisticModel(wins.share, vectorizer, regression.fit(rows.unionByName(ballast)))
+    with persisted(rows.unionByName(ballast)) as training_rows:
+        return LogisticModel(wins.share, vectorizer, regression.fit(training_rows))
 
 
 def _ballast(examples: DataFrame, vector_size: int, n_games: float) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from typing import Any
 
 from homestand.functions.sql import array_literal, string_literal
-from homestand.functions.tokens import token_count
+from homestand.functions.tokens import fingerprints, token_count
 from homestand.models.tree import ROOT, Tree
 
 
@@ -16,15 +16,21 @@ class Router:
         roots = [(index, ROOT) for index in range(len(trees))]
         others = [(index, node) for index, tree in enumerate(trees) for node in tree.values if node != ROOT]
         self.nodes: list[tuple[int, int]] = roots + others
+        self.tokens = sorted({split.token for tree in trees for split in tree.splits.values()})
+        self.by_text = all(isinstance(token, str) for token in self.tokens)
 
     def lookup(self, slot: str, sql_type: str, value: Callable[[int, int], Any]) -> str:
         """SQL for ``value(tree index, node)`` of the node in ``slot``."""
         return f"{array_literal((value(index, node) for index, node in self.nodes), sql_type)}[{slot}]"
 
+    def read_bag(self, bag: str) -> str:
+        """SQL for the relevant tokens of a bag of text, in the form in which the trees hold them."""
+        return self.relevant_tokens(bag if self.by_text else fingerprints(bag))
+
     def relevant_tokens(self, bag: str) -> str:
         """SQL for the few tokens of a bag that some split asks about."""
-        tokens = sorted({split.token for tree in self._trees for split in tree.splits.values()})
-        is_relevant = f"token IN ({', '.join(map(string_literal, tokens))})" if tokens else "false"
+        constants = ", ".join(string_literal(token) if self.by_text else f"{token}L" for token in self.tokens)
+        is_relevant = f"token IN ({constants})" if constants else "false"
         return f"filter({bag}, token -> {is_relevant})"
 
     def descend(self, root: str, bag: str) -> str:
@@ -39,9 +45,9 @@ class Router:
                 steps.append((split.token, split.threshold, slots[index, split.left], slots[index, split.right]))
             else:
                 steps.append((None, None, slot, slot))
+        types = "string" if self.by_text else "bigint", "double", "int", "int"
         token, threshold, left, right = (
-            f"{array_literal(column, sql_type)}[at]"
-            for column, sql_type in zip(zip(*steps), ("string", "double", "int", "int"))
+            f"{array_literal(column, sql_type)}[at]" for column, sql_type in zip(zip(*steps), types)
         )
         exceeds = f"array_contains({bag}, {token}) AND ({threshold} < 1 OR {token_count(bag, token)} > {threshold})"
         levels = f"array_repeat(0, {array_literal(depths, 'int')}[{root}])"

@@ -8,13 +8,21 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from homestand.frames import persisted
-from homestand.functions.sql import array_literal, indexes_where
+from homestand.functions.sql import any_of, array_literal
 from homestand.models.classifier import Outcome, TreeModels
-from homestand.models.growth import Seedling, Tally, TokenFilter, cap_can_matter, grow_trees, tally_roots
-from homestand.operators.examples import copies_of
+from homestand.models.growth import (
+    Seedling,
+    Tally,
+    TokenFilter,
+    cap_can_matter,
+    grow_trees,
+    growth_rows,
+    spell_out,
+    tally_roots,
+)
 from homestand.operators.sampling import weight_scheme
 from homestand.operators.token_stats import MIN_GAMES
-from homestand.operators.vocabulary import VOCABULARY_SIZE, fit_vocabulary
+from homestand.operators.vocabulary import VOCABULARY_SIZE, explode_tokens, fit_vocabularies
 from homestand.sources.storage import materialize
 
 # Node numbers double with each level and are stored as INT.
@@ -68,40 +76,45 @@ def fit_tree(
 
 
 def fit_trees(
-    examples: DataFrame, training_sets: Mapping[str, TrainingSet], vocabulary_size: int = VOCABULARY_SIZE
+    examples: DataFrame,
+    training_sets: Mapping[str, TrainingSet],
+    vocabulary_size: int = VOCABULARY_SIZE,
+    readable: bool = True,
 ) -> TreeModels:
     """Train several models in the same passes over the examples. A model without examples is left out.
 
-    Each has its own vocabulary and class weights, and is the model that training it alone would give.
+    Each has its own vocabulary and class weights, and is the model that training it alone would give. Models
+    that will only score need not be ``readable``, which saves looking up the text of their split tokens.
     """
     names, sets = list(training_sets), list(training_sets.values())
-    copies = copies_of(examples)
-    rows = _assign_to_trees(examples.where("label IS NOT NULL"), [each.where for each in sets]).selectExpr(
-        "trees", "sort_array(tokens) AS tokens", f"{copies} AS n", f"{copies} * label AS total"
-    )
 
     @functools.cache
     def vocabularies() -> DataFrame:
-        sources = _assign_to_trees(examples, [each.vocabulary_where or each.where for each in sets])
-        per_tree = sources.selectExpr("*", "explode(trees) AS tree")
-        return materialize(fit_vocabulary(per_tree, vocabulary_size, by=["tree"]), "vocabulary")
+        conditions = [each.vocabulary_where or each.where for each in sets]
+        return materialize(fit_vocabularies(examples, conditions, vocabulary_size, "tree"), "vocabulary")
 
-    with persisted(rows):
+    with persisted(growth_rows(examples, [each.where for each in sets])) as rows:
         roots, n_tokens = tally_roots(rows, len(sets))
         weights = [each.settings.class_weights(root.n, root.total) for each, root in zip(sets, roots)]
         seedlings = [
-            Seedling(root, each.settings.max_depth, each.settings.min_games, (float(vis), float(home)))
+            Seedling(
+                (each.where, each.vocabulary_where),
+                root,
+                each.settings.max_depth,
+                each.settings.min_games,
+                (float(vis), float(home)),
+            )
             for each, root, (vis, home) in zip(sets, roots, weights)
         ]
-        usable = None
-        if any(
+        is_limited = any(
             each.vocabulary_where or cap_can_matter(n, each.settings.min_games, vocabulary_size)
             for each, n in zip(sets, n_tokens)
-        ):
-            least_count = min(1 if each.vocabulary_where else each.settings.min_games for each in sets)
-            usable = vocabularies().where(f"term_count >= {least_count}").select("tree", "token")
-        grown = grow_trees(rows, seedlings, TokenFilter(usable))
+        )
+        grown = grow_trees(rows, seedlings, TokenFilter(vocabularies() if is_limited else None))
 
+    if readable:
+        training_examples = examples.where(any_of(each.where for each in sets))
+        grown = spell_out(grown, vocabularies() if is_limited else explode_tokens(training_examples))
     trees = {
         name: tree.map(functools.partial(_weigh, *class_weights))
         for name, tree, root, class_weights in zip(names, grown, roots, weights)
@@ -113,12 +126,6 @@ def fit_trees(
     )
 
 
-def _assign_to_trees(examples: DataFrame, conditions: list[str]) -> DataFrame:
-    """Keep the examples that meet some condition, and add ``trees``, the indexes of those that they meet."""
-    meets_any = " OR ".join(f"({condition})" for condition in conditions) or "false"
-    return examples.where(meets_any).selectExpr("*", f"{indexes_where(conditions)} AS trees")
-
-
 def _weigh(vis_weight: Fraction, home_weight: Fraction, tally: Tally) -> Outcome:
     # Exact products keep a tie between the labels a tie.
     n_losses = tally.n - tally.total

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Generic, TypeVar
 
 Value = TypeVar("Value")
@@ -13,9 +13,12 @@ ROOT = 0
 
 @dataclass(frozen=True)
 class Split:
-    """Games that hold ``token`` at most ``threshold`` times go to node ``left``, the others to ``right``."""
+    """Games that hold ``token`` at most ``threshold`` times go to node ``left``, the others to ``right``.
 
-    token: str
+    The token is either text or, as trees are grown, its fingerprint.
+    """
+
+    token: str | int
     threshold: float
     left: int
     right: int
@@ -46,6 +49,10 @@ class Tree(Generic[Value]):
     def map(self, convert: Callable[[Value], Other]) -> "Tree[Other]":
         return Tree({node: convert(value) for node, value in self.values.items()}, self.splits)
 
+    def rename_tokens(self, names: Mapping[int, str]) -> "Tree[Value]":
+        splits = {node: replace(split, token=names[split.token]) for node, split in self.splits.items()}
+        return Tree(self.values, splits)
+
     def cut_at(self, new_leaves: set[int]) -> "Tree[Value]":
         """The tree without anything below the given nodes."""
         splits = {node: split for node, split in self.splits.items() if node not in new_leaves}

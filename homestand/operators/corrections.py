@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from homestand.frames import aggregate
-from homestand.functions.sql import string_literal
+from homestand.functions.sql import array_literal, string_literal
 from homestand.layout import GAME_LOG, SCORE_COLUMNS
 from homestand.operators.cleaning import distinct_games
 from homestand.operators.examples import label_games
@@ -38,14 +38,18 @@ def net_corrections(notices: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _edit_games(games: DataFrame, notices: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
     """Join games with their net corrections, replace the edited values and add ``voided``."""
-
-    def edited(column: str) -> str:
-        edit = f"edits[{string_literal(column)}]"
-        return f"IF({edit} IS NULL, {column}, {edit}.new_value) AS {column}"
-
-    joined = distinct_games(games).join(net_corrections(notices, columns), "game_id", how)
-    values = [edited(column) if column in columns else column for column in games.columns]
-    return joined.selectExpr(*values, "coalesce(voided, false) AS voided")
+    # The values travel as one array, so that the many games without a notice are passed on in one piece.
+    kept = [column for column in games.columns if column not in columns]
+    packed = distinct_games(games.selectExpr(*kept, f"array({', '.join(columns)}) AS old"))
+    edited = f"""zip_with(
+        old, {array_literal(columns, "string")}, (value, name) -> IF(edits[name] IS NULL, value, edits[name].new_value)
+    )"""
+    values = [f"new[{columns.index(column)}] AS {column}" if column in columns else column for column in games.columns]
+    return (
+        packed.join(net_corrections(notices, columns), "game_id", how)
+        .selectExpr(*kept, "coalesce(voided, false) AS voided", f"IF(edits IS NULL, old, {edited}) AS new")
+        .selectExpr(*values, "voided")
+    )
 
 
 def apply_corrections(

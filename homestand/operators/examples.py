@@ -21,9 +21,9 @@ def label_games(games: DataFrame, compare: str = "numeric", column: str = "label
     return games.selectExpr("*", f"{home_win(compare)} AS {column}")
 
 
-def labelled_games(games: DataFrame) -> DataFrame:
+def labelled_games(games: DataFrame, layout: Layout = GAME_LOG) -> DataFrame:
     """The scorable games with their labels."""
-    return label_games(clean_games(games))
+    return label_games(clean_games(games, "scorable", layout))
 
 
 def filter_by_label(labelled: DataFrame, label: int) -> DataFrame:
@@ -47,7 +47,7 @@ def assemble_tokens(
 
 def to_examples(games: DataFrame, layout: Layout = GAME_LOG) -> DataFrame:
     """The scorable games with their labels and tokens."""
-    return assemble_tokens(labelled_games(games), layout)
+    return assemble_tokens(labelled_games(games, layout), layout)
 
 
 def copies_of(rows: DataFrame) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from homestand.frames import aggregate
 from homestand.functions.outcomes import runs
 from homestand.functions.sql import over
-from homestand.operators.cleaning import clean_games, distinct_games
+from homestand.operators.cleaning import clean_games
 from homestand.sources.storage import materialize
 
 _SALTS = 32
@@ -19,7 +19,7 @@ def matchups(games: DataFrame) -> DataFrame:
     """Each scorable game between two named, different teams once, with the home side's ``margin``."""
     contested = clean_games(games).where("home_team <> '' AND vis_team <> '' AND home_team <> vis_team")
     margin = f"{runs('home_score')} - {runs('vis_score')} AS margin"
-    return distinct_games(contested.selectExpr("game_id", "season", "game_date", "home_team", "vis_team", margin))
+    return contested.selectExpr("game_id", "season", "game_date", "home_team", "vis_team", margin).distinct()
 
 
 def _appearances(played: DataFrame) -> DataFrame:

@@ -25,8 +25,9 @@ class Vectorizer:
         self.size = len(terms)
         if self.size > MAX_VECTOR_SIZE:
             raise ValueError(f"expected a vocabulary of at most {MAX_VECTOR_SIZE:,} tokens")
-        self._model = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(terms))
-        self._model.setInputCol("_keys").setOutputCol("vector")
+        if self.size:
+            self._model = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(terms))
+            self._model.setInputCol("_keys").setOutputCol("vector")
 
     def transform(self, examples: DataFrame) -> DataFrame:
         """Add ``vector``, the MLlib vector of each bag's token counts."""

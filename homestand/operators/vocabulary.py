@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from homestand.frames import aggregate, attach_summary
-from homestand.functions.sql import over
+from homestand.functions.sql import any_of, indexes_where, over
 from homestand.operators.examples import copies_of
 
 VOCABULARY_SIZE = 2**18
 
 _RANK_ORDER = "term_count DESC, token"
 _RANK_SALTS = 32
+_BITS_PER_WORD = 63
 
 
 def sort_bags(examples: DataFrame) -> DataFrame:
@@ -81,6 +82,26 @@ def rank_tokens(counts: DataFrame, size: int = VOCABULARY_SIZE, by: Sequence[str
     )
 
 
-def fit_vocabulary(examples: DataFrame, size: int = VOCABULARY_SIZE, by: Sequence[str] = ()) -> DataFrame:
-    """The most frequent tokens of the examples, or of each group: ``token, term_count, token_idx``."""
-    return rank_tokens(count_terms(examples, by), size, by)
+def fit_vocabulary(examples: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
+    """The most frequent tokens of the examples: ``token``, ``term_count`` and ``token_idx``."""
+    return rank_tokens(count_terms(examples), size)
+
+
+def fit_vocabularies(
+    examples: DataFrame, conditions: Sequence[str], size: int = VOCABULARY_SIZE, column: str = "vocabulary"
+) -> DataFrame:
+    """One vocabulary for the examples that meet each SQL condition. ``column`` is the condition's index.
+
+    However much the sets overlap, each bag is counted once, under bits that say which sets it belongs to.
+    """
+    distinct = list(dict.fromkeys(conditions))
+    words = [distinct[start : start + _BITS_PER_WORD] for start in range(0, len(distinct), _BITS_PER_WORD)]
+    masks = {
+        f"sets_{number}": " + ".join(f"IF({condition}, {2**bit}L, 0L)" for bit, condition in enumerate(word))
+        for number, word in enumerate(words)
+    }
+    members = examples.where(any_of(distinct)).selectExpr("*", *(f"{mask} AS {name}" for name, mask in masks.items()))
+    places = (divmod(distinct.index(condition), _BITS_PER_WORD) for condition in conditions)
+    indexes = indexes_where([f"getbit(sets_{number}, {bit}) = 1" for number, bit in places])
+    shares = count_terms(members, list(masks)).selectExpr("*", f"explode({indexes}) AS {column}")
+    return rank_tokens(aggregate(shares, [column, "token"], "sum(term_count) AS term_count"), size, [column])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from homestand.frames import aggregate, attach_summary, collect_bounded, literal_table
 from homestand.functions.draws import SEED, dealt_into
-from homestand.functions.sql import string_literal
+from homestand.functions.sql import any_of, string_literal
 from homestand.models.classifier import Outcome, TreeModels
 from homestand.models.training import TrainingSet, TreeSettings, fit_trees
 from homestand.models.tree import ROOT, Tree
@@ -35,7 +35,7 @@ def evaluate_models(
 ) -> DataFrame:
     """Score freshly trained models on their test examples: ``n_train``, ``n_test``, cells and scores."""
     sizes = [dict(model_name=name, n_train=tree.values[ROOT].n_games) for name, tree in models.trees.items()]
-    tested = examples.where(" OR ".join(f"({test})" for test in test_sets.values()) or "false")
+    tested = examples.where(any_of(test_sets.values()))
     scores = classification_scores(models.predict(tested, test_sets), ["model_name", *by])
     return attach_summary(
         scores.withColumnRenamed("n_games", "n_test"),
@@ -51,7 +51,8 @@ def run_trials(
     names, results = list(trials), []
     for start in range(0, max(len(names), 1), trials_per_scan):
         batch = {name: trials[name] for name in names[start : start + trials_per_scan]}
-        models = fit_trees(examples, {name: TrainingSet(each.train, each.settings) for name, each in batch.items()})
+        training_sets = {name: TrainingSet(each.train, each.settings) for name, each in batch.items()}
+        models = fit_trees(examples, training_sets, readable=False)
         results.append(evaluate_models(models, examples, {name: each.test for name, each in batch.items()}))
     return union_seasons(results)
 
@@ -83,7 +84,8 @@ def trees_by_group(examples: DataFrame, column: str, trial: Trial) -> DataFrame:
 def compare_weight_schemes(examples: DataFrame, trial: Trial) -> DataFrame:
     """Run a trial under each weight ``scheme``. ``weight_0`` or ``weight_1`` is NULL for an absent label."""
     settings = {scheme: dataclasses.replace(trial.settings, weighting=scheme) for scheme in WEIGHT_SCHEMES}
-    models = fit_trees(examples, {scheme: TrainingSet(trial.train, each) for scheme, each in settings.items()})
+    training_sets = {scheme: TrainingSet(trial.train, each) for scheme, each in settings.items()}
+    models = fit_trees(examples, training_sets, readable=False)
     weights = []
     for scheme, tree in models.trees.items():
         vis, home = settings[scheme].class_weights(tree.values[ROOT].n_games, tree.values[ROOT].n_home_wins)
@@ -110,13 +112,11 @@ def search_tree_parameters(
     """
     dealt = examples.selectExpr("*", f"{dealt_into(n_folds, seed, 'game_id')} AS fold")
     fits = {f"{least}/{fold}": (least, fold) for least, fold in itertools.product(min_games, range(n_folds))}
-    deepest = fit_trees(
-        dealt,
-        {
-            name: TrainingSet(f"fold <> {fold}", TreeSettings(max(max_depths), least))
-            for name, (least, fold) in fits.items()
-        },
-    )
+    training_sets = {
+        name: TrainingSet(f"fold <> {fold}", TreeSettings(max(max_depths), least))
+        for name, (least, fold) in fits.items()
+    }
+    deepest = fit_trees(dealt, training_sets, readable=False)
 
     untrained = Tree({ROOT: Outcome(vis_weight=1.0, home_weight=0.0)})
     trees, test_sets = {}, {}

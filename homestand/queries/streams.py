@@ -19,7 +19,7 @@ from homestand.streaming.settlement import ForecastSettlement
 def stream_ingest_gamelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled examples made from the log lines as they arrive."""
     job = ExampleIngest(spark, scratch_folder(spark, "example-ingest"))
-    examples = job.catch_up(read_stream(spark, data_dir, "gamelog_lines"))
+    examples = job.catch_up(read_stream(spark, data_dir, "gamelog_lines", spread=True))
     return examples.selectExpr("line_id", "season", "game_id", "label", JOINED_TOKENS)
 
 

@@ -26,7 +26,8 @@ class GamePredictions(StreamJob):
 
     def process(self, games: DataFrame, batch_id: int) -> None:
         # Only the tokens that a tree asks about need to go through the shuffle that removes copies.
-        relevant = f"{self._models.router.relevant_tokens('tokens')} AS tokens"
+        router = self._models.router
+        relevant = f"{router.relevant_tokens('tokens')} AS tokens" if router.by_text else "tokens"
         with persisted(assemble_tokens(games).selectExpr("game_id", "season", "received_at", relevant)) as bags:
             if span := time_span(bags, "received_at"):
                 new = not_yet_stored(bags, self.table.read(), "game_id", "received_at", span)

@@ -86,10 +86,14 @@ class RetrainOnDecay(StreamJob):
                 "unix_micros(min(received_at))",
                 "unix_micros(max(received_at))",
             ).collect()
-            standing = self._standing()
-            for period, first, last in sorted(periods):
-                if not self.table.has_reached([batch_id, period]):
-                    standing = self._score_and_check(bags, (first, last), standing, [batch_id, period])
+            pending = [row for row in sorted(periods) if not self.table.has_reached([batch_id, row.period])]
+            standing, start = self._standing(), None
+            for period, first, last in pending:
+                start = first if start is None else start
+                # Games from before the last check get no check of their own, but go with the next period.
+                is_late = standing.as_of is not None and last <= standing.as_of
+                if not is_late or period == pending[-1].period:
+                    standing, start = self._score_and_check(bags, (start, last), standing, [batch_id, period]), None
 
     def result(self) -> DataFrame:
         """One row per check: the model's recent record, and the model that scores the games after it."""

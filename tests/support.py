@@ -1,13 +1,17 @@
-"""Comparing DataFrames with expected rows and with DuckDB."""
+"""Comparing DataFrames with expected rows and with DuckDB, and stopping jobs midway."""
 
 import datetime
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import duckdb
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
+from homestand.sources.storage import Files
 from homestand.sources.tables import SCHEMAS, table_path
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP WITH TIME ZONE": "timestamp"}
@@ -17,12 +21,37 @@ def sample_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB with a view for each table of the folder."""
-    connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{table_path(data_dir, name)}'")
-    return connection
+@contextmanager
+def _connect(data_dir: str) -> Iterator[duckdb.DuckDBPyConnection]:
+    """An in-process DuckDB with a view for each table of the folder."""
+    with duckdb.connect() as connection:
+        for name in SCHEMAS:
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{table_path(data_dir, name)}'")
+        yield connection
+
+
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    with _connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def stored_games(data_dir: str) -> list[dict]:
+    return pq.read_table(table_path(data_dir, "games")).to_pylist()
+
+
+@contextmanager
+def stopping_at(path_part: str) -> Iterator[None]:
+    """Make the block die just before it would publish a file whose path holds ``path_part``."""
+    publish = Files.publish_text
+
+    def publish_or_die(files: Files, path: str, text: str) -> None:
+        if path_part in path:
+            raise OSError("stopped by the test")
+        publish(files, path, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(Files, "publish_text", publish_or_die)
+        yield
 
 
 def _comparable(value):
@@ -57,7 +86,8 @@ def assert_rows(actual: DataFrame | Iterable, expected: Iterable) -> None:
 
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     """The same column names, types and rows as DuckDB gives."""
-    expected = connect(data_dir).sql(sql)
-    types = [_SPARK_TYPES.get(str(sql_type), str(sql_type).lower()) for sql_type in expected.types]
-    assert actual.dtypes == list(zip(expected.columns, types))
-    assert_rows(actual, expected.fetchall())
+    with _connect(data_dir) as connection:
+        expected = connection.sql(sql)
+        types = [_SPARK_TYPES.get(str(sql_type), str(sql_type).lower()) for sql_type in expected.types]
+        assert actual.dtypes == list(zip(expected.columns, types))
+        assert_rows(actual, expected.fetchall())

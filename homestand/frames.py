@@ -1,14 +1,20 @@
 """Small DataFrame helpers that the whole library shares."""
 
+import functools
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from homestand.functions.sql import array_literal
 
+Item = TypeVar("Item")
+
+MAX_BROADCAST_BYTES = 64 * 2**20
+_BYTES_PER_BROADCAST_ROW = 64
+
 
 def aggregate(rows: DataFrame, by: Sequence[str], *measures: str) -> DataFrame:
     """Group by the named columns and compute measures written as SQL, such as ``"sum(n) AS total"``."""
@@ -27,6 +33,28 @@ def attach_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ())
     return rows.withColumn("_summary", packed).selectExpr("*", "_summary.*").drop("_summary")
 
 
+def stack_tables(tables: Sequence[DataFrame]) -> DataFrame:
+    """Stack tables under the columns of the first, matched by name. Repeats stay and extra columns go."""
+    if not tables:
+        raise ValueError("there are no tables to stack")
+    columns = tables[0].columns
+    for number, table in enumerate(tables, start=1):
+        missing = [column for column in columns if column not in table.columns]
+        if missing:
+            raise ValueError(f"table {number} lacks the columns {missing}")
+    return functools.reduce(lambda stack, table: stack.unionByName(table.select(columns)), tables)
+
+
+def broadcast_bytes(text: str) -> str:
+    """A SQL aggregate for the broadcast size of rows that hold one text column and a few numbers."""
+    return f"coalesce(sum(octet_length({text}) + {_BYTES_PER_BROADCAST_ROW}), 0)"
+
+
+def batches(items: Sequence[Item], size: int) -> list[Sequence[Item]]:
+    """The items in batches. No items make one empty batch, whose empty result still has the right columns."""
+    return [items[start : start + size] for start in range(0, len(items) or 1, size)]
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a table that has to be small, and fail if it is not."""
     collected = rows.limit(limit + 1).collect()

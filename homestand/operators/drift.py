@@ -1,11 +1,25 @@
 """How the tokens change between seasons, and what that does to a frozen vocabulary."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from homestand.frames import aggregate, attach_summary
+from homestand.frames import (
+    MAX_BROADCAST_BYTES,
+    aggregate,
+    attach_summary,
+    batches,
+    broadcast_bytes,
+    collect_bounded,
+    stack_tables,
+)
 from homestand.functions.sql import array_literal
 from homestand.layout import GAME_LOG, Layout
-from homestand.operators.vocabulary import count_terms, explode_tokens
+from homestand.sources.storage import materialize
+
+_MAX_MODELS = 10_000
+_MODELS_PER_SCAN = 63
 
 
 def attribute_drift(games: DataFrame, layout: Layout = GAME_LOG) -> DataFrame:
@@ -58,35 +72,50 @@ def vocabulary_coverage(bags: DataFrame, vocabularies: DataFrame) -> DataFrame:
     """How much of each season lies outside each model's vocabulary.
 
     ``bags`` has ``game_id``, ``season`` and ``tokens``; ``vocabularies`` has ``model_name`` and ``token``. A
-    blind game holds no token that the model knows. Only what a model does see is counted per model, and
-    then taken from the season's totals, so the unseen tokens are not repeated for every model.
+    blind game holds no token that the model knows. One scan of the bags serves up to 63 models.
     """
-    known = vocabularies.select("model_name", "token")
-    keys = ["model_name", "season"]
-    terms = count_terms(bags, ["season"])
-    copies = aggregate(bags, ["season", "game_id"], "count(*) AS n")
-    sighted = explode_tokens(bags).join(known, "token").select(*keys, "game_id").distinct()
-
-    all_games = aggregate(copies, ["season"], "sum(n) AS n_games")
-    all_terms = aggregate(terms, ["season"], "sum(term_count) AS n_tokens", "count(*) AS n_distinct")
-    seen_games = aggregate(sighted.join(copies, ["season", "game_id"]), keys, "sum(n) AS n_sighted")
-    seen_terms = aggregate(
-        terms.join(known, "token"), keys, "sum(term_count) AS n_seen", "count(*) AS n_distinct_seen"
+    sizes = aggregate(vocabularies, ["model_name"], f"{broadcast_bytes('token')} AS n_bytes")
+    n_bytes = dict(collect_bounded(sizes, _MAX_MODELS, "models"))
+    return stack_tables(
+        [
+            _coverage(bags, vocabularies, names, sum(n_bytes[name] for name in names))
+            for names in batches(sorted(n_bytes), _MODELS_PER_SCAN)
+        ]
     )
-    models = aggregate(known, [], "collect_set(model_name) AS models")
-    return (
-        attach_summary(all_games.join(all_terms, "season", "left"), models)
-        .selectExpr("* EXCEPT (models)", "explode(models) AS model_name")
-        .join(seen_terms, keys, "left")
-        .join(seen_games, keys, "left")
-        .fillna(0)
-        .selectExpr(
-            *keys,
-            "n_games",
-            "n_tokens",
-            "n_tokens - n_seen AS n_unseen",
-            "n_distinct - n_distinct_seen AS n_distinct_unseen",
-            "try_divide(n_tokens - n_seen, n_tokens) AS unseen_share",
-            "n_games - n_sighted AS n_blind_games",
+
+
+def _coverage(bags: DataFrame, vocabularies: DataFrame, names: Sequence[str], n_bytes: int) -> DataFrame:
+    models = array_literal(names, "string")
+    numbered = vocabularies.selectExpr("token", f"INT(array_position({models}, model_name)) - 1 AS model")
+    known = aggregate(numbered.where("model >= 0"), ["token"], "bit_or(shiftleft(1L, model)) AS known_to")
+    # If it cannot be broadcast it is stored: adaptive execution splits hot tokens only in a join of plain scans.
+    known = F.broadcast(known) if n_bytes <= MAX_BROADCAST_BYTES else materialize(known, "known-tokens")
+
+    occurrences = bags.selectExpr("season", "game_id", "posexplode_outer(tokens) AS (place, token)")
+    tokens_and_games = (
+        occurrences.join(known, "token", "left")
+        .groupingSets([["season", "token"], ["season", "game_id"]], "season", "token", "game_id")
+        .agg(
+            F.expr("coalesce(bit_or(known_to), 0) AS known_to"),
+            F.expr("IF(token IS NULL, 0, count(*)) AS n_tokens"),
+            F.expr("IF(grouping(token) = 1, count_if(coalesce(place, 0) = 0), 0) AS n_games"),
         )
     )
+    alike = aggregate(
+        tokens_and_games,
+        ["season", "known_to"],
+        "sum(n_games) AS games",
+        "sum(n_tokens) AS tokens",
+        "count(token) AS distinct_tokens",
+    )
+    unknown = "(1 - getbit(known_to, model))"
+    return aggregate(
+        alike.selectExpr("*", f"posexplode({models}) AS (model, model_name)"),
+        ["model_name", "season"],
+        "sum(games) AS n_games",
+        "sum(tokens) AS n_tokens",
+        f"sum({unknown} * tokens) AS n_unseen",
+        f"sum({unknown} * distinct_tokens) AS n_distinct_unseen",
+        f"try_divide(sum({unknown} * tokens), sum(tokens)) AS unseen_share",
+        f"sum({unknown} * games) AS n_blind_games",
+    )

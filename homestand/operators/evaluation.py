@@ -1,4 +1,4 @@
-"""Judging 0/1 predictions against labels. Games are never weighted by class here."""
+"""Evaluating 0/1 predictions against labels. Games are never weighted by class here."""
 
 from collections.abc import Sequence
 

@@ -3,18 +3,20 @@
 A table of examples may have a ``copies`` column, in which case each row stands for that many equal games.
 """
 
-import functools
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homestand.frames import aggregate
+from homestand.frames import aggregate, stack_tables
 from homestand.functions.outcomes import home_win
 from homestand.functions.tokens import tagged, token_bag
 from homestand.layout import GAME_LOG, Layout
 from homestand.operators.cleaning import clean_games
 
+_LOG = logging.getLogger(__name__)
+
 
 def label_games(games: DataFrame, compare: str = "numeric", column: str = "label") -> DataFrame:
     """Add the label, 1 for a home win and 0 otherwise. See ``home_win`` for the ways to compare."""
@@ -55,18 +57,13 @@ def copies_of(rows: DataFrame) -> str:
     return "copies" if "copies" in rows.columns else "1L"
 
 
-def union_seasons(tables: Sequence[DataFrame]) -> DataFrame:
-    """Stack tables under the columns of the first, matched by name. Repeats stay and extra columns go."""
-    if not tables:
-        raise ValueError("there are no tables to stack")
-    columns = tables[0].columns
-    for number, table in enumerate(tables, start=1):
-        missing = [column for column in columns if column not in table.columns]
-        if missing:
-            raise ValueError(f"table {number} lacks the columns {missing}")
-    return functools.reduce(lambda stack, table: stack.unionByName(table.select(columns)), tables)
-
-
 def count_games(games: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The number of games, ``n_games``, in the whole table or in each group."""
     return aggregate(games, by, f"coalesce(sum({copies_of(games)}), 0) AS n_games")
+
+
+def union_seasons(tables: Sequence[DataFrame]) -> DataFrame:
+    """Pool season tables by column name, as ``stack_tables`` does, and log how many games the pool has."""
+    pooled = stack_tables(tables)
+    _LOG.info("pooled %d games from %d tables", count_games(pooled).first().n_games, len(tables))
+    return pooled

@@ -17,12 +17,12 @@ def final_forecasts(forecasts: DataFrame) -> DataFrame:
     return aggregate(forecasts, ["run_name", "game_id"], last).selectExpr("run_name", "game_id", "final.*")
 
 
-def judged_predictions(forecasts: DataFrame, games: DataFrame) -> DataFrame:
+def picks_with_outcomes(forecasts: DataFrame, games: DataFrame) -> DataFrame:
     """The final forecasts that pick a side, each with the label, season, date and teams of its game."""
     return _with_outcomes(final_forecasts(forecasts).where(HAS_PREDICTION), games)
 
 
-def judged_probabilities(forecasts: DataFrame, games: DataFrame) -> DataFrame:
+def probabilities_with_outcomes(forecasts: DataFrame, games: DataFrame) -> DataFrame:
     """The final forecasts that state a probability, each with the label, season, date and teams of its game."""
     return _with_outcomes(final_forecasts(forecasts).where(HAS_PROBABILITY), games)
 

@@ -1,4 +1,4 @@
-"""Judging stated probabilities: rows with a ``label`` and a ``p_home`` from 0 to 1."""
+"""Evaluating stated probabilities: rows with a ``label`` and a ``p_home`` from 0 to 1."""
 
 from collections.abc import Sequence
 

@@ -38,13 +38,15 @@ def split_train_test(
     """Add ``split``, ``'train'`` or ``'test'``, without looking at labels and without a shuffle.
 
     With ``"hash"`` it depends only on the seed and ``game_id``: copies stay together, and no game moves when
-    others come or go. ``"random"`` draws for each row, and repeats only while the rows keep their places.
+    others come or go. ``"random"`` is Spark's ``randomSplit``, which repeats only on the same partitions.
     """
-    draws = {"hash": uniform_draw(seed, "game_id"), "random": f"rand({seed:d})"}
-    if method not in draws:
-        raise ValueError(f"method must be one of {list(draws)}, not {method!r}")
-    is_training = f"{draws[method]} < {_share_literal(train_share)}"
-    return games.selectExpr("*", f"IF({is_training}, 'train', 'test') AS split")
+    is_training = f"{uniform_draw(seed, 'game_id')} < {_share_literal(train_share)}"
+    if method == "hash":
+        return games.selectExpr("*", f"IF({is_training}, 'train', 'test') AS split")
+    if method == "random":
+        train, test = games.randomSplit([float(train_share), 1.0 - train_share], seed)
+        return train.selectExpr("*", "'train' AS split").union(test.selectExpr("*", "'test' AS split"))
+    raise ValueError(f"method must be 'hash' or 'random', not {method!r}")
 
 
 def split_copies(examples: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:

@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homestand.frames import aggregate
+from homestand.frames import MAX_BROADCAST_BYTES, aggregate, broadcast_bytes
 from homestand.functions.outcomes import runs
 from homestand.functions.sql import over
 from homestand.operators.cleaning import clean_games
-from homestand.sources.storage import materialize
+from homestand.sources.storage import materialize, temporary_folder, write_table
 
-_SALTS = 32
-_MAX_BROADCAST_BYTES = 32 * 2**20
-_BYTES_PER_RATING = 64
+_SALTS = 2**5
 _BROADCAST_UPDATES_PER_TABLE = 2
 
 
@@ -54,7 +52,7 @@ def prior_record_baseline(games: DataFrame) -> DataFrame:
     dated = games.where("game_date IS NOT NULL")
     # One team may play much of the table on one day. The salt spreads that day over many join keys, and
     # the range frame gives all of them the same record. A window holds at most days x salts rows.
-    played = matchups(dated).selectExpr("*", f"pmod(xxhash64(game_id), {_SALTS}) AS salt")
+    played = matchups(dated).selectExpr("*", f"xxhash64(game_id) & {_SALTS - 1} AS salt")
     day = ["season", "game_date", "salt"]
     daily = aggregate(_appearances(played), [*day, "team"], "count(*) AS n", "count_if(lead > 0) AS wins")
     earlier = over(["season", "team"], "unix_date(game_date)", "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
@@ -71,9 +69,7 @@ def prior_record_baseline(games: DataFrame) -> DataFrame:
     )
 
 
-def team_strength_ratings(
-    games: DataFrame, n_updates: int = 20, max_broadcast_bytes: int = _MAX_BROADCAST_BYTES
-) -> DataFrame:
+def team_strength_ratings(games: DataFrame, n_updates: int = 20) -> DataFrame:
     """Bradley-Terry strengths per season, after ``n_updates`` minorization-maximization updates from 1.
 
     A tie is half a win. Every team also has one win and one loss against a phantom of strength 1, which keeps
@@ -86,25 +82,25 @@ def team_strength_ratings(
         "count(*) AS n_meetings",
         "sum((sign(lead) + 1) / 2) AS meetings_won",
     )
-    schedule = materialize(meetings, "schedule")
-    ratings = _per_team(schedule, "1D")
-    size = aggregate(ratings, [], f"coalesce(sum(octet_length(team) + {_BYTES_PER_RATING}), 0)").first()[0]
-
-    # Ratings too large to broadcast are stored after every update. Both sides of each join are then fresh
-    # shuffles, which lets adaptive execution split the partition of a team with very many opponents.
-    can_broadcast = size <= max_broadcast_bytes
-    for done in range(n_updates):
-        if done and (not can_broadcast or done % _BROADCAST_UPDATES_PER_TABLE == 0):
-            ratings = materialize(ratings, "ratings")
-        strengths = ratings.select("season", "team", "strength")
-        ratings = _update_strengths(schedule, F.broadcast(strengths) if can_broadcast else strengths)
-    return ratings
+    with temporary_folder(games.sparkSession) as folder:
+        schedule = write_table(meetings, f"{folder}/schedule")
+        ratings = _per_team(schedule, "1D")
+        can_broadcast = aggregate(ratings, [], broadcast_bytes("team")).first()[0] <= MAX_BROADCAST_BYTES
+
+        # An update reads the ratings twice, so the plan doubles until they are stored. Ratings too large to
+        # broadcast are stored every time: adaptive execution splits a hot team only in a join of plain scans.
+        updates_per_table = _BROADCAST_UPDATES_PER_TABLE if can_broadcast else 1
+        for done in range(n_updates):
+            if done and done % updates_per_table == 0:
+                ratings = write_table(ratings, f"{folder}/ratings-{done}")
+            strengths = ratings.select("season", "team", "strength")
+            ratings = _update_strengths(schedule, F.broadcast(strengths) if can_broadcast else strengths)
+        return materialize(ratings, "ratings")
 
 
 def _update_strengths(schedule: DataFrame, strengths: DataFrame) -> DataFrame:
-    rated = schedule.join(strengths.toDF("season", "opponent", "other"), ["season", "opponent"]).join(
-        strengths.toDF("season", "team", "own"), ["season", "team"]
-    )
+    rated = schedule.join(strengths.toDF("season", "opponent", "other"), ["season", "opponent"])
+    rated = rated.join(strengths.toDF("season", "team", "own"), ["season", "team"])
     return _per_team(rated, "(sum(meetings_won) + 1) / (2 / (max(own) + 1) + sum(n_meetings / (own + other)))")
 
 

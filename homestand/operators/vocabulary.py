@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from homestand.frames import aggregate, attach_summary
+from homestand.frames import aggregate, attach_summary, batches
 from homestand.functions.sql import any_of, indexes_where, over
 from homestand.operators.examples import copies_of
 
@@ -95,10 +95,10 @@ def fit_vocabularies(
     However much the sets overlap, each bag is counted once, under bits that say which sets it belongs to.
     """
     distinct = list(dict.fromkeys(conditions))
-    words = [distinct[start : start + _BITS_PER_WORD] for start in range(0, len(distinct), _BITS_PER_WORD)]
     masks = {
         f"sets_{number}": " + ".join(f"IF({condition}, {2**bit}L, 0L)" for bit, condition in enumerate(word))
-        for number, word in enumerate(words)
+        for number, word in enumerate(batches(distinct, _BITS_PER_WORD))
+        if word
     }
     members = examples.where(any_of(distinct)).selectExpr("*", *(f"{mask} AS {name}" for name, mask in masks.items()))
     places = (divmod(distinct.index(condition), _BITS_PER_WORD) for condition in conditions)

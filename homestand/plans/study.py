@@ -12,14 +12,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homestand.frames import attach_summary, literal_table, persisted
+from homestand.frames import attach_summary, literal_table, persisted, stack_tables
 from homestand.functions.draws import SEED
 from homestand.functions.metrics import CELLS, SCORES
 from homestand.models.classifier import TreeModels
 from homestand.models.inspection import tree_rules
 from homestand.models.store import save_models
 from homestand.models.training import TrainingSet, TreeSettings, fit_trees
-from homestand.operators.examples import union_seasons
 from homestand.operators.sampling import TRAIN_SHARE, split_copies
 from homestand.operators.vectors import Vectorizer
 from homestand.plans.ingest import ExampleTable, ReadingRules
@@ -87,7 +86,7 @@ def run_study(
     stored = table.examples()
     with persisted(split_copies(stored.where(f"season = {design.season}"), design.train_share, design.seed)) as main:
         unsplit = stored.selectExpr("*", "'other' AS split", "1L AS copies")
-        examples = union_seasons([main, *(unsplit.where(f"season = {season}") for season in other_seasons)])
+        examples = stack_tables([main, *(unsplit.where(f"season = {season}") for season in other_seasons)])
         training_sets, test_sets = _choose_sets(design, experiments)
         models = fit_trees(examples, training_sets)
 
@@ -132,4 +131,4 @@ def _previews(models: TreeModels, examples: DataFrame) -> DataFrame:
     for name in models.trees:
         vectorizer = Vectorizer(models.vocabulary().where(f"model_name = '{name}'"))
         previews.append(vectorizer.describe(first).selectExpr("*", f"'{name}' AS model_name"))
-    return union_seasons(previews)
+    return stack_tables(previews)

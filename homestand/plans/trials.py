@@ -7,14 +7,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from homestand.frames import aggregate, attach_summary, collect_bounded, literal_table
+from homestand.frames import aggregate, attach_summary, batches, collect_bounded, literal_table, stack_tables
 from homestand.functions.draws import SEED, dealt_into
 from homestand.functions.sql import any_of, string_literal
 from homestand.models.classifier import Outcome, TreeModels
 from homestand.models.training import TrainingSet, TreeSettings, fit_trees
 from homestand.models.tree import ROOT, Tree
 from homestand.operators.evaluation import classification_scores
-from homestand.operators.examples import copies_of, union_seasons
+from homestand.operators.examples import copies_of
 from homestand.operators.sampling import WEIGHT_SCHEMES
 
 MAX_TRIALS = 10_000
@@ -48,13 +48,12 @@ def run_trials(
     examples: DataFrame, trials: Mapping[str, Trial], trials_per_scan: int = _TRIALS_PER_SCAN
 ) -> DataFrame:
     """One row of scores, under its ``model_name``, for each trial that has training and test examples."""
-    names, results = list(trials), []
-    for start in range(0, max(len(names), 1), trials_per_scan):
-        batch = {name: trials[name] for name in names[start : start + trials_per_scan]}
-        training_sets = {name: TrainingSet(each.train, each.settings) for name, each in batch.items()}
+    results = []
+    for batch in batches(list(trials.items()), trials_per_scan):
+        training_sets = {name: TrainingSet(each.train, each.settings) for name, each in batch}
         models = fit_trees(examples, training_sets, readable=False)
-        results.append(evaluate_models(models, examples, {name: each.test for name, each in batch.items()}))
-    return union_seasons(results)
+        results.append(evaluate_models(models, examples, {name: each.test for name, each in batch}))
+    return stack_tables(results)
 
 
 def walk_forward_backtest(examples: DataFrame, settings: TreeSettings = TreeSettings()) -> DataFrame:

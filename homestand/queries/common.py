@@ -28,9 +28,11 @@ TOKENS_SQL = f"list_filter([{', '.join(TAGGED_SQL.values())}], lambda t: t IS NO
 LABEL_SQL = """CASE WHEN regexp_full_match(vis_score, '[0-9]{1,9}') AND regexp_full_match(home_score, '[0-9]{1,9}')
     THEN (try_cast(home_score AS INT) > try_cast(vis_score AS INT))::INT END"""
 
-CELLS_SQL = """count(*) FILTER (label = 0 AND prediction = 0) AS tn, count(*) FILTER (label = 0 AND prediction = 1) AS fp,
+CELLS_SQL = """
+    count(*) FILTER (label = 0 AND prediction = 0) AS tn, count(*) FILTER (label = 0 AND prediction = 1) AS fp,
     count(*) FILTER (label = 1 AND prediction = 0) AS fn, count(*) FILTER (label = 1 AND prediction = 1) AS tp"""
-SCORES_SQL = """tp / nullif(tp + fp, 0) AS "precision", tp / nullif(tp + fn, 0) AS recall,
+SCORES_SQL = """
+    tp / nullif(tp + fp, 0) AS "precision", tp / nullif(tp + fn, 0) AS recall,
     2 * tp / nullif(2 * tp + fp + fn, 0) AS f1, (tp + tn) / (tp + tn + fp + fn) AS accuracy"""
 
 # bags: every row of games with its label and tokens. examples: the scorable ones.

@@ -66,7 +66,7 @@ SELECT game_id, season, {", ".join(f"{token} AS {name}" for name, token in TAGGE
 
 def assemble_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's token bag, without and with tokens for its missing values."""
-    bags = examples.assemble_tokens(read_table(spark, data_dir, "games"))
+    bags = examples.assemble_tokens(read_table(spark, data_dir, "games", spread=True))
     return examples.assemble_tokens(bags, keep_empty=True, column="with_blanks").selectExpr(
         "game_id",
         "season",

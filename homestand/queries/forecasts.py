@@ -1,34 +1,34 @@
-"""Queries that judge the published forecasts. A run is judged by its final forecast for each game."""
+"""Queries that evaluate the published forecasts. Only a run's final forecast for a game counts."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from homestand.functions.metrics import SCORES
 from homestand.operators import evaluation, probability, sketches
 from homestand.operators.bootstrap import bootstrap_intervals
-from homestand.operators.forecasts import judged_predictions, judged_probabilities
+from homestand.operators.forecasts import picks_with_outcomes, probabilities_with_outcomes
 from homestand.queries.common import CELLS_SQL, LABEL_SQL, SCORES_SQL
 from homestand.sources.tables import read_table
 
 _RUN = ("run_name",)
 _RUN_AND_SEASON = ("run_name", "season")
 
-_JUDGED = f"""
+_MATCHED = f"""
 WITH outcomes AS (SELECT DISTINCT game_id, season, game_date, vis_team, home_team, {LABEL_SQL} AS label FROM games),
 finals AS (
     SELECT * FROM forecasts
     QUALIFY row_number() OVER (PARTITION BY run_name, game_id ORDER BY scored_at DESC, forecast_id DESC) = 1
 ),
-judged AS (SELECT * FROM finals JOIN outcomes USING (game_id) WHERE label IS NOT NULL),
-picks AS (SELECT * FROM judged WHERE prediction IN (0, 1)),
-odds AS (SELECT * EXCLUDE (prediction) FROM judged WHERE p_home BETWEEN 0 AND 1)"""
+matched AS (SELECT * FROM finals JOIN outcomes USING (game_id) WHERE label IS NOT NULL),
+picks AS (SELECT * FROM matched WHERE prediction IN (0, 1)),
+odds AS (SELECT * EXCLUDE (prediction) FROM matched WHERE p_home BETWEEN 0 AND 1)"""
 
 
 def _picks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return judged_predictions(read_table(spark, data_dir, "forecasts"), read_table(spark, data_dir, "games"))
+    return picks_with_outcomes(read_table(spark, data_dir, "forecasts"), read_table(spark, data_dir, "games"))
 
 
 def _odds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return judged_probabilities(read_table(spark, data_dir, "forecasts"), read_table(spark, data_dir, "games"))
+    return probabilities_with_outcomes(read_table(spark, data_dir, "forecasts"), read_table(spark, data_dir, "games"))
 
 
 def prediction_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def prediction_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.prediction_pairs(_picks(spark, data_dir), ["run_name", "game_id", "season"])
 
 
-PREDICTION_PAIRS_SQL = f"""{_JUDGED}
+PREDICTION_PAIRS_SQL = f"""{_MATCHED}
 SELECT run_name, game_id, season, label::DOUBLE AS label, prediction::DOUBLE AS prediction FROM picks"""
 
 
@@ -45,7 +45,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.confusion_matrix(_picks(spark, data_dir), _RUN_AND_SEASON)
 
 
-CONFUSION_MATRIX_SQL = f"""{_JUDGED},
+CONFUSION_MATRIX_SQL = f"""{_MATCHED},
 cells AS (SELECT run_name, season, {CELLS_SQL} FROM picks GROUP BY run_name, season)
 SELECT run_name, season, unnest([0, 0, 1, 1]) AS label, unnest([0, 1, 0, 1]) AS prediction,
     unnest([tn, fp, fn, tp]) AS n_games
@@ -58,11 +58,11 @@ def classification_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.selectExpr(*_RUN_AND_SEASON, "n_games", *SCORES)
 
 
-CLASSIFICATION_SCORES_SQL = f"""{_JUDGED},
+CLASSIFICATION_SCORES_SQL = f"""{_MATCHED},
 cells AS (SELECT run_name, season, count(*) AS n_games, {CELLS_SQL} FROM picks GROUP BY run_name, season)
 SELECT run_name, season, n_games, {SCORES_SQL} FROM cells"""
 
-_OVERALL = f"{_JUDGED}, overall AS (SELECT run_name, {CELLS_SQL}, {SCORES_SQL} FROM picks GROUP BY run_name)"
+_OVERALL = f"{_MATCHED}, overall AS (SELECT run_name, {CELLS_SQL}, {SCORES_SQL} FROM picks GROUP BY run_name)"
 
 
 def _overall(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -106,7 +106,7 @@ def team_error_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.team_error_slices(_picks(spark, data_dir), _RUN)
 
 
-TEAM_ERROR_SLICES_SQL = f"""{_JUDGED},
+TEAM_ERROR_SLICES_SQL = f"""{_MATCHED},
 sides AS (
     SELECT run_name, home_team AS team, 'H' AS side, prediction - label AS error FROM picks
     UNION ALL SELECT run_name, vis_team, 'V', label - prediction FROM picks
@@ -121,7 +121,7 @@ def paired_run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.paired_run_comparison(_picks(spark, data_dir))
 
 
-PAIRED_RUN_COMPARISON_SQL = f"""{_JUDGED},
+PAIRED_RUN_COMPARISON_SQL = f"""{_MATCHED},
 verdicts AS (SELECT run_name, game_id, prediction = label AS ok FROM picks)
 SELECT a.run_name AS run_a, b.run_name AS run_b, count(*) AS n_games, count(*) FILTER (a.ok AND b.ok) AS both_right,
     count(*) FILTER (a.ok AND NOT b.ok) AS only_a, count(*) FILTER (b.ok AND NOT a.ok) AS only_b,
@@ -135,7 +135,7 @@ def rolling_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.rolling_accuracy(_picks(spark, data_dir), _RUN)
 
 
-ROLLING_ACCURACY_SQL = f"""{_JUDGED},
+ROLLING_ACCURACY_SQL = f"""{_MATCHED},
 days AS (SELECT DISTINCT run_name, game_date FROM picks)
 SELECT days.run_name, days.game_date, count(*) AS n_games, avg((prediction = label)::INT) AS accuracy,
     avg(label) AS home_baseline
@@ -153,7 +153,7 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return probability.roc_auc(_odds(spark, data_dir), _RUN_AND_SEASON)
 
 
-ROC_AUC_SQL = f"""{_JUDGED},
+ROC_AUC_SQL = f"""{_MATCHED},
 ranked AS (
     SELECT *, rank() OVER (PARTITION BY run_name, season ORDER BY p_home)
         + (count(*) OVER (PARTITION BY run_name, season, p_home) - 1) / 2 AS mid_rank
@@ -169,7 +169,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return probability.threshold_sweep(_odds(spark, data_dir), _RUN)
 
 
-THRESHOLD_SWEEP_SQL = f"""{_JUDGED},
+THRESHOLD_SWEEP_SQL = f"""{_MATCHED},
 cutoffs AS (SELECT *, unnest(generate_series(0, 100))::INT AS cutoff_pct FROM odds)
 SELECT run_name, cutoff_pct, {CELLS_SQL}, {SCORES_SQL}
 FROM (SELECT *, (p_home > cutoff_pct::DOUBLE / 100)::INT AS prediction FROM cutoffs) GROUP BY run_name, cutoff_pct"""
@@ -180,7 +180,7 @@ def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return probability.calibration_bins(_odds(spark, data_dir), _RUN)
 
 
-CALIBRATION_BINS_SQL = f"""{_JUDGED}
+CALIBRATION_BINS_SQL = f"""{_MATCHED}
 SELECT run_name, least(floor(10 * p_home), 9)::INT AS bin_no, count(*) AS n_games, avg(p_home) AS mean_p_home,
     avg(label) AS win_rate
 FROM odds GROUP BY 1, 2"""
@@ -191,7 +191,7 @@ def probability_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return probability.probability_losses(_odds(spark, data_dir), _RUN_AND_SEASON)
 
 
-PROBABILITY_LOSSES_SQL = f"""{_JUDGED}
+PROBABILITY_LOSSES_SQL = f"""{_MATCHED}
 SELECT run_name, season, count(*) AS n_games, avg((p_home - label) ** 2) AS brier,
     avg(-ln(greatest(CASE label WHEN 1 THEN p_home ELSE 1 - p_home END, 1e-15))) AS log_loss,
     var_pop(label) AS base_brier

@@ -81,8 +81,8 @@ FROM examples LEFT JOIN vectors USING (row_no) WHERE season <> 2021"""
 def preview_examples(spark: SparkSession, data_dir: str, n_games: int = 10) -> DataFrame:
     """The first games of the pooled training set by id, with their tokens and vectors."""
     pooled = read_table(spark, data_dir, "games").where(IN_POOLED_SEASONS)
-    first_ids = clean_games(pooled).select("game_id").distinct().orderBy("game_id").limit(n_games)
-    first = to_examples(pooled.join(first_ids, "game_id")).select("game_id", "season", "label", "tokens")
+    ids = [row.game_id for row in clean_games(pooled).select("game_id").distinct().orderBy("game_id").take(n_games)]
+    first = to_examples(pooled.where(pooled["game_id"].isin(ids))).select("game_id", "season", "label", "tokens")
     vectorizer = Vectorizer(vocabulary.fit_vocabulary(read_examples(spark, data_dir).where(IN_POOLED_SEASONS)))
     return vectorizer.describe(distinct_games(first)).selectExpr(
         "game_id", "season", "label", JOINED_TOKENS, "features"

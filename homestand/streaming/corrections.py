@@ -34,7 +34,8 @@ class ScoreCorrections(StreamJob):
         if not self.table.exists():
             scores = label_games(distinct_games(self._games.select("game_id", "season", *SCORE_COLUMNS)))
             no_notices = [f"CAST(NULL AS {_NOTICE_TYPE}) AS {score}_notice" for score in SCORE_COLUMNS]
-            self.table.replace(scores.selectExpr("*", *no_notices))
+            # Files of neighbouring ids let a batch of notices about recent games rewrite only a few of them.
+            self.table.replace(scores.repartitionByRange("game_id").selectExpr("*", *no_notices))
         return notices.writeStream.foreachBatch(self.process)
 
     def process(self, notices: DataFrame, batch_id: int) -> None:

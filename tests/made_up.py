@@ -202,6 +202,5 @@ def write_tables(folder: Path | str, **tables: list) -> str:
 
 def write_odd_tables(folder: Path) -> None:
     games = _odd_games()
-    write_tables(
-        folder, games=games, gamelog_lines=_odd_lines(), game_corrections=_odd_notices(), forecasts=_odd_forecasts(games)
-    )
+    forecasts = _odd_forecasts(games)
+    write_tables(folder, games=games, gamelog_lines=_odd_lines(), game_corrections=_odd_notices(), forecasts=forecasts)

@@ -74,7 +74,8 @@ def test_intervals_match_the_enumeration_of_all_resamples(spark):
 def test_intervals_of_billions_of_games_match_the_normal_limit(spark):
     counted = frame(spark, [(1, 1, 6 * 10**9), (1, 0, 4 * 10**9)], f"{PICKS}, copies bigint")
     row = bootstrap_intervals(counted).where("metric = 'accuracy'").first()
-    assert [row.score - row.ci_low, row.ci_high - row.score] == pytest.approx([1.96 * math.sqrt(0.24e-10)] * 2, rel=0.03)
+    margin = 1.96 * math.sqrt(0.6 * 0.4 / 10**10)
+    assert [row.score - row.ci_low, row.ci_high - row.score] == pytest.approx([margin, margin], rel=0.03)
 
 
 def test_an_undefined_score_has_no_interval(spark):

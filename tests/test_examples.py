@@ -1,7 +1,7 @@
 import pytest
 
 from homestand.operators.cleaning import clean_games, cleaning_audit, with_rejection_reason
-from homestand.operators.examples import assemble_tokens, count_games, filter_by_label, label_games, union_seasons
+from homestand.operators.examples import assemble_tokens, filter_by_label, label_games, union_seasons
 from homestand.operators.parsing import parse_lines, project_games
 from tests.made_up import bare_game, frame, game, log_line
 from tests.support import assert_rows
@@ -36,18 +36,20 @@ def test_each_level_of_cleaning_rejects_one_more_kind_of_line(spark):
 
 
 def test_tokens_keep_repeats_and_drop_blanks_unless_asked_otherwise(spark):
-    games = frame(spark, [bare_game(vis_team="", ump_home="u", home_pitcher="p", home_bat_9="p", vis_bat_1="p")], "games")
+    sparse = bare_game(vis_team="", ump_home="u", home_pitcher="p", home_bat_9="p", vis_bat_1="p")
+    games = frame(spark, [sparse], "games")
     assert assemble_tokens(games).first().tokens == ["u", "pH", "pV", "pH"]
     with_blanks = assemble_tokens(games, keep_empty=True).first().tokens
     assert len(with_blanks) == 33 and with_blanks[:8] == ["", "V", "V", "H", "H", "", "", "u"]
 
 
-def test_tables_are_stacked_by_column_name(spark):
+def test_tables_are_stacked_by_column_name(spark, caplog):
+    caplog.set_level("INFO", "homestand")
     first = frame(spark, [(1, "x")], "a int, b string")
     stacked = union_seasons([first, frame(spark, [("y", 2, 0)], "b string, a int, extra int"), first])
     assert stacked.columns == ["a", "b"]
     assert_rows(stacked, [(1, "x"), (2, "y"), (1, "x")])
-    assert_rows(count_games(stacked), [(3,)])
+    assert "pooled 3 games" in caplog.text
 
 
 def test_stacking_fails_clearly(spark):

@@ -5,8 +5,9 @@ import re
 import pytest
 
 from homestand.cli import QUERIES
-from homestand.operators.teams import team_strength_ratings
+from homestand.operators import drift, teams
 from homestand.queries.teams import TEAM_STRENGTH_RATINGS_SQL
+from homestand.queries.tokens import VOCABULARY_COVERAGE_SQL
 from homestand.sources import tables
 from tests.support import assert_matches_sql
 
@@ -78,6 +79,13 @@ def test_fitting_a_vocabulary_counts_the_tokens_once(plan_of):
     assert "ReusedExchange" in plan_of("fit_vocabulary", run=True)
 
 
-def test_ratings_too_large_to_broadcast_come_out_the_same(spark, odd_dir):
-    ratings = team_strength_ratings(tables.read_table(spark, odd_dir, "games"), n_updates=3, max_broadcast_bytes=0)
+def test_ratings_too_large_to_broadcast_come_out_the_same(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(teams, "MAX_BROADCAST_BYTES", 0)
+    ratings = teams.team_strength_ratings(tables.read_table(spark, odd_dir, "games"), n_updates=3)
     assert_matches_sql(ratings, TEAM_STRENGTH_RATINGS_SQL.replace("step = 20", "step = 3"), odd_dir)
+
+
+def test_vocabularies_too_many_and_too_large_to_broadcast_cover_the_same(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(drift, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(drift, "_MODELS_PER_SCAN", 3)
+    assert_matches_sql(QUERIES["vocabulary_coverage"](spark, odd_dir), VOCABULARY_COVERAGE_SQL, odd_dir)

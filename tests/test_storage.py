@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from homestand.sources.season_files import read_season_files, write_season_files
-from homestand.sources.storage import Files, scratch_folder, write_table
+from homestand.sources.storage import Files, scratch_folder, temporary_folder, write_table
 from homestand.sources.tables import read_table
 from homestand.sources.versioned import VersionedTable
 from tests.made_up import frame
@@ -29,6 +29,13 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch_folder(spark, "x") != scratch_folder(spark, "x")
 
 
+def test_a_temporary_folder_takes_only_itself_away(spark):
+    with temporary_folder(spark) as outer:
+        with temporary_folder(spark) as inner:
+            write_table(spark.range(1), f"{inner}/rows")
+        assert Path(outer).exists() and not Path(inner).exists()
+
+
 def test_only_a_local_session_falls_back_to_a_local_folder(tmp_path, monkeypatch):
     monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
     assert scratch_folder(session_without_shared_folder("local[2]"), "x").startswith(str(tmp_path))

@@ -97,7 +97,9 @@ def test_the_holdout_vocabulary_sees_test_games_only_if_asked_to(spark, logs, ou
     assert set(vocabulary(output)) < set(vocabulary(tmp_path))
 
 
-@pytest.mark.parametrize("season, others, rows", [(2017, (1990,), [("holdout", 2017)]), (1990, (2019,), []), (1990, (), [])])
+@pytest.mark.parametrize(
+    "season, others, rows", [(2017, (1990,), [("holdout", 2017)]), (1990, (2019,), []), (1990, (), [])]
+)
 def test_experiments_without_training_or_test_games_are_left_out(spark, logs, tmp_path, season, others, rows):
     report = run_study(spark, logs, str(tmp_path), StudyDesign(season, others, tree=STUMP))
     assert_rows(report.select("experiment", "season"), rows)

@@ -87,7 +87,9 @@ def test_each_weight_scheme_gets_its_own_tree(spark, odd_dir, games):
     train, test = examples_of(games, POOLED), examples_of(games, [2021])
     share = sum(label for label, _ in train) / len(train)
     weights = {"prevalence": (1 - share, share), "balanced": (0.5 / (1 - share), 0.5 / share), "none": (1.0, 1.0)}
-    expected = [(name, *pair, *trial_row(spark, train, test, TreeSettings(weighting=name))) for name, pair in weights.items()]
+    expected = [
+        (name, *pair, *trial_row(spark, train, test, TreeSettings(weighting=name))) for name, pair in weights.items()
+    ]
     result = training.weight_scheme_comparison(spark, odd_dir)
     assert_rows(trial_columns(result, "scheme", "weight_0", "weight_1"), expected)
 
@@ -151,7 +153,8 @@ def test_degenerate_training_sets(spark, fit):
 def test_boosted_stumps_match_boosting_by_hand(spark):
     examples = examples_of(random_games(150, seed=21))
     labels = np.array([label for label, _ in examples])
-    counts = [np.array([tokens.count(token) for _, tokens in examples]) for token in brute_force.vocabulary(examples, 60)]
+    vocabulary = brute_force.vocabulary(examples, 60)
+    counts = [np.array([tokens.count(token) for _, tokens in examples]) for token in vocabulary]
     sides = [column >= k for column in counts for k in range(1, 5) if 10 <= (column >= k).sum() <= len(labels) - 10]
     log_odds = np.full(len(labels), math.log(labels.mean() / (1 - labels.mean())))
     for _ in range(3):

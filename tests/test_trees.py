@@ -54,7 +54,8 @@ def test_models_trained_together_each_follow_their_own_rows_and_settings(example
         "night's": (TrainingSet("array_contains(tokens, 'N')", TreeSettings(2, 1)), at_night),
         "leaf": (TrainingSet(settings=TreeSettings(0)), EXAMPLES),
     }
-    trees = fit_trees(examples, {name: plan for name, (plan, _) in plans.items()} | {"void": TrainingSet("false")}).trees
+    sets = {name: plan for name, (plan, _) in plans.items()} | {"void": TrainingSet("false")}
+    trees = fit_trees(examples, sets).trees
     assert list(trees) == list(plans)
     for name, (plan, rows) in plans.items():
         brute_force.assert_is_greedy_tree(trees[name], rows, plan.settings)
@@ -71,7 +72,8 @@ def test_splits_stay_within_each_models_vocabulary(examples, monkeypatch, max_br
         "mixed": TrainingSet(settings=settings, vocabulary_where=by_day),
     }
     trees = fit_trees(examples, sets, vocabulary_size=20).trees
-    for name, rows, source in [("all", EXAMPLES, EXAMPLES), ("day", day_games, day_games), ("mixed", EXAMPLES, day_games)]:
+    origins = {"all": (EXAMPLES, EXAMPLES), "day": (day_games, day_games), "mixed": (EXAMPLES, day_games)}
+    for name, (rows, source) in origins.items():
         brute_force.assert_is_greedy_tree(trees[name], rows, settings, brute_force.vocabulary(source, 20))
 
 

@@ -14,6 +14,7 @@ Item = TypeVar("Item")
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_BROADCAST_ROW = 64
+_ADAPTIVE_CACHING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def aggregate(rows: DataFrame, by: Sequence[str], *measures: str) -> DataFrame:
@@ -70,8 +71,18 @@ def literal_table(spark: SparkSession, records: Iterable[Mapping[str, Any]], sch
 
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the length of a block. Their lineage stays, so lost partitions are recomputed."""
-    rows.persist()
+    """Cache rows for the length of a block. Their lineage stays, so lost partitions are recomputed.
+
+    Adaptive execution may size the cached partitions. By default Spark keeps one per shuffle partition, so a
+    small batch on a large cluster would become thousands of tasks and files.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_ADAPTIVE_CACHING)
+    settings.set(_ADAPTIVE_CACHING, True)
+    try:
+        rows.persist()
+    finally:
+        settings.set(_ADAPTIVE_CACHING, before)
     try:
         yield rows
     finally:

@@ -59,6 +59,12 @@ def with_numeric_scores(games: DataFrame) -> DataFrame:
     return games.withColumns({score: F.expr(runs(score)) for score in SCORE_COLUMNS})
 
 
+def typed_games(games: DataFrame, layout: Layout = GAME_LOG) -> DataFrame:
+    """Games in the form in which they are stored: the scores are numbers, and an empty attribute is NULL."""
+    blanks_to_null = {name: F.expr(f"IF(octet_length({name}) > 0, {name}, NULL)") for name in layout.attribute_names}
+    return with_numeric_scores(games).withColumns(blanks_to_null)
+
+
 def distinct_games(games: DataFrame) -> DataFrame:
     """One row per ``game_id``. Rows that share one are exact copies, and collapse before the shuffle."""
     return games.dropDuplicates(["game_id"])

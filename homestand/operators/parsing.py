@@ -14,10 +14,10 @@ def parse_lines(lines: DataFrame, quoted: bool = True) -> DataFrame:
 
 
 def project_games(parsed: DataFrame, layout: Layout = GAME_LOG) -> DataFrame:
-    """Replace ``fields`` by the game id, attributes and scores as raw text. Empty or absent ones are NULL."""
+    """Replace ``fields`` by the attributes and scores as raw text, and by the game id, NULL if it is empty."""
     id_parts = ", ".join(field_at("fields", position) for position in layout.id_positions)
     return parsed.selectExpr(
         "* EXCEPT (fields)",
         f"nullif(concat_ws('-', {id_parts}), '') AS game_id",
-        *(f"nullif({field_at('fields', at)}, '') AS {column}" for column, at in layout.positions.items()),
+        *(f"{field_at('fields', position)} AS {column}" for column, position in layout.positions.items()),
     )

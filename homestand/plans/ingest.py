@@ -5,9 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from homestand.frames import aggregate
-from homestand.functions.outcomes import runs
-from homestand.layout import GAME_LOG, SCORE_COLUMNS, Layout
-from homestand.operators.cleaning import with_rejection_reason
+from homestand.layout import GAME_LOG, Layout
+from homestand.operators.cleaning import typed_games, with_rejection_reason
 from homestand.operators.examples import assemble_tokens, label_games
 from homestand.operators.parsing import parse_lines, project_games
 from homestand.sources.versioned import VersionedTable
@@ -75,9 +74,8 @@ class SeasonArchive:
 
     def load(self, lines: DataFrame) -> None:
         """Replace the games and the quarantine of every season in ``lines`` at once. Other seasons stay."""
-        scores = [f"{runs(score)} AS {score}" for score in SCORE_COLUMNS]
-        games = self._rules.games(lines)
-        self.table.replace_partitions(_sort_out(games, "game_id", *self._rules.layout.attribute_names, *scores))
+        games = typed_games(self._rules.games(lines), self._rules.layout)
+        self.table.replace_partitions(_sort_out(games, "game_id", *self._rules.layout.positions))
 
     def games(self) -> DataFrame:
         return self.table.read().where(ACCEPTED).selectExpr("season", "game_id", *self._rules.layout.positions)

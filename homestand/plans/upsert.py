@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homestand.frames import aggregate, persisted
 from homestand.layout import GAME_LOG, Layout
-from homestand.operators.cleaning import clean_games, with_numeric_scores
+from homestand.operators.cleaning import clean_games, typed_games
 from homestand.operators.parsing import parse_lines, project_games
 from homestand.sources.versioned import VersionedTable
 
@@ -29,7 +29,7 @@ class LatestGames:
     def deliver(self, lines: DataFrame) -> None:
         """Merge lines in, all or none. One that is not scorable or has no game id replaces nothing."""
         games = clean_games(project_games(parse_lines(lines), self._layout), "scorable", self._layout)
-        with persisted(self._newest(with_numeric_scores(games.where("game_id IS NOT NULL")))) as delivery:
+        with persisted(typed_games(self._newest(games.where("game_id IS NOT NULL")), self._layout)) as delivery:
             self.table.merge(delivery.select(_KEY), lambda stored: self._newest(stored.unionByName(delivery)))
 
     def games(self) -> DataFrame:

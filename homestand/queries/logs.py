@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homestand.layout import GAME_LOG
 from homestand.operators import cleaning, log_quality, parsing
-from homestand.queries.common import ATTRIBUTES_SQL, LINES_CTE
+from homestand.queries.common import LINES_CTE
 from homestand.sources.tables import read_table
 
 
@@ -37,7 +37,8 @@ def project_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PROJECT_GAMES_SQL = f"""
 WITH {LINES_CTE}
-SELECT line_id, season, game_id, {ATTRIBUTES_SQL}, vis_score, home_score FROM lines WHERE n_fields >= 157"""
+SELECT line_id, season, game_id, {", ".join(f"fields[{at}] AS {name}" for name, at in GAME_LOG.positions.items())}
+FROM lines WHERE n_fields >= 157"""
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from homestand.operators.sampling import WEIGHT_SCHEMES
 from homestand.plans.ingest import RAW_TEXT_RULES, ReadingRules, SeasonArchive
 from homestand.plans.study import EXPERIMENTS, StudyDesign, run_study
 from homestand.queries import corrections, examples, forecasts, logs, stored_models, streams, teams, tokens, training
+from homestand.session import session_builder
 from homestand.sources.season_files import read_season_files
 from homestand.sources.storage import write_table
 
@@ -81,5 +82,5 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run a command and show the first rows of its result."""
     arguments = _parser().parse_args(argv)
-    spark = SparkSession.builder.appName("homestand").getOrCreate()
+    spark = session_builder().getOrCreate()
     arguments.run(spark, arguments).show(truncate=False)

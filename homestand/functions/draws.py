@@ -1,7 +1,5 @@
 """Repeatable randomness: a draw is a hash of a row's key, so no partitioning or task retry can change it."""
 
-SEED = 420
-
 
 def uniform_draw(seed: int, *keys: str) -> str:
     """A number in [0, 1) that depends only on the seed and the keys."""

@@ -6,21 +6,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from homestand.defaults import MAX_DEPTH, MIN_GAMES, SEED, VOCABULARY_SIZE
 from homestand.frames import persisted
-from homestand.functions.draws import SEED, dealt_into
-from homestand.models.growth import (
-    Seedling,
-    Tally,
-    TokenFilter,
-    cap_can_matter,
-    grow_trees,
-    growth_rows,
-    tally_roots,
-)
+from homestand.functions.draws import dealt_into
+from homestand.models.growth import Seedling, Tally, TokenFilter, cap_can_matter, grow_trees, growth_rows, tally_roots
 from homestand.models.routing import Router
 from homestand.models.tree import Tree
-from homestand.operators.token_stats import MIN_GAMES
-from homestand.operators.vocabulary import VOCABULARY_SIZE, fit_vocabulary
+from homestand.operators.vocabulary import fit_vocabulary
 from homestand.sources.storage import materialize
 
 # Residuals are summed as whole multiples of 1 / 2^20, so that their sums do not depend on the row order.
@@ -40,13 +32,17 @@ class BoostSettings:
     """
 
     n_trees: int = 20
-    max_depth: int = 5
+    max_depth: int = MAX_DEPTH
     min_games: int = MIN_GAMES
     trees_per_step: int = 5
     learning_rate: float = 0.25
     leaf_prior: float = 20.0
     seed: int = SEED
 
+    def __post_init__(self):
+        if self.trees_per_step < 1 or self.min_games < 1:
+            raise ValueError("trees_per_step and min_games must be positive")
+
 
 @dataclass(frozen=True)
 class BoostedModel:

@@ -7,11 +7,12 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from homestand.defaults import VOCABULARY_SIZE
 from homestand.frames import persisted
 from homestand.operators.examples import copies_of
 from homestand.operators.sampling import class_priors
 from homestand.operators.vectors import Vectorizer
-from homestand.operators.vocabulary import VOCABULARY_SIZE, fit_vocabulary
+from homestand.operators.vocabulary import fit_vocabulary
 
 _BALLAST_VALUE = 1e10
 

@@ -7,6 +7,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
+from homestand.defaults import MAX_DEPTH, MIN_GAMES, VOCABULARY_SIZE
 from homestand.frames import persisted
 from homestand.functions.sql import any_of, array_literal
 from homestand.models.classifier import Outcome, TreeModels
@@ -21,8 +22,7 @@ from homestand.models.growth import (
     tally_roots,
 )
 from homestand.operators.sampling import weight_scheme
-from homestand.operators.token_stats import MIN_GAMES
-from homestand.operators.vocabulary import VOCABULARY_SIZE, explode_tokens, fit_vocabularies
+from homestand.operators.vocabulary import explode_tokens, fit_vocabularies
 from homestand.sources.storage import materialize
 
 # Node numbers double with each level and are stored as INT.
@@ -33,7 +33,7 @@ _GREATEST_DEPTH = 30
 class TreeSettings:
     """``min_games`` is the least number of games, unweighted, on either side of a split."""
 
-    max_depth: int = 5
+    max_depth: int = MAX_DEPTH
     min_games: int = MIN_GAMES
     weighting: str = "prevalence"
 

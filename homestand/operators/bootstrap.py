@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homestand.functions.draws import SEED
+from homestand.defaults import SEED
 from homestand.functions.metrics import CELLS
 from homestand.operators.evaluation import classification_scores
 

@@ -6,12 +6,11 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from homestand.defaults import SEED, TRAIN_SHARE
 from homestand.frames import aggregate, attach_summary
-from homestand.functions.draws import SEED, uniform_draw
+from homestand.functions.draws import uniform_draw
 from homestand.operators.examples import copies_of
 
-TRAIN_SHARE = 0.7
-
 # A class's weight from its share of the training games. The share may be a number or a Column.
 WEIGHT_SCHEMES: dict[str, Callable[[Any], Any]] = {
     "prevalence": lambda share: share,

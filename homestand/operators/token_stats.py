@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from homestand.defaults import MIN_GAMES
 from homestand.frames import aggregate, attach_summary
 from homestand.operators.examples import copies_of
 from homestand.operators.vocabulary import explode_occurrences, explode_tokens, sort_bags
 
-MIN_GAMES = 10
-
 
 def _games_and_wins(examples: DataFrame, prefix: str) -> list[str]:
     copies = copies_of(examples)

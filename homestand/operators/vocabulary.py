@@ -4,12 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from homestand.defaults import VOCABULARY_SIZE
 from homestand.frames import aggregate, attach_summary, batches
 from homestand.functions.sql import any_of, indexes_where, over
 from homestand.operators.examples import copies_of
 
-VOCABULARY_SIZE = 2**18
-
 _RANK_ORDER = "term_count DESC, token"
 _RANK_SALTS = 32
 _BITS_PER_WORD = 63
@@ -67,6 +66,7 @@ def rank_tokens(counts: DataFrame, size: int = VOCABULARY_SIZE, by: Sequence[str
         raise ValueError(f"size must be positive, not {size!r}")
     # Using every column keeps both readers of the counts on one plan, whose shuffle Spark then reuses.
     counts = counts.dropna(how="all")
+    # N occurrences give at most sqrt(2N) different counts, so the histogram is small enough for one window.
     histogram = aggregate(counts, [*by, "term_count"], "count(*) AS n_tokens")
     ahead = histogram.selectExpr("*", f"sum(n_tokens) {over(by, 'term_count DESC')} - n_tokens AS n_ahead")
     cutoffs = aggregate(ahead.where(f"n_ahead < {size}"), by, "min(term_count) AS least_count")

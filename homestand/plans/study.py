@@ -12,14 +12,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from homestand.defaults import MAIN_SEASON, OTHER_SEASONS, SEED, TRAIN_SHARE
 from homestand.frames import attach_summary, literal_table, persisted, stack_tables
-from homestand.functions.draws import SEED
 from homestand.functions.metrics import CELLS, SCORES
 from homestand.models.classifier import TreeModels
 from homestand.models.inspection import tree_rules
 from homestand.models.store import save_models
 from homestand.models.training import TrainingSet, TreeSettings, fit_trees
-from homestand.operators.sampling import TRAIN_SHARE, split_copies
+from homestand.operators.sampling import split_copies
 from homestand.operators.vectors import Vectorizer
 from homestand.plans.ingest import ExampleTable, ReadingRules
 from homestand.plans.trials import evaluate_models
@@ -40,8 +40,8 @@ class StudyDesign:
     ``"all"`` games of the main season.
     """
 
-    season: int = 2021
-    other_seasons: tuple[int, ...] = (2019, 2020)
+    season: int = MAIN_SEASON
+    other_seasons: tuple[int, ...] = OTHER_SEASONS
     reading: ReadingRules = ReadingRules()
     tree: TreeSettings = TreeSettings()
     train_share: float = TRAIN_SHARE

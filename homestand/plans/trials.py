@@ -7,8 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from homestand.defaults import SEED
 from homestand.frames import aggregate, attach_summary, batches, collect_bounded, literal_table, stack_tables
-from homestand.functions.draws import SEED, dealt_into
+from homestand.functions.draws import dealt_into
 from homestand.functions.sql import any_of, string_literal
 from homestand.models.classifier import Outcome, TreeModels
 from homestand.models.training import TrainingSet, TreeSettings, fit_trees

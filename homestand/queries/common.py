@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from homestand.defaults import MAIN_SEASON, OTHER_SEASONS
 from homestand.layout import GAME_LOG
 from homestand.operators.examples import to_examples
-from homestand.plans.study import StudyDesign
 from homestand.sources.tables import read_table
 
-IN_MAIN_SEASON = f"season = {StudyDesign.season}"
-IN_POOLED_SEASONS = f"season IN {StudyDesign.other_seasons}"
+IN_MAIN_SEASON = f"season = {MAIN_SEASON}"
+IN_POOLED_SEASONS = f"season IN {OTHER_SEASONS}"
 JOINED_TOKENS = "array_join(tokens, '|') AS tokens"
 
 

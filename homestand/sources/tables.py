@@ -20,6 +20,8 @@ SCHEMAS = {
 
 # Spark cuts no file into pieces under 4 MB, so below this many bytes per core half the cores stay idle.
 _MIN_BYTES_PER_CORE = 2 * 2**20
+# A stream works off a backlog in batches of this size, so that a stop loses little work.
+_BATCH_BYTES_PER_CORE = 2**30
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -39,8 +41,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read a table as a stream of the files that it has now and those that arrive later."""
+    batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # The file source takes a plain path to be a folder. As a one-name glob it may also be a single file.
-    rows = spark.readStream.schema(SCHEMAS[name]).parquet(table_path(data_dir, f"{{{name}}}"))
+    rows = reader.parquet(table_path(data_dir, f"{{{name}}}"))
     return _spread_if_small(rows, table_path(data_dir, name)) if spread else rows
 
 

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from homestand.defaults import VOCABULARY_SIZE
 from homestand.frames import aggregate, persisted
 from homestand.models.classifier import TreeModels
 from homestand.operators.examples import assemble_tokens, to_examples
-from homestand.operators.vocabulary import VOCABULARY_SIZE, count_tokens, rank_tokens
+from homestand.operators.vocabulary import count_tokens, rank_tokens
 from homestand.sources.versioned import VersionedTable
 from homestand.streaming.job import StreamJob, not_yet_stored, time_span
 

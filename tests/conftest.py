@@ -1,6 +1,6 @@
 import pytest
-from pyspark.sql import SparkSession
 
+from homestand.session import session_builder
 from tests.made_up import write_odd_tables
 
 
@@ -8,7 +8,8 @@ from tests.made_up import write_odd_tables
 def spark(tmp_path_factory):
     """A local session. Its time zone has daylight saving, so that code which assumes UTC fails."""
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Chicago")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))

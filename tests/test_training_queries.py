@@ -6,7 +6,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from homestand.functions.draws import SEED, dealt_into
+from homestand.defaults import SEED
+from homestand.functions.draws import dealt_into
 from homestand.models.boosting import BoostSettings, fit_boosted_trees
 from homestand.models.classifier import Outcome
 from homestand.models.logistic import fit_logistic

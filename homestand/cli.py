@@ -33,7 +33,8 @@ def _study(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
         seed=arguments.seed,
         vocabulary_scope=arguments.vocabulary_scope,
     )
-    return run_study(spark, arguments.input, arguments.output, design, arguments.experiments)
+    report = run_study(spark, arguments.input, arguments.output, design, arguments.experiments)
+    return report.orderBy("experiment", "season")
 
 
 def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:

@@ -62,8 +62,8 @@ def _ballast(examples: DataFrame, vector_size: int, n_games: float) -> DataFrame
     """One row that adds 1 to the variance of every feature, yet weighs too little to move the optimum.
 
     Whatever ``standardization`` says, MLlib optimizes over features divided by their standard deviation. For
-    a rare token that multiplies the penalty's curvature by about the number of games, and the optimizer then
-    needs hundreds of passes. With all deviations near 1 it needs about twenty, for any number of games.
+    a rare token that multiplies the penalty's curvature by about the number of games, so the more games there
+    are, the more passes the optimizer needs. With all deviations near 1 that dependence is gone.
     """
     return examples.sparkSession.range(1, numPartitions=1).select(
         array_to_vector(F.expr(f"array_repeat({_BALLAST_VALUE}D + id, {vector_size})")).alias("vector"),

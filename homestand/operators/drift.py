@@ -65,7 +65,9 @@ def vocabulary_index_drift(single: DataFrame, pooled: DataFrame) -> DataFrame:
     )
     # Tokens without a single number get distinct negative keys, so that they do not meet in one task.
     keyed = numbers.selectExpr("*", "coalesce(single_idx, -1 - pooled_idx) AS token_idx")
-    return keyed.join(pooled.selectExpr("token_idx", "token AS read_as"), "token_idx", "left").drop("token_idx")
+    # The planner would broadcast a vocabulary on its number of rows alone, but tokens can be long.
+    by_number = pooled.selectExpr("token_idx", "token AS read_as").hint("merge")
+    return keyed.join(by_number, "token_idx", "left").drop("token_idx")
 
 
 def vocabulary_coverage(bags: DataFrame, vocabularies: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from homestand.defaults import VOCABULARY_SIZE
 from homestand.frames import aggregate, attach_summary, batches
@@ -72,14 +73,16 @@ def rank_tokens(counts: DataFrame, size: int = VOCABULARY_SIZE, by: Sequence[str
     cutoffs = aggregate(ahead.where(f"n_ahead < {size}"), by, "min(term_count) AS least_count")
 
     salt = f"pmod(xxhash64(token), {_RANK_SALTS})"
-    return (
+    contenders = (
         attach_summary(counts, cutoffs, by)
         .where("term_count >= least_count")
         .selectExpr("*", f"row_number() {over([*by, salt], _RANK_ORDER)} AS rank_in_salt")
         .where(f"rank_in_salt <= {size}")
-        .selectExpr(*counts.columns, f"row_number() {over(by, _RANK_ORDER)} - 1 AS token_idx")
-        .where(f"token_idx < {size}")
     )
+    if not by:
+        contenders = contenders.orderBy(F.desc("term_count"), "token").limit(size)
+    numbered = contenders.selectExpr(*counts.columns, f"row_number() {over(by, _RANK_ORDER)} - 1 AS token_idx")
+    return numbered.where(f"token_idx < {size}")
 
 
 def fit_vocabulary(examples: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:

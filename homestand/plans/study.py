@@ -7,10 +7,11 @@ It has three experiments:
 * ``pooled`` trains on all the other seasons together and tests on the whole main season.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from homestand.defaults import MAIN_SEASON, OTHER_SEASONS, SEED, TRAIN_SHARE
 from homestand.frames import attach_summary, literal_table, persisted, stack_tables
@@ -21,15 +22,14 @@ from homestand.models.store import save_models
 from homestand.models.training import TrainingSet, TreeSettings, fit_trees
 from homestand.operators.sampling import split_copies
 from homestand.operators.vectors import Vectorizer
-from homestand.plans.ingest import ExampleTable, ReadingRules
+from homestand.plans.ingest import EXAMPLE_SCHEMA, ExampleTable, ReadingRules
 from homestand.plans.trials import evaluate_models
 from homestand.sources.season_files import read_season_files
-from homestand.sources.storage import write_table
+from homestand.sources.storage import Files, write_table
 
 EXPERIMENTS = ("holdout", "backtest", "pooled")
 
 _PREVIEW_ROWS = 10
-_PREVIEW_SCHEMA = "model_name string, season int, game_id string, label int, tokens array<string>, features string"
 
 
 @dataclass(frozen=True)
@@ -77,9 +77,12 @@ def run_study(
     """
     if not experiments or not set(experiments) <= set(EXPERIMENTS):
         raise ValueError(f"experiments must be some of {EXPERIMENTS}, not {experiments!r}")
+    if Files(spark, output_folder).exists(f"{output_folder}/examples"):
+        raise FileExistsError(f"{output_folder} holds an earlier study; give each run a new folder")
     other_seasons = () if set(experiments) == {"holdout"} else design.other_seasons
+    seasons = [design.season, *other_seasons]
 
-    lines = read_season_files(spark, input_folder, [design.season, *other_seasons])
+    lines = read_season_files(spark, input_folder, seasons)
     table = ExampleTable.build(lines, f"{output_folder}/examples", design.reading)
     cleaning = write_table(table.cleaning_counts(), f"{output_folder}/cleaning")
 
@@ -93,7 +96,7 @@ def run_study(
         tree_rules(spark, models).write.parquet(f"{output_folder}/rules")
         if keep_models:
             save_models(spark, models, f"{output_folder}/models")
-            _previews(models, stored).write.parquet(f"{output_folder}/previews")
+            _previews(models, stored, seasons).write.parquet(f"{output_folder}/previews")
 
         scores = evaluate_models(models, examples, test_sets, by=["season"])
         report = attach_summary(scores.drop("n_home_wins"), cleaning, ["season"]).selectExpr(
@@ -123,11 +126,12 @@ def _choose_sets(
     return training_sets, test_sets
 
 
-def _previews(models: TreeModels, examples: DataFrame) -> DataFrame:
-    # Spark turns this filter into a limit ahead of the shuffle, so no task receives a whole season.
-    place = "row_number() OVER (PARTITION BY season ORDER BY game_id NULLS LAST, tokens, label)"
-    first = examples.selectExpr("*", f"{place} AS place").where(f"place <= {_PREVIEW_ROWS}")
-    previews = [literal_table(examples.sparkSession, [], _PREVIEW_SCHEMA)]
+def _previews(models: TreeModels, examples: DataFrame, seasons: Sequence[int]) -> DataFrame:
+    spark = examples.sparkSession
+    order = F.asc_nulls_last("game_id"), "tokens", "label"
+    heads = [examples.where(f"season = {season}").orderBy(*order).limit(_PREVIEW_ROWS) for season in seasons]
+    first = literal_table(spark, map(Row.asDict, stack_tables(heads).collect()), f"season int, {EXAMPLE_SCHEMA}")
+    previews = [literal_table(spark, [], f"model_name string, season int, {EXAMPLE_SCHEMA}, features string")]
     for name in models.trees:
         vectorizer = Vectorizer(models.vocabulary().where(f"model_name = '{name}'"))
         previews.append(vectorizer.describe(first).selectExpr("*", f"'{name}' AS model_name"))

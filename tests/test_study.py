@@ -1,7 +1,6 @@
 import math
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from homestand import cli
 from homestand.models.store import load_models
@@ -106,7 +105,7 @@ def test_experiments_without_training_or_test_games_are_left_out(spark, logs, tm
 
 
 def test_a_study_refuses_a_used_folder_and_a_contradictory_design(spark, logs, output):
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="earlier study"):
         run_study(spark, logs, output)
     with pytest.raises(ValueError, match="experiments"):
         run_study(spark, logs, output, experiments=["guess"])

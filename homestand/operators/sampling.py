@@ -11,6 +11,8 @@ from homestand.frames import aggregate, attach_summary
 from homestand.functions.draws import uniform_draw
 from homestand.operators.examples import copies_of
 
+_MAX_COPIES_TOGETHER = 4
+
 # A class's weight from its share of the training games. The share may be a number or a Column.
 WEIGHT_SCHEMES: dict[str, Callable[[Any], Any]] = {
     "prevalence": lambda share: share,
@@ -51,15 +53,16 @@ def split_train_test(
 def split_copies(examples: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
     """Split examples in which every row is a game of its own, although ids may be missing or repeated.
 
-    Equal rows are counted, and their count is divided between the sets; a hash of the id and tokens decides
-    where the remainder goes. The share therefore holds even if one line makes up much of the log, and the
-    result does not depend on how the rows are laid out. Adds ``split`` and ``copies``.
+    A hash of the id and tokens decides, so the result does not depend on how the rows are laid out, and the
+    few copies of a repeated line stay together. A line that is repeated often is divided between the sets, as
+    it could otherwise upset the share by itself. Adds ``split`` and ``copies``.
     """
     columns = [column for column in examples.columns if column != "copies"]
     counted = aggregate(examples, columns, f"sum({copies_of(examples)}) AS n")
-    n_train = f"least(n, floor(n * {_share_literal(train_share)} + {uniform_draw(seed, 'game_id', 'tokens')}))"
+    share, draw = _share_literal(train_share), uniform_draw(seed, "game_id", "tokens")
+    together, divided = f"n * floor({share} + {draw})", f"floor(n * {share} + {draw})"
     return (
-        counted.selectExpr("*", f"{n_train} AS n_train")
+        counted.selectExpr("*", f"least(n, IF(n <= {_MAX_COPIES_TOGETHER}, {together}, {divided})) AS n_train")
         .selectExpr(*columns, "stack(2, 'train', n_train, 'test', n - n_train) AS (split, copies)")
         .where("copies > 0")
     )

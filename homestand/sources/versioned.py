@@ -91,6 +91,11 @@ class VersionedTable:
         added = self._write(combine(self._read(touched)))
         self._commit(base, [name for name in base.files if name not in touched], added, step)
 
+    def compact(self, *order_by: str) -> None:
+        """Rewrite the small files of many appends as few, by ranges of some columns. The last change stays."""
+        base = self._manifest()
+        self._commit(base, self._write(self._read(base.kept).repartitionByRange(*order_by)), base.added)
+
     def unused_files(self) -> list[str]:
         """Data files outside the current version, which a retention job may remove while no writer runs."""
         if not self.exists():

@@ -3,10 +3,10 @@
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from homestand.frames import aggregate, literal_table, persisted
+from homestand.frames import aggregate, collect_bounded, literal_table, persisted
 from homestand.functions.instants import MICROS_PER_DAY, period_number, within
 from homestand.functions.sql import string_literal
 from homestand.models.classifier import TreeModels
@@ -16,6 +16,7 @@ from homestand.operators.examples import assemble_tokens, label_games
 from homestand.sources.versioned import VersionedTable
 from homestand.streaming.job import StreamJob, not_yet_stored
 
+_MAX_PERIODS = 10_000
 _HISTORY_SCHEMA = (
     "game_id bigint, season int, received_at timestamp, label int, tokens array<string>, "
     "model_name string, prediction int, p_home double"
@@ -79,21 +80,15 @@ class RetrainOnDecay(StreamJob):
     def process(self, games: DataFrame, batch_id: int) -> None:
         bags = assemble_tokens(label_games(games)).select("game_id", "season", "received_at", "label", "tokens")
         with persisted(bags):
-            # One row per period of the calendar.
-            periods = aggregate(
-                bags.selectExpr("*", f"{period_number('received_at', self._policy.check_every_days)} AS period"),
-                ["period"],
-                "unix_micros(min(received_at))",
-                "unix_micros(max(received_at))",
-            ).collect()
-            pending = [row for row in sorted(periods) if not self.table.has_reached([batch_id, row.period])]
-            standing, start = self._standing(), None
-            for period, first, last in pending:
-                start = first if start is None else start
-                # Games from before the last check get no check of their own, but go with the next period.
-                is_late = standing.as_of is not None and last <= standing.as_of
-                if not is_late or period == pending[-1].period:
-                    standing, start = self._score_and_check(bags, (start, last), standing, [batch_id, period]), None
+            pending = [each for each in self._periods(bags) if not self.table.has_reached([batch_id, each.number])]
+            if not pending:
+                return
+            standing, start = self._standing(), pending[0].first
+            # Games from before the last check get no check of their own, but go with the next period.
+            checked = [each for each in pending if standing.as_of is None or each.last > standing.as_of]
+            for period in checked or pending[-1:]:
+                standing = self._score_and_check(bags, (start, period.last), standing, [batch_id, period.number])
+                start = period.last + 1
 
     def result(self) -> DataFrame:
         """One row per check: the model's recent record, and the model that scores the games after it."""
@@ -112,6 +107,16 @@ class RetrainOnDecay(StreamJob):
         """One row per game, with the model that scored it."""
         return self.history.read().drop("tokens")
 
+    def _periods(self, bags: DataFrame) -> list[Row]:
+        """The periods that have games, in order, each with its first and last arrival in microseconds."""
+        periods = aggregate(
+            bags.selectExpr("*", f"{period_number('received_at', self._policy.check_every_days)} AS number"),
+            ["number"],
+            "unix_micros(min(received_at)) AS first",
+            "unix_micros(max(received_at)) AS last",
+        )
+        return sorted(collect_bounded(periods, _MAX_PERIODS, "periods in one batch"))
+
     def _standing(self) -> _Standing:
         last = self.table.read().orderBy("check_no", ascending=False).first()
         if last is None:

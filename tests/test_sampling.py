@@ -41,6 +41,12 @@ def test_the_share_holds_with_missing_ids_and_a_much_repeated_line(spark):
     assert_rows(split_copies(examples.repartition(5)), split)
 
 
+def test_the_few_copies_of_a_line_stay_together(spark):
+    rows = [(str(number), 1, ["t"]) for number in range(50)] * 3
+    split = split_copies(frame(spark, rows, "game_id string, label int, tokens array<string>"))
+    assert_rows(split.select("split", "copies").distinct(), [("train", 3), ("test", 3)])
+
+
 def test_priors_list_an_absent_label(spark):
     labelled = frame(spark, [(2020, 1), (2021, 1), (2021, 0), (2021, 0), (2021, 0)], "season int, label int")
     expected = [(2020, 0, 0, 0.0), (2020, 1, 1, 1.0), (2021, 0, 3, 0.75), (2021, 1, 1, 0.25)]

@@ -78,6 +78,16 @@ def test_a_step_is_applied_once(spark, table):
     assert_rows(added, [(1, "x", 2021)])
 
 
+def test_compaction_keeps_the_rows_the_last_change_and_the_step(spark, table):
+    for step in range(4):
+        table.append(frame(spark, [(step, "x", 2021)], SCHEMA), [step])
+    table.compact("id")
+    kept, added = table.read_last_change()
+    assert_rows(kept.select("id"), [(0,), (1,), (2,)])
+    assert_rows(added.select("id"), [(3,)])
+    assert len(kept.inputFiles()) == 1 and table.has_reached([3]) and not table.has_reached([4])
+
+
 def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, table):
     table.append(frame(spark, [(1, "a", 2021), (2, "b", 2021), (3, "c", 2020)], SCHEMA).coalesce(1))
     table.append(frame(spark, [(4, "d", 2021)], SCHEMA))

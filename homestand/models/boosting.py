@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from homestand.defaults import MAX_DEPTH, MIN_GAMES, SEED, VOCABULARY_SIZE
 from homestand.frames import persisted
 from homestand.functions.draws import dealt_into
-from homestand.models.growth import Seedling, Tally, TokenFilter, cap_can_matter, grow_trees, growth_rows, tally_roots
+from homestand.models.growth import Seedling, grow_trees
 from homestand.models.routing import Router
+from homestand.models.tallies import Tally, TokenFilter, cap_can_matter, growth_rows, tally_roots
 from homestand.models.tree import Tree
 from homestand.operators.vocabulary import fit_vocabulary
 from homestand.sources.storage import materialize

@@ -5,53 +5,29 @@ holds 33 of them. Here a level costs one group-by over the tokens that games rea
 holders of each token at each node, and the other side of the split is the node's tally minus theirs. Every
 possible split is weighed, nothing is sampled, and tallies are integers, so the trees do not depend on how
 the rows are partitioned. Only the winning split of each node is collected.
-
-The passes work on 64-bit fingerprints of the tokens, which take a third of the space and time that text
-does. Even among a trillion tokens, the chance that a given one shares its fingerprint is under 1 in 10^7.
-
-The rows to grow on have four columns:
-
-* ``trees``: the indexes of the trees that the row trains;
-* ``tokens``: the sorted fingerprints of its bag;
-* ``n``: the number of games that it stands for;
-* ``total``: the sum of their whole-number targets, such as their labels.
 """
 
 from collections import defaultdict
 from collections.abc import Hashable, Sequence
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from homestand.frames import aggregate
-from homestand.functions.sql import any_of, array_literal, indexes_where
-from homestand.functions.tokens import fingerprints
+from homestand.functions.sql import array_literal
 from homestand.models.routing import Router
+from homestand.models.tallies import Tally, TokenFilter, sum_holders
 from homestand.models.tree import ROOT, Split, Tree
-from homestand.operators.examples import copies_of
 from homestand.operators.vocabulary import explode_occurrences
+from homestand.sources.storage import temporary_folder, write_table
 
-# A broadcast vocabulary holds one 8-byte key per token.
-MAX_BROADCAST_TOKENS = 2**21
+# With fewer games, tallying them all again is quicker than storing a level's tallies.
+MIN_GAMES_TO_STORE_LEVELS = 500_000
 
 _BUD_TYPE = "struct<n double, total double, min_games int, weight_0 double, weight_1 double>"
 
 
-@dataclass(frozen=True)
-class Tally:
-    """A number of games and the sum of their targets."""
-
-    n: int = 0
-    total: int = 0
-
-    def __add__(self, other: "Tally") -> "Tally":
-        return Tally(self.n + other.n, self.total + other.total)
-
-    def __sub__(self, other: "Tally") -> "Tally":
-        return Tally(self.n - other.n, self.total - other.total)
-
-
 @dataclass(frozen=True)
 class Seedling:
     """A tree to be grown.
@@ -75,59 +51,58 @@ class _Bud:
     tree: int
     node: int
     tally: Tally
-    turns: frozenset[tuple[int, int, bool]] = frozenset()
+    turns: tuple[tuple[int, int, bool], ...] = ()
+
+    @property
+    def depth(self) -> int:
+        return len(self.turns)
+
+    @property
+    def path(self) -> tuple:
+        """What decides which games are here."""
+        return self.seedling.rows_key, *self.turns
 
     @property
     def may_split(self) -> bool:
-        return len(self.turns) < self.seedling.max_depth and self.tally.n >= 2 * self.seedling.min_games
+        return self.depth < self.seedling.max_depth and self.tally.n >= 2 * self.seedling.min_games
 
     def children(self, token: int, occurrence: int, holders: Tally) -> list["_Bud"]:
         return [
-            replace(self, node=2 * self.node + 1 + holds, tally=tally, turns=self.turns | {(token, occurrence, holds)})
+            replace(self, node=2 * self.node + 1 + holds, tally=tally, turns=(*self.turns, (token, occurrence, holds)))
             for holds, tally in ((False, self.tally - holders), (True, holders))
         ]
 
 
-class TokenFilter:
-    """Limits the tokens that trees may split on to a ``vocabulary``, if one is given.
-
-    It has a ``token`` column of text, and a ``tree`` column unless all trees share it. One that is small
-    enough is broadcast and applied before tokens are tallied, which keeps all other tokens out of the
-    shuffle. A larger one is joined afterwards, when no token is hot any more.
-    """
-
-    def __init__(self, vocabulary: DataFrame | None = None):
-        self._early = self._late = None
-        if vocabulary is not None:
-            self._per_tree = " ^ tree" if "tree" in vocabulary.columns else ""
-            keys = vocabulary.selectExpr(f"xxhash64(token){self._per_tree} AS key")
-            if keys.count() <= MAX_BROADCAST_TOKENS:
-                self._early = F.broadcast(keys)
-            else:
-                self._late = keys
-
-    def tally_holders(self, occurrences: DataFrame, tree_of_group: str) -> DataFrame:
-        """Tally the games of each group that hold an admitted token at least ``occurrence`` times."""
-        if self._early is not None:
-            occurrences = self._admit(occurrences, self._early)
-        holders = aggregate(occurrences, ["grp", "token", "occurrence"], "sum(n) AS n", "sum(total) AS total")
-        if self._late is not None:
-            holders = self._admit(holders.selectExpr("*", f"{tree_of_group} AS tree"), self._late)
-        return holders
+# Buds of different trees that hold the same games. A level is a list of such groups, indexed by ``grp``.
+_Twins = list[_Bud]
 
-    def _admit(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
-        return rows.join(keys, F.expr(f"(token{self._per_tree}) = key"), "left_semi")
 
+def grow_trees(
+    rows: DataFrame, seedlings: Sequence[Seedling], token_filter: TokenFilter, may_split_on: str = "true"
+) -> list[Tree[Tally]]:
+    """Grow all trees together on ``growth_rows``. Node ``k`` has the children ``2k + 1`` and ``2k + 2``.
 
-def growth_rows(examples: DataFrame, conditions: Sequence[str]) -> DataFrame:
-    """Labelled examples as rows to grow on. Tree ``i`` trains on those that meet the ``i``-th condition."""
-    copies = copies_of(examples)
-    return examples.where(f"label IS NOT NULL AND {any_of(conditions)}").selectExpr(
-        f"{indexes_where(conditions)} AS trees",
-        f"sort_array({fingerprints('tokens')}) AS tokens",
-        f"{copies} AS n",
-        f"{copies} * label AS total",
-    )
+    ``may_split_on`` is SQL over ``tree`` and ``token`` that narrows each tree's choice of tokens.
+    """
+    tallies = [{ROOT: seedling.root} for seedling in seedlings]
+    splits: list[dict[int, Split]] = [{} for _ in seedlings]
+    roots = (_Bud(seedling, index, ROOT, seedling.root) for index, seedling in enumerate(seedlings))
+    buds = [bud for bud in roots if bud.may_split]
+
+    is_large = sum(bud.tally.n for bud in buds) >= MIN_GAMES_TO_STORE_LEVELS
+    with temporary_folder(rows.sparkSession) if is_large else nullcontext() as folder:
+        levels = _LevelTallies(rows, token_filter, may_split_on, folder)
+        while level := _group_twins(buds):
+            holders = levels.tally(level, Router(list(map(Tree, tallies, splits))))
+            buds = []
+            for best in _best_splits(holders, level):
+                bud = level[best.grp][best.twin]
+                left, right = bud.children(best.token, best.occurrence, Tally(best.n, best.total))
+                splits[bud.tree][bud.node] = Split(best.token, best.occurrence - 0.5, left.node, right.node)
+                tallies[bud.tree] |= {left.node: left.tally, right.node: right.tally}
+                if left.may_split or right.may_split:
+                    buds += sorted((left, right), key=lambda child: child.tally.n)
+    return list(map(Tree, tallies, splits))
 
 
 def spell_out(trees: Sequence[Tree], dictionary: DataFrame) -> list[Tree]:
@@ -140,72 +115,76 @@ def spell_out(trees: Sequence[Tree], dictionary: DataFrame) -> list[Tree]:
     return [tree.rename_tokens(names) for tree in trees]
 
 
-def tally_roots(rows: DataFrame, n_trees: int) -> tuple[list[Tally], list[int]]:
-    """For each tree, the tally of its training rows and the number of tokens in them."""
-    measures = "sum(n) AS n", "sum(total) AS total", "sum(n * size(tokens)) AS n_tokens"
-    tallies, n_tokens = [Tally()] * n_trees, [0] * n_trees
-    for row in aggregate(rows.selectExpr("*", "explode(trees) AS tree"), ["tree"], *measures).collect():
-        tallies[row.tree], n_tokens[row.tree] = Tally(row.n, row.total), row.n_tokens
-    return tallies, n_tokens
-
-
-def cap_can_matter(n_tokens: int, min_games: int, vocabulary_size: int) -> bool:
-    """Whether a token frequent enough to split on could fall outside the vocabulary.
+def _group_twins(buds: Sequence[_Bud]) -> list[_Twins]:
+    """Trees of the same rows often begin alike. Their buds then hold the same games, and share one tally.
 
-    A split needs a token with ``min_games`` occurrences, and only so many tokens can have as many.
+    Below the roots, buds come as pairs of siblings with the smaller first, and so do the groups.
     """
-    return n_tokens // min_games > vocabulary_size
+    twins = defaultdict(list)
+    for bud in buds:
+        twins[bud.path].append(bud)
+    return list(twins.values())
 
 
-def grow_trees(
-    rows: DataFrame, seedlings: Sequence[Seedling], token_filter: TokenFilter, may_split_on: str = "true"
-) -> list[Tree[Tally]]:
-    """Grow all trees together. Node ``k`` has the children ``2k + 1`` and ``2k + 2``.
+class _LevelTallies:
+    """Tallies the holders of each token, one level after another.
 
-    ``may_split_on`` is SQL over ``tree`` and ``token`` that narrows each tree's choice of tokens.
+    Given a ``folder``, it stores each level there. On the next it then tallies only the smaller of two siblings,
+    which for a rare token is a sliver of the games, and takes the larger to be their parent minus that.
     """
-    tallies = [{ROOT: seedling.root} for seedling in seedlings]
-    splits: list[dict[int, Split]] = [{} for _ in seedlings]
-    buds = [_Bud(seedling, index, ROOT, seedling.root) for index, seedling in enumerate(seedlings)]
-    while buds := [bud for bud in buds if bud.may_split]:
-        # Trees of the same rows often begin alike. Their buds then hold the same games, and share a tally.
-        twins = defaultdict(list)
-        for bud in buds:
-            twins[bud.seedling.rows_key, bud.turns].append(bud)
-        groups = list(twins.values())
-        occurrences = _tokens_at(rows, Router(list(map(Tree, tallies, splits))), groups).where(may_split_on)
-        holders = token_filter.tally_holders(occurrences, _tree_of_group(groups))
-
-        buds = []
-        for best in _best_splits(holders, groups):
-            bud = groups[best.grp][best.twin]
-            left, right = bud.children(best.token, best.occurrence, Tally(best.n, best.total))
-            splits[bud.tree][bud.node] = Split(best.token, best.occurrence - 0.5, left.node, right.node)
-            tallies[bud.tree] |= {left.node: left.tally, right.node: right.tally}
-            buds += [left, right]
-    return list(map(Tree, tallies, splits))
 
-
-def _tree_of_group(groups: Sequence[Sequence[_Bud]]) -> str:
-    return f"{array_literal((twins[0].tree for twins in groups), 'int')}[grp]"
+    def __init__(self, rows: DataFrame, token_filter: TokenFilter, may_split_on: str, folder: str | None):
+        self._rows = rows
+        self._token_filter = token_filter
+        self._may_split_on = may_split_on
+        self._folder = folder
+        self._above: tuple[DataFrame, list[_Twins]] | None = None
+
+    def tally(self, level: list[_Twins], router: Router) -> DataFrame:
+        tallied = range(0, len(level), 2 if self._above else 1)
+        groups = {(level[grp][0].tree, level[grp][0].node): grp for grp in tallied}
+        tree = f"{array_literal((twins[0].tree for twins in level), 'int')}[grp]"
+        occurrences = explode_occurrences(_rows_at(self._rows, router, groups).selectExpr("*", f"{tree} AS tree"))
+        holders = self._token_filter.tally_holders(occurrences.where(self._may_split_on), tree)
+        if self._above:
+            holders = _with_larger_siblings(holders, level, *self._above)
+
+        buds = [bud for twins in level for bud in twins]
+        if self._folder and any(bud.depth + 1 < bud.seedling.max_depth for bud in buds):
+            # A token that too few games hold here is of no use further down either.
+            frequent = holders.where(f"n >= {min(bud.seedling.min_games for bud in buds)}")
+            holders = write_table(frequent, f"{self._folder}/level-{buds[0].depth}")
+            self._above = holders, level
+        return holders
 
 
-def _tokens_at(rows: DataFrame, router: Router, groups: Sequence[Sequence[_Bud]]) -> DataFrame:
-    """The token occurrences of the games in each group of buds, whose index is ``grp``."""
-    numbers = {(twins[0].tree, twins[0].node): number for number, twins in enumerate(groups)}
-    group = router.lookup(router.descend("tree", "relevant"), "int", lambda *place: numbers.get(place))
+def _rows_at(rows: DataFrame, router: Router, groups: dict[tuple[int, int], int]) -> DataFrame:
+    """Each row once for every tree in which it reaches one of some nodes, with that node's ``grp``."""
+    group = router.lookup(router.descend("tree", "relevant"), "int", lambda tree, node: groups.get((tree, node)))
     # Routing a row through all its trees before exploding it spares a copy of the bag for each tree.
     reached = f"transform(array({router.relevant_tokens('tokens')}), relevant -> transform(trees, tree -> {group}))[0]"
-    routed = (
+    return (
         rows.selectExpr("tokens", "n", "total", f"{reached} AS reached")
         .selectExpr("* EXCEPT (reached)", "explode_outer(reached) AS grp")
         .where("grp IS NOT NULL")
-        .selectExpr("*", f"{_tree_of_group(groups)} AS tree")
     )
-    return explode_occurrences(routed)
 
 
-def _best_splits(holders: DataFrame, groups: Sequence[Sequence[_Bud]]) -> list[Row]:
+def _with_larger_siblings(
+    smaller: DataFrame, level: list[_Twins], parents: DataFrame, parent_level: list[_Twins]
+) -> DataFrame:
+    """Add to the tallies of the smaller siblings those of the larger ones: the parent's minus theirs."""
+    heirs = {twins[0].path: [] for twins in parent_level}
+    for larger in range(1, len(level), 2):
+        heirs[level[larger][0].path[:-1]].append(larger)
+    inherited = parents.selectExpr(
+        "token", "occurrence", f"explode({array_literal(heirs.values(), 'array<int>')}[grp]) AS grp", "n", "total"
+    )
+    own = smaller.selectExpr("token", "occurrence", "stack(2, grp, n, total, grp + 1, -n, -total) AS (grp, n, total)")
+    return sum_holders(inherited.unionByName(own))
+
+
+def _best_splits(holders: DataFrame, level: list[_Twins]) -> list[Row]:
     """For each bud, the split that most lowers the weighted variance of the targets, ties by fingerprint.
 
     For labels, variance is half the Gini impurity. Up to a factor that is the same for all of a bud's
@@ -220,7 +199,7 @@ def _best_splits(holders: DataFrame, groups: Sequence[Sequence[_Bud]]) -> list[R
     def weight(n: str, total: str) -> str:
         return f"(bud.weight_0 * ({n}) + (bud.weight_1 - bud.weight_0) * ({total}))"
 
-    buds = array_literal(([describe(bud) for bud in twins] for twins in groups), f"array<{_BUD_TYPE}>")
+    buds = array_literal(([describe(bud) for bud in twins] for twins in level), f"array<{_BUD_TYPE}>")
     contrast = "(total * bud.n - bud.total * n)"
     gain = f"{contrast} * {contrast} / ({weight('n', 'total')} * {weight('bud.n - n', 'bud.total - total')})"
     candidates = holders.selectExpr("*", f"posexplode({buds}[grp]) AS (twin, bud)").where(

@@ -10,7 +10,7 @@ from homestand.functions.sql import array_literal
 from homestand.functions.tokens import token_bag
 from homestand.layout import GAME_LOG, Layout
 from homestand.models.classifier import Outcome, TreeModels
-from homestand.models.growth import Tally
+from homestand.models.tallies import Tally
 from homestand.models.tree import Tree
 from homestand.operators.examples import copies_of
 

@@ -11,16 +11,8 @@ from homestand.defaults import MAX_DEPTH, MIN_GAMES, VOCABULARY_SIZE
 from homestand.frames import persisted
 from homestand.functions.sql import any_of, array_literal
 from homestand.models.classifier import Outcome, TreeModels
-from homestand.models.growth import (
-    Seedling,
-    Tally,
-    TokenFilter,
-    cap_can_matter,
-    grow_trees,
-    growth_rows,
-    spell_out,
-    tally_roots,
-)
+from homestand.models.growth import Seedling, grow_trees, spell_out
+from homestand.models.tallies import Tally, TokenFilter, cap_can_matter, growth_rows, tally_roots
 from homestand.operators.sampling import weight_scheme
 from homestand.operators.vocabulary import explode_tokens, fit_vocabularies
 from homestand.sources.storage import materialize

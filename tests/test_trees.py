@@ -3,7 +3,8 @@ import itertools
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 
-from homestand.models import growth, store
+from homestand.models import growth, store, tallies
+from homestand.models.boosting import BoostSettings, fit_boosted_trees
 from homestand.models.inspection import prune_trees, rule_coverage, tree_rules
 from homestand.models.store import load_models, save_models
 from homestand.models.training import TrainingSet, TreeSettings, fit_tree, fit_trees
@@ -30,6 +31,13 @@ def models(examples):
     return fit_tree(examples)
 
 
+@pytest.fixture(params=["tallied afresh", "subtracted"])
+def either_way(request, monkeypatch):
+    """Runs a test as small tables are trained on, and again as large ones are."""
+    if request.param == "subtracted":
+        monkeypatch.setattr(growth, "MIN_GAMES_TO_STORE_LEVELS", 0)
+
+
 def test_every_node_takes_a_best_split(models):
     assert models.trees["tree"].depth == 5
     brute_force.assert_is_greedy_tree(models.trees["tree"], EXAMPLES, TreeSettings())
@@ -39,6 +47,14 @@ def test_the_tree_does_not_depend_on_partitioning(examples, models):
     assert fit_tree(examples.repartition(5)).trees == models.trees
 
 
+def test_subtracting_siblings_changes_no_tree(examples, models, monkeypatch):
+    boosting = BoostSettings(n_trees=3, max_depth=3, trees_per_step=3)
+    boosted = fit_boosted_trees(examples, boosting)
+    monkeypatch.setattr(growth, "MIN_GAMES_TO_STORE_LEVELS", 0)
+    assert fit_tree(examples).trees == models.trees
+    assert fit_boosted_trees(examples, boosting) == boosted
+
+
 def test_predictions_agree_with_the_tree_of_mllib(examples, models):
     vectors = class_weights(Vectorizer(fit_vocabulary(examples)).transform(examples))
     classifier = DecisionTreeClassifier(featuresCol="vector", weightCol="weight", minInstancesPerNode=10)
@@ -46,7 +62,7 @@ def test_predictions_agree_with_the_tree_of_mllib(examples, models):
     assert_rows(models.predict(examples).select("tokens", "prediction"), theirs.collect())
 
 
-def test_models_trained_together_each_follow_their_own_rows_and_settings(examples):
+def test_models_trained_together_each_follow_their_own_rows_and_settings(examples, either_way):
     at_night = [example for example in EXAMPLES if "N" in example[1]]
     plans = {
         "balanced": (TrainingSet(settings=TreeSettings(3, 10, "balanced")), EXAMPLES),
@@ -62,8 +78,8 @@ def test_models_trained_together_each_follow_their_own_rows_and_settings(example
 
 
 @pytest.mark.parametrize("max_broadcast", [10**6, 0])
-def test_splits_stay_within_each_models_vocabulary(examples, monkeypatch, max_broadcast):
-    monkeypatch.setattr(growth, "MAX_BROADCAST_TOKENS", max_broadcast)
+def test_splits_stay_within_each_models_vocabulary(examples, monkeypatch, max_broadcast, either_way):
+    monkeypatch.setattr(tallies, "MAX_BROADCAST_TOKENS", max_broadcast)
     settings, by_day = TreeSettings(max_depth=2), "array_contains(tokens, 'D')"
     day_games = [example for example in EXAMPLES if "D" in example[1]]
     sets = {

@@ -54,6 +54,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """The absolute, percent-encoded form of a path, with its scheme."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def size(self, path: str) -> int:
         """The bytes in a file or under a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()

@@ -7,6 +7,7 @@ those of its siblings that score nearly as well or are plain prose. Page furnitu
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -43,7 +44,6 @@ _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH_CHARS = 25
 _CONTENT_BONUS = 25
 _SIBLING_SHARE = 0.2
-_MAX_LINK_DENSITY = 0.5
 
 
 class _Paragraph(NamedTuple):
@@ -72,10 +72,7 @@ def main_text(markup: str) -> str:
     page = Page(markup)
     furniture, promoted = _classify(page)
     paragraphs = [paragraph for run in page.runs if (paragraph := _paragraph(run, furniture))]
-    if not paragraphs:
-        return ""
-    kept = _choose(page, paragraphs, promoted)
-    return "\n\n".join(paragraph.text for paragraph in paragraphs if paragraph.block in kept)
+    return "\n\n".join(_ScoredPage(page, paragraphs, promoted).article()) if paragraphs else ""
 
 
 def _subtree_totals(page: Page, amounts: list[tuple[Element, int]]) -> list[int]:
@@ -139,38 +136,55 @@ def _points(text: str) -> float:
     return 1 + sum(map(text.count, _COMMAS)) + min(len(text) // 100, 3)
 
 
-def _choose(page: Page, paragraphs: list[_Paragraph], promoted: set[Element]) -> set[Element]:
-    """The best container, its worthy siblings, and everything inside them."""
-    chars = _subtree_totals(page, [(paragraph.block, len(paragraph.text)) for paragraph in paragraphs])
-    link_chars = _subtree_totals(page, [(paragraph.block, paragraph.link_chars) for paragraph in paragraphs])
-    link_density = [links / max(total, 1) for links, total in zip(link_chars, chars)]
-    containers = []
-    for element in page.elements:
-        is_container = element.block is element and element.tag not in _PROSE_TAGS
-        containers.append(element if is_container else containers[element.parent.index])
-
-    scores = Counter()
-    for paragraph in paragraphs:
-        points = _points(paragraph.text)
-        for share, ancestor in zip(_ANCESTOR_SHARES, containers[paragraph.block.index].lineage()):
-            scores[ancestor] += share * points * (1 - link_density[ancestor.index])
-    best = max(
-        scores,
-        key=lambda e: (scores[e] + _CONTENT_BONUS * (e in promoted) * (1 - link_density[e.index]), -e.index),
-    )
-
-    # An article element says where the article ends. Otherwise siblings are sought above any bare wrappers.
-    if article := next((element for element in best.lineage() if element.tag == "article"), None):
-        top = article
-    else:
-        *_, top = (element for element in best.lineage() if chars[element.index] == chars[best.index])
-    kept = {top}
-    for element in page.elements[1:]:
-        is_prose = link_density[element.index] < _MAX_LINK_DENSITY
-        if element.parent in kept:
-            if is_prose or containers[element.index] is not element or element is best:
-                kept.add(element)
-        elif element.parent is top.parent and is_prose and (not article or element.tag == "article"):
-            if element.tag in _PROSE_TAGS or scores[element] >= _SIBLING_SHARE * scores[top]:
+class _ScoredPage:
+    """The scores of a page's containers: the blocks, such as ``div`` or ``td``, that paragraphs can lie in."""
+
+    def __init__(self, page: Page, paragraphs: list[_Paragraph], promoted: set[Element]):
+        self._page, self._paragraphs = page, paragraphs
+        self._chars = _subtree_totals(page, [(paragraph.block, len(paragraph.text)) for paragraph in paragraphs])
+        link_chars = _subtree_totals(page, [(paragraph.block, paragraph.link_chars) for paragraph in paragraphs])
+        self._unlinked = [1 - links / max(total, 1) for links, total in zip(link_chars, self._chars)]
+        self._containers: list[Element] = []
+        for element in page.elements:
+            is_container = element.block is element and element.tag not in _PROSE_TAGS
+            self._containers.append(element if is_container else self._containers[element.parent.index])
+
+        self._scores = Counter()
+        for paragraph in paragraphs:
+            points = _points(paragraph.text)
+            for share, ancestor in zip(_ANCESTOR_SHARES, self._containers[paragraph.block.index].lineage()):
+                self._scores[ancestor] += share * points * self._unlinked[ancestor.index]
+
+        def merit(element: Element) -> tuple[float, int]:
+            bonus = _CONTENT_BONUS * self._unlinked[element.index] if element in promoted else 0
+            return self._scores[element] + bonus, -element.index
+
+        self._best = max(self._scores, key=merit)
+
+    def article(self) -> Iterator[str]:
+        """The paragraphs of the best container and of its worthy siblings, less any menus among them."""
+        kept = set(self._chosen_siblings())
+        for element in self._page.elements[1:]:
+            if element.parent in kept:
                 kept.add(element)
-    return kept
+        return (each.text for each in self._paragraphs if each.block in kept and not self._is_menu_item(each))
+
+    def _chosen_siblings(self) -> Iterator[Element]:
+        """An article element says where the article ends. Otherwise siblings are sought above any bare wrappers."""
+        article = next((element for element in self._best.lineage() if element.tag == "article"), None)
+        *_, wrapper = (e for e in self._best.lineage() if self._chars[e.index] == self._chars[self._best.index])
+        top = article or wrapper
+        yield top
+        for element in self._page.elements:
+            if element.parent is top.parent and (element.tag == "article" or not article):
+                is_worthy = element.tag in _PROSE_TAGS or self._scores[element] >= _SIBLING_SHARE * self._scores[top]
+                if is_worthy and not self._is_mostly_links(element):
+                    yield element
+
+    def _is_mostly_links(self, element: Element) -> bool:
+        return self._unlinked[element.index] <= 0.5
+
+    def _is_menu_item(self, paragraph: _Paragraph) -> bool:
+        container = self._containers[paragraph.block.index]
+        is_label = container is not self._best and len(paragraph.text) < _FULL_PARAGRAPH_CHARS
+        return self._is_mostly_links(container) and (is_label or 2 * paragraph.link_chars >= len(paragraph.text))

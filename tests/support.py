@@ -9,7 +9,7 @@ from contextlib import contextmanager
 import duckdb
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from homestand.sources.storage import Files
 from homestand.sources.tables import SCHEMAS, table_path
@@ -18,9 +18,24 @@ _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP WITH TIME ZONE
 
 
 def sample_dir(scale: str) -> str:
+    """A folder of sample tables. Without ``TEST_DATA_DIR`` the test that asks for it is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 @contextmanager
 def _connect(data_dir: str) -> Iterator[duckdb.DuckDBPyConnection]:
     """An in-process DuckDB with a view for each table of the folder."""

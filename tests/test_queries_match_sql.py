@@ -67,14 +67,14 @@ WITH_SQL = [query.__name__ for query in STATEMENTS]
 
 @pytest.fixture(scope="module")
 def folders(odd_dir, tmp_path_factory):
-    return {"sample": sample_dir("sf0.001"), "odd": odd_dir, "empty": write_tables(tmp_path_factory.mktemp("empty"))}
+    return {"odd": odd_dir, "empty": write_tables(tmp_path_factory.mktemp("empty"))}
 
 
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_matches_sql(spark, folders, name, tables):
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, folders[tables]), STATEMENTS[query], folders[tables])
+    query, folder = QUERIES[name], sample_dir("sf0.001") if tables == "sample" else folders[tables]
+    assert_matches_sql(query(spark, folder), STATEMENTS[query], folder)
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - {*WITH_SQL, "prune_stored_trees"}))

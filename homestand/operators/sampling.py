@@ -11,7 +11,7 @@ from homestand.frames import aggregate, attach_summary
 from homestand.functions.draws import uniform_draw
 from homestand.operators.examples import copies_of
 
-_MAX_COPIES_TOGETHER = 4
+SPLIT_METHODS = ("hash", "random")
 
 # A class's weight from its share of the training games. The share may be a number or a Column.
 WEIGHT_SCHEMES: dict[str, Callable[[Any], Any]] = {
@@ -47,22 +47,27 @@ def split_train_test(
     if method == "random":
         train, test = games.randomSplit([float(train_share), 1.0 - train_share], seed)
         return train.selectExpr("*", "'train' AS split").union(test.selectExpr("*", "'test' AS split"))
-    raise ValueError(f"method must be 'hash' or 'random', not {method!r}")
+    raise ValueError(f"method must be one of {SPLIT_METHODS}, not {method!r}")
 
 
-def split_copies(examples: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
+def split_copies(
+    examples: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED, method: str = "hash"
+) -> DataFrame:
     """Split examples in which every row is a game of its own, although ids may be missing or repeated.
 
-    A hash of the id and tokens decides, so the result does not depend on how the rows are laid out, and the
-    few copies of a repeated line stay together. A line that is repeated often is divided between the sets, as
-    it could otherwise upset the share by itself. Adds ``split`` and ``copies``.
+    With ``"hash"``, of the ``n`` copies of a line ``n * train_share`` train, rounded up or down by a hash of its
+    id and tokens. So the share holds however often lines repeat, the result does not depend on how the rows are
+    laid out, and a game that trains at one share trains at every greater one. To keep copies on one side, remove
+    them first. ``"random"`` is as in ``split_train_test``. Adds ``split`` and ``copies``.
     """
     columns = [column for column in examples.columns if column != "copies"]
+    if method != "hash":
+        split = split_train_test(examples, train_share, seed, method)
+        return split.selectExpr(*columns, "split", f"{copies_of(examples)} AS copies")
     counted = aggregate(examples, columns, f"sum({copies_of(examples)}) AS n")
     share, draw = _share_literal(train_share), uniform_draw(seed, "game_id", "tokens")
-    together, divided = f"n * floor({share} + {draw})", f"floor(n * {share} + {draw})"
     return (
-        counted.selectExpr("*", f"least(n, IF(n <= {_MAX_COPIES_TOGETHER}, {together}, {divided})) AS n_train")
+        counted.selectExpr("*", f"least(n, floor(n * {share} + {draw})) AS n_train")
         .selectExpr(*columns, "stack(2, 'train', n_train, 'test', n - n_train) AS (split, copies)")
         .where("copies > 0")
     )

@@ -41,10 +41,18 @@ def test_the_share_holds_with_missing_ids_and_a_much_repeated_line(spark):
     assert_rows(split_copies(examples.repartition(5)), split)
 
 
-def test_the_few_copies_of_a_line_stay_together(spark):
-    rows = [(str(number), 1, ["t"]) for number in range(50)] * 3
-    split = split_copies(frame(spark, rows, "game_id string, label int, tokens array<string>"))
-    assert_rows(split.select("split", "copies").distinct(), [("train", 3), ("test", 3)])
+def test_one_rule_splits_every_number_of_copies(spark):
+    lines = spark.range(400).selectExpr("id", "explode(array(1, 2, 4, 5, 1000)) AS times")
+    copies = lines.selectExpr("*", "explode(sequence(1, times))")
+    examples = copies.selectExpr("STRING(id) AS game_id", "array(STRING(times)) AS tokens")
+    split = split_copies(examples).collect()
+    for times in (1, 2, 4, 5, 1000):
+        own = [row for row in split if row.tokens == [str(times)]]
+        training = [row.copies for row in own if row.split == "train"]
+        assert sum(row.copies for row in own) == 400 * times
+        assert all(abs(n - 0.7 * times) < 1 for n in training)
+        assert abs(sum(training) - 280 * times) < 1.5 * math.sqrt(400)
+    assert_rows(split_copies(examples.repartition(5)), split)
 
 
 def test_priors_list_an_absent_label(spark):

@@ -15,7 +15,7 @@ from homestand.models.growth import Seedling, grow_trees, spell_out
 from homestand.models.tallies import Tally, TokenFilter, cap_can_matter, growth_rows, tally_roots
 from homestand.operators.sampling import weight_scheme
 from homestand.operators.vocabulary import explode_tokens, fit_vocabularies
-from homestand.sources.storage import materialize
+from homestand.sources.storage import materialize, shared_folder
 
 # Node numbers double with each level and are stored as INT.
 _GREATEST_DEPTH = 30
@@ -77,7 +77,10 @@ def fit_trees(
 
     Each has its own vocabulary and class weights, and is the model that training it alone would give. Models
     that will only score need not be ``readable``, which saves looking up the text of their split tokens.
+
+    Large tables need shared scratch space, so a session without it is refused at once and at every size.
     """
+    shared_folder(examples.sparkSession)
     names, sets = list(training_sets), list(training_sets.values())
 
     @functools.cache

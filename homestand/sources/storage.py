@@ -1,23 +1,39 @@
 """Shared scratch space, and the few file operations that the DataFrame API lacks."""
 
+import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Writes rows to shared storage and returns them as stored.
+Store = Callable[[DataFrame], DataFrame]
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path under ``spark.checkpoint.dir``, which every executor can reach and none takes with it."""
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder in ``spark.checkpoint.dir``, which every executor can reach and none takes with it.
+
+    A cluster must name one. A session in a single process may do without, and then gets a temporary folder that
+    goes when the process ends. The session's own settings are never changed.
+    """
     context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        shared = tempfile.mkdtemp(prefix="homestand-")
-        context.setCheckpointDir(shared)
-    return f"{shared.rstrip('/')}/homestand/{purpose}-{uuid.uuid4().hex}"
+    if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return shared.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return _folder_of_this_process().name
+
+
+@functools.cache
+def _folder_of_this_process() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="homestand-", ignore_cleanup_errors=True)
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path in the shared folder."""
+    return f"{shared_folder(spark)}/homestand/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -33,6 +49,13 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
         file_system.delete(path, True)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Store]:
+    """Give a function that cuts lineage like ``materialize``, with tables that are removed when the block ends."""
+    with temporary_folder(spark) as folder:
+        yield lambda rows: write_table(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return its stored rows. An existing path is an error."""
     rows.write.parquet(path)

@@ -6,15 +6,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from homestand.defaults import MAX_DEPTH, MIN_GAMES, SEED, VOCABULARY_SIZE
+from homestand.defaults import MAX_DEPTH, MIN_GAMES, VOCABULARY_SIZE
 from homestand.frames import persisted
-from homestand.functions.draws import dealt_into
 from homestand.models.growth import Seedling, grow_trees
 from homestand.models.routing import Router
 from homestand.models.tallies import Tally, TokenFilter, cap_can_matter, growth_rows, tally_roots
 from homestand.models.tree import Tree
 from homestand.operators.vocabulary import fit_vocabulary
-from homestand.sources.storage import materialize
+from homestand.sources.storage import materialize, shared_folder
 
 # Residuals are summed as whole multiples of 1 / 2^20, so that their sums do not depend on the row order.
 _RESIDUAL_UNITS = 2**20
@@ -24,25 +23,21 @@ _GREATEST_CURVATURE = 0.25
 
 @dataclass(frozen=True)
 class BoostSettings:
-    """How to boost.
+    """How to boost. Each tree is fitted to the residuals of all trees before it, and may split on any token.
 
-    Passes over the data are the cost of boosting, so each step grows ``trees_per_step`` trees side by side
-    on the same residuals. The step's seed deals every token to one of them, which keeps them from all
-    finding the same splits and makes the step cost what one tree does. With 1 it is classical boosting.
-    ``leaf_prior`` imaginary games without a residual shrink the values of small leaves.
+    ``leaf_prior`` imaginary games without a residual shrink the values of small leaves. Nothing is sampled, so
+    there is no seed: the same examples always give the same model.
     """
 
     n_trees: int = 20
     max_depth: int = MAX_DEPTH
     min_games: int = MIN_GAMES
-    trees_per_step: int = 5
     learning_rate: float = 0.25
     leaf_prior: float = 20.0
-    seed: int = SEED
 
     def __post_init__(self):
-        if self.trees_per_step < 1 or self.min_games < 1:
-            raise ValueError("trees_per_step and min_games must be positive")
+        if self.min_games < 1:
+            raise ValueError(f"min_games must be positive, not {self.min_games!r}")
 
 
 @dataclass(frozen=True)
@@ -78,6 +73,7 @@ def fit_boosted_trees(
     examples: DataFrame, settings: BoostSettings = BoostSettings(), vocabulary_size: int = VOCABULARY_SIZE
 ) -> BoostedModel | None:
     """Boost least-squares trees on the examples, unweighted. There is no model unless both labels occur."""
+    shared_folder(examples.sparkSession)
     with persisted(growth_rows(examples, ["true"])) as rows:
         [labels], [n_tokens] = tally_roots(rows, 1)
         if not 0 < labels.total < labels.n:
@@ -87,27 +83,21 @@ def fit_boosted_trees(
             token_filter = TokenFilter(materialize(fit_vocabulary(examples, vocabulary_size), "vocabulary"))
 
         model = BoostedModel(math.log(labels.total / (labels.n - labels.total)))
-        while len(model.trees) < settings.n_trees:
-            model = BoostedModel(model.base, [*model.trees, *_next_trees(rows, model, settings, token_filter)])
+        for _ in range(settings.n_trees):
+            model = BoostedModel(model.base, [*model.trees, _next_tree(rows, model, settings, token_filter)])
         return model
 
 
-def _next_trees(
-    rows: DataFrame, model: BoostedModel, settings: BoostSettings, token_filter: TokenFilter
-) -> list[Tree[float]]:
-    """Grow one step's trees on what the model so far gets wrong."""
+def _next_tree(rows: DataFrame, model: BoostedModel, settings: BoostSettings, token_filter: TokenFilter) -> Tree[float]:
+    """Grow a tree on what the model so far gets wrong."""
 
     def leaf_value(tally: Tally) -> float:
         mean_residual = tally.total / _RESIDUAL_UNITS / (tally.n + settings.leaf_prior)
         return settings.learning_rate * mean_residual / _GREATEST_CURVATURE
 
-    width = min(settings.trees_per_step, settings.n_trees - len(model.trees))
     residual = f"total * {_RESIDUAL_UNITS} - n * BIGINT(rint(p_home * {_RESIDUAL_UNITS}))"
-    residuals = model.predict_growth_rows(rows).selectExpr(
-        f"sequence(0, {width - 1}) AS trees", "tokens", "n", f"{residual} AS total"
-    )
+    residuals = model.predict_growth_rows(rows).selectExpr("trees", "tokens", "n", f"{residual} AS total")
     with persisted(residuals):
-        roots, _ = tally_roots(residuals, width)
-        seedlings = [Seedling(tree, root, settings.max_depth, settings.min_games) for tree, root in enumerate(roots)]
-        owns_token = f"tree = {dealt_into(width, settings.seed, str(len(model.trees)), 'token')}"
-        return [tree.map(leaf_value) for tree in grow_trees(residuals, seedlings, token_filter, owns_token)]
+        [root], _ = tally_roots(residuals, 1)
+        [tree] = grow_trees(residuals, [Seedling(None, root, settings.max_depth, settings.min_games)], token_filter)
+    return tree.map(leaf_value)

@@ -77,13 +77,8 @@ class _Bud:
 _Twins = list[_Bud]
 
 
-def grow_trees(
-    rows: DataFrame, seedlings: Sequence[Seedling], token_filter: TokenFilter, may_split_on: str = "true"
-) -> list[Tree[Tally]]:
-    """Grow all trees together on ``growth_rows``. Node ``k`` has the children ``2k + 1`` and ``2k + 2``.
-
-    ``may_split_on`` is SQL over ``tree`` and ``token`` that narrows each tree's choice of tokens.
-    """
+def grow_trees(rows: DataFrame, seedlings: Sequence[Seedling], token_filter: TokenFilter) -> list[Tree[Tally]]:
+    """Grow all trees together on ``growth_rows``. Node ``k`` has the children ``2k + 1`` and ``2k + 2``."""
     tallies = [{ROOT: seedling.root} for seedling in seedlings]
     splits: list[dict[int, Split]] = [{} for _ in seedlings]
     roots = (_Bud(seedling, index, ROOT, seedling.root) for index, seedling in enumerate(seedlings))
@@ -91,7 +86,7 @@ def grow_trees(
 
     is_large = sum(bud.tally.n for bud in buds) >= MIN_GAMES_TO_STORE_LEVELS
     with temporary_folder(rows.sparkSession) if is_large else nullcontext() as folder:
-        levels = _LevelTallies(rows, token_filter, may_split_on, folder)
+        levels = _LevelTallies(rows, token_filter, folder)
         while level := _group_twins(buds):
             holders = levels.tally(level, Router(list(map(Tree, tallies, splits))))
             buds = []
@@ -133,10 +128,9 @@ class _LevelTallies:
     which for a rare token is a sliver of the games, and takes the larger to be their parent minus that.
     """
 
-    def __init__(self, rows: DataFrame, token_filter: TokenFilter, may_split_on: str, folder: str | None):
+    def __init__(self, rows: DataFrame, token_filter: TokenFilter, folder: str | None):
         self._rows = rows
         self._token_filter = token_filter
-        self._may_split_on = may_split_on
         self._folder = folder
         self._above: tuple[DataFrame, list[_Twins]] | None = None
 
@@ -145,7 +139,7 @@ class _LevelTallies:
         groups = {(level[grp][0].tree, level[grp][0].node): grp for grp in tallied}
         tree = f"{array_literal((twins[0].tree for twins in level), 'int')}[grp]"
         occurrences = explode_occurrences(_rows_at(self._rows, router, groups).selectExpr("*", f"{tree} AS tree"))
-        holders = self._token_filter.tally_holders(occurrences.where(self._may_split_on), tree)
+        holders = self._token_filter.tally_holders(occurrences, tree)
         if self._above:
             holders = _with_larger_siblings(holders, level, *self._above)
 

@@ -36,11 +36,12 @@ class LogisticModel:
 
 
 def fit_logistic(
-    examples: DataFrame, penalty: float = 0.005, vocabulary_size: int = VOCABULARY_SIZE
+    examples: DataFrame, penalty: float = 0.005, vocabulary_size: int = VOCABULARY_SIZE, max_iterations: int = 200
 ) -> LogisticModel | None:
     """Minimize the mean log loss plus ``penalty`` times the sum of the squared coefficients.
 
-    Counts are not scaled and the intercept is free. There is no model unless both labels occur.
+    Counts are not scaled and the intercept is free. There is no model unless both labels occur, and it is an
+    error if the optimizer has not converged within ``max_iterations``.
     """
     wins = class_priors(examples).where("label = 1").first()
     if wins is None or not 0 < wins.share < 1:
@@ -51,11 +52,14 @@ def fit_logistic(
 
     rows = vectorizer.transform(examples).selectExpr("vector", "label", f"DOUBLE({copies_of(examples)}) AS weight")
     regression = LogisticRegression(
-        featuresCol="vector", weightCol="weight", regParam=2 * penalty, standardization=False
+        featuresCol="vector", weightCol="weight", regParam=2 * penalty, standardization=False, maxIter=max_iterations
     )
     ballast = _ballast(examples, vectorizer.size, wins.n_games / wins.share)
     with persisted(rows.unionByName(ballast)) as training_rows:
-        return LogisticModel(wins.share, vectorizer, regression.fit(training_rows))
+        fitted = regression.fit(training_rows)
+    if fitted.summary.totalIterations >= max_iterations:
+        raise RuntimeError(f"logistic regression did not converge within {max_iterations} iterations")
+    return LogisticModel(wins.share, vectorizer, fitted)
 
 
 def _ballast(examples: DataFrame, vector_size: int, n_games: float) -> DataFrame:

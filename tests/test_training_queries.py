@@ -144,6 +144,11 @@ def test_logistic_probabilities_are_those_of_the_exact_minimizer(spark, odd_dir,
         assert (row.label, row.prediction) == (label, row.p_home > 0.5)
 
 
+def test_a_logistic_fit_that_has_not_converged_is_an_error(spark):
+    with pytest.raises(RuntimeError, match="did not converge"):
+        fit_logistic(frame(spark, examples_of(random_games(60, seed=23)), SCHEMA), max_iterations=2)
+
+
 @pytest.mark.parametrize("fit", [fit_logistic, fit_boosted_trees])
 def test_degenerate_training_sets(spark, fit):
     assert fit(frame(spark, [(1, ["a"]), (1, ["b"])], SCHEMA)) is None
@@ -151,21 +156,27 @@ def test_degenerate_training_sets(spark, fit):
     assert [row.p_home for row in fit(blank).predict(blank).collect()] == pytest.approx([0.75] * 4)
 
 
-def test_boosted_stumps_match_boosting_by_hand(spark):
+def test_boosted_trees_match_boosting_by_hand(spark):
     examples = examples_of(random_games(150, seed=21))
     labels = np.array([label for label, _ in examples])
     vocabulary = brute_force.vocabulary(examples, 60)
     counts = [np.array([tokens.count(token) for _, tokens in examples]) for token in vocabulary]
-    sides = [column >= k for column in counts for k in range(1, 5) if 10 <= (column >= k).sum() <= len(labels) - 10]
+    sides = [column >= k for column in counts for k in range(1, 5)]
+
+    def leaves(node, errors, depth):
+        splits = [(node & side, node & ~side) for side in sides if 10 <= (node & side).sum() <= node.sum() - 10]
+        if depth == 0 or not splits or np.ptp(errors[node]) == 0:
+            return [node]
+        best = max(splits, key=lambda parts: sum(errors[part].sum() ** 2 / part.sum() for part in parts))
+        return [leaf for part in best for leaf in leaves(part, errors, depth - 1)]
+
     log_odds = np.full(len(labels), math.log(labels.mean() / (1 - labels.mean())))
-    for _ in range(3):
+    for _ in range(4):
         errors = labels - 1 / (1 + np.exp(-log_odds))
-        gains = [sum(errors[part].sum() ** 2 / part.sum() for part in (side, ~side)) for side in sides]
-        best = sides[np.argmax(gains)]
-        for part in (best, ~best):
-            log_odds[part] += 0.5 * 4 * errors[part].sum() / (part.sum() + 20)
+        for leaf in leaves(np.full(len(labels), True), errors, 2):
+            log_odds[leaf] += 0.25 * 4 * errors[leaf].sum() / (leaf.sum() + 20)
 
-    settings = BoostSettings(n_trees=3, max_depth=1, trees_per_step=1, learning_rate=0.5, leaf_prior=20)
+    settings = BoostSettings(n_trees=4, max_depth=2)
     rows = frame(spark, examples, SCHEMA)
     stated = [row.p_home for row in fit_boosted_trees(rows, settings, vocabulary_size=60).predict(rows).collect()]
     assert stated == pytest.approx(1 / (1 + np.exp(-log_odds)), abs=1e-5)

@@ -1,30 +1,62 @@
 """Season logs as headerless UTF-8 text files with one game per line."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-# A ``season=2021`` folder names the season, and failing that the year in a name like ``2021_games.csv``.
-_SEASON_OF_FILE = """coalesce(
+from homestand.frames import literal_table, stack_tables
+
+Paths = str | list[str]
+# Files and folders whose paths tell their seasons, or the files and folders of each season.
+SeasonFiles = Paths | Mapping[int, Paths]
+
+_UUID = "[0-9a-fA-F]{8}(-?[0-9a-fA-F]{4}){3}-?[0-9a-fA-F]{12}"
+_YEAR = "((?:18|19|20)[0-9]{2})"
+_MONTH_AND_DAY = "(?:0[1-9]|1[0-2])[0-3][0-9]"
+_YEARS_IN_PATH = f"""array_union(
+    regexp_extract_all(
+        regexp_replace(url_decode(_metadata.file_name), '{_UUID}', '_'),
+        '(?<![0-9]){_YEAR}(?:{_MONTH_AND_DAY})?(?![0-9])'),
+    regexp_extract_all(_metadata.file_path, '/{_YEAR}/[^/]*$')
+)"""
+_SEASON_OF_FILE = f"""coalesce(
     try_cast(regexp_extract(_metadata.file_path, '^.*/season=(-?[0-9]+)/') AS INT),
-    try_cast(regexp_extract(_metadata.file_name, '(?<![0-9])([0-9]{4})(?![0-9])') AS INT)
+    IF(size({_YEARS_IN_PATH}) = 1, INT({_YEARS_IN_PATH}[0]), NULL)
 )"""
+_FILES_NAMED_IN_ERROR = 10
 
 
-def read_season_files(
-    spark: SparkSession, paths: str | list[str], seasons: Iterable[int] | None = None
-) -> DataFrame:
-    """One row ``(season, line)`` for each line under the paths, empty lines included.
+def read_season_files(spark: SparkSession, files: SeasonFiles, seasons: Collection[int] | None = None) -> DataFrame:
+    """One row ``(season, line)`` for each line of the files, empty lines included.
 
-    Files of other seasons than those asked for, and files whose path names no season, are never opened.
+    A mapping says which paths hold which season. Without one, a ``season=2021`` folder names the season, and
+    failing that the one year from 1800 to 2099 that stands in the file's name, alone or in a date, or is the
+    name of its folder. A file with no such year, or with two, is an error, so no file is lost or mislabelled.
+    Files of other ``seasons`` than those asked for are never opened.
     """
-    files = spark.read.text(paths, recursiveFileLookup=True)
-    lines = files.selectExpr(f"{_SEASON_OF_FILE} AS season", "value AS line")
-    if seasons is None:
-        return lines.where("season IS NOT NULL")
-    return lines.where(lines["season"].isin(list(seasons)))
+    lines = _read_listed(spark, files) if isinstance(files, Mapping) else _read_inferred(spark, files)
+    return lines if seasons is None else lines.where(lines["season"].isin(list(seasons)))
 
 
 def write_season_files(lines: DataFrame, folder: str) -> None:
     """Export ``(season, line)`` rows unchanged to a new folder, with one subfolder per season."""
     lines.select("season", "line").write.partitionBy("season").text(folder)
+
+
+def _read_listed(spark: SparkSession, files: Mapping[int, Paths]) -> DataFrame:
+    tables, season_of = [literal_table(spark, [], "season int, line string").limit(0)], {}
+    for season, paths in files.items():
+        lines = spark.read.text(paths, recursiveFileLookup=True)
+        for file in lines.inputFiles():
+            if season_of.setdefault(file, season) != season:
+                raise ValueError(f"{file} is listed for both {season_of[file]} and {season}")
+        tables.append(lines.selectExpr(f"{season:d} AS season", "value AS line"))
+    return stack_tables(tables)
+
+
+def _read_inferred(spark: SparkSession, paths: Paths) -> DataFrame:
+    listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    if unclear := listing.where(f"{_SEASON_OF_FILE} IS NULL").select("path").take(_FILES_NAMED_IN_ERROR):
+        names = ", ".join(file.path for file in unclear)
+        raise ValueError(f"cannot tell the season of {names}; say which paths hold which season")
+    return spark.read.text(paths, recursiveFileLookup=True).selectExpr(f"{_SEASON_OF_FILE} AS season", "value AS line")

@@ -2,18 +2,19 @@
 
 import argparse
 import inspect
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from homestand.models.training import TreeSettings
 from homestand.operators.examples import count_games
-from homestand.operators.sampling import WEIGHT_SCHEMES
+from homestand.operators.sampling import SPLIT_METHODS, WEIGHT_SCHEMES
 from homestand.plans.ingest import RAW_TEXT_RULES, ReadingRules, SeasonArchive
 from homestand.plans.study import EXPERIMENTS, StudyDesign, run_study
 from homestand.queries import corrections, examples, forecasts, logs, stored_models, streams, teams, tokens, training
 from homestand.session import session_builder
-from homestand.sources.season_files import read_season_files
+from homestand.sources.season_files import SeasonFiles, read_season_files
 from homestand.sources.storage import write_table
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -24,13 +25,30 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
+class _SeasonFilesAction(argparse.Action):
+    """Reads plain paths as a list, and paths written as ``SEASON=PATH`` as a mapping."""
+
+    def __call__(self, parser, namespace, values, option_string=None):
+        listed = [re.fullmatch(r"(-?[0-9]+)=(.+)", value) for value in values]
+        files: SeasonFiles = values
+        if any(listed):
+            if not all(listed):
+                parser.error("give a season for every input path or for none")
+            files = {}
+            for entry in listed:
+                files.setdefault(int(entry[1]), []).append(entry[2])
+        setattr(namespace, self.dest, files)
+
+
 def _study(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     design = StudyDesign(
         season=arguments.season,
         other_seasons=tuple(arguments.other_seasons),
         reading=RAW_TEXT_RULES if arguments.raw_text else ReadingRules(),
         tree=TreeSettings(arguments.max_depth, arguments.min_games, arguments.weighting),
+        train_share=arguments.train_share,
         seed=arguments.seed,
+        split_method=arguments.split_method,
         vocabulary_scope=arguments.vocabulary_scope,
     )
     report = run_study(spark, arguments.input, arguments.output, design, arguments.experiments)
@@ -51,9 +69,10 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="homestand", description="Predict home wins from season logs.")
     commands = parser.add_subparsers(required=True)
+    season_files = dict(nargs="+", action=_SeasonFilesAction, help="season files or folders, each PATH or SEASON=PATH")
 
     study = commands.add_parser("study", help="train and evaluate trees on season files")
-    study.add_argument("input", help="folder of season files")
+    study.add_argument("input", **season_files)
     study.add_argument("output", help="new folder for the report, rules and models")
     study.add_argument("--season", type=int, default=StudyDesign.season)
     study.add_argument("--other-seasons", type=int, nargs="*", default=StudyDesign.other_seasons)
@@ -61,13 +80,15 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--max-depth", type=int, default=TreeSettings.max_depth)
     study.add_argument("--min-games", type=int, default=TreeSettings.min_games)
     study.add_argument("--weighting", choices=WEIGHT_SCHEMES, default=TreeSettings.weighting)
+    study.add_argument("--train-share", type=float, default=StudyDesign.train_share)
+    study.add_argument("--split-method", choices=SPLIT_METHODS, default=StudyDesign.split_method)
     study.add_argument("--seed", type=int, default=StudyDesign.seed)
     study.add_argument("--vocabulary-scope", choices=("train", "all"), default=StudyDesign.vocabulary_scope)
     study.add_argument("--raw-text", action="store_true", help="ignore quotes, keep blanks, compare scores as text")
     study.set_defaults(run=_study)
 
     ingest = commands.add_parser("ingest", help="load season files into an archive, replacing their seasons")
-    ingest.add_argument("input", help="folder of season files")
+    ingest.add_argument("input", **season_files)
     ingest.add_argument("archive", help="folder of the archive")
     ingest.add_argument("--seasons", type=int, nargs="+", help="load only these seasons")
     ingest.set_defaults(run=_ingest)

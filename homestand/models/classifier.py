@@ -6,11 +6,13 @@ from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from homestand.frames import literal_table
 from homestand.functions.sql import indexes_where
 from homestand.models.routing import Router
 from homestand.models.tree import Tree
+from homestand.operators.vectors import Vectorizer
 
 _NODE_SCHEMA = (
     "model_name string, node_idx int, token string, threshold double, left int, right int, "
@@ -52,6 +54,11 @@ class TreeModels:
     def router(self) -> Router:
         return Router(list(self.trees.values()))
 
+    def only(self, name: str) -> "TreeModels":
+        if name not in self.trees:
+            raise ValueError(f"there is no model {name!r} among {list(self.trees)}")
+        return TreeModels({name: self.trees[name]}, lambda: self.vocabulary().where(F.col("model_name") == name))
+
     def readable_trees(self) -> Mapping[str, Tree[Outcome]]:
         """The trees, for a use that needs the text of their tokens."""
         if not self.router.by_text:
@@ -74,8 +81,26 @@ class TreeModels:
         Gives one row per row and model, with ``model_name``, ``leaf_idx``, ``prediction`` and ``p_home``.
         """
         conditions = ["true" if where is None else where.get(name, "false") for name in self.trees]
+        return self._descend(bags, self.router.read_bag("tokens"), conditions)
+
+    def encode_and_predict(self, bags: DataFrame) -> DataFrame:
+        """Like ``predict`` for a single model, but by way of count vectors over its frozen vocabulary.
+
+        The tree then sees only token numbers, as it does where it is served, and no token outside the vocabulary.
+        """
+        [(name, tree)] = self.readable_trees().items()
+        if not tree.splits:
+            return self.predict(bags)
+        vocabulary = self.vocabulary().select("token", "token_idx")
+        numbers = dict(vocabulary.where(F.col("token").isin(self.router.tokens)).collect())
+        numbered = TreeModels({name: tree.rename_tokens(numbers)}, self.vocabulary)
+        vectors = Vectorizer(vocabulary).transform(bags).withColumn("vector", F.unwrap_udt("vector"))
+        bag = "flatten(zip_with(vector.indices, vector.values, (at, n) -> array_repeat(BIGINT(at), INT(n))))"
+        return numbered._descend(vectors, numbered.router.relevant_tokens(bag), ["true"]).drop("vector")
+
+    def _descend(self, rows: DataFrame, bag: str, conditions: list[str]) -> DataFrame:
         return (
-            bags.selectExpr("*", f"{self.router.read_bag('tokens')} AS _bag")
+            rows.selectExpr("*", f"{bag} AS _bag")
             .selectExpr("*", f"explode({indexes_where(conditions)}) AS _root")
             .selectExpr("* EXCEPT (_bag, _root)", f"{self.router.descend('_root', '_bag')} AS _leaf")
             .selectExpr(

@@ -3,7 +3,7 @@
 It has three experiments:
 
 * ``holdout`` trains on part of the main season and tests on the rest of it;
-* ``backtest`` tests that same model on each of the other seasons;
+* ``backtest`` encodes each of the other seasons with that same model's vocabulary, and tests it on them;
 * ``pooled`` trains on all the other seasons together and tests on the whole main season.
 """
 
@@ -16,15 +16,16 @@ from pyspark.sql import functions as F
 from homestand.defaults import MAIN_SEASON, OTHER_SEASONS, SEED, TRAIN_SHARE
 from homestand.frames import attach_summary, literal_table, persisted, stack_tables
 from homestand.functions.metrics import CELLS, SCORES
+from homestand.functions.sql import any_of
 from homestand.models.classifier import TreeModels
 from homestand.models.inspection import tree_rules
 from homestand.models.store import save_models
 from homestand.models.training import TrainingSet, TreeSettings, fit_trees
-from homestand.operators.sampling import split_copies
+from homestand.operators.sampling import SPLIT_METHODS, split_copies
 from homestand.operators.vectors import Vectorizer
 from homestand.plans.ingest import EXAMPLE_SCHEMA, ExampleTable, ReadingRules
-from homestand.plans.trials import evaluate_models
-from homestand.sources.season_files import read_season_files
+from homestand.plans.trials import summarize_predictions
+from homestand.sources.season_files import SeasonFiles, read_season_files
 from homestand.sources.storage import Files, write_table
 
 EXPERIMENTS = ("holdout", "backtest", "pooled")
@@ -37,7 +38,7 @@ class StudyDesign:
     """The seasons of a study and the choices that it makes.
 
     ``vocabulary_scope`` says whether the holdout model's vocabulary comes from its ``"train"`` games or from
-    ``"all"`` games of the main season.
+    ``"all"`` games of the main season. For ``split_method`` see ``split_copies``.
     """
 
     season: int = MAIN_SEASON
@@ -46,24 +47,27 @@ class StudyDesign:
     tree: TreeSettings = TreeSettings()
     train_share: float = TRAIN_SHARE
     seed: int = SEED
+    split_method: str = "hash"
     vocabulary_scope: str = "train"
 
     def __post_init__(self):
         if self.season in self.other_seasons or len(set(self.other_seasons)) < len(self.other_seasons):
             raise ValueError("a study may name each season only once")
+        if self.split_method not in SPLIT_METHODS:
+            raise ValueError(f"split_method must be one of {SPLIT_METHODS}, not {self.split_method!r}")
         if self.vocabulary_scope not in ("train", "all"):
             raise ValueError(f"vocabulary_scope must be 'train' or 'all', not {self.vocabulary_scope!r}")
 
 
 def run_study(
     spark: SparkSession,
-    input_folder: str,
+    files: SeasonFiles,
     output_folder: str,
     design: StudyDesign = StudyDesign(),
     experiments: Collection[str] = EXPERIMENTS,
     keep_models: bool = True,
 ) -> DataFrame:
-    """Run experiments on the season files in ``input_folder``, and return the report.
+    """Run experiments on a folder of season files, or on the paths given for each season, and return the report.
 
     The report has one row per experiment and test season that has both training and test games. The files
     are parsed once, and both models are trained in the same passes. ``output_folder`` must be new, and gets:
@@ -82,12 +86,13 @@ def run_study(
     other_seasons = () if set(experiments) == {"holdout"} else design.other_seasons
     seasons = [design.season, *other_seasons]
 
-    lines = read_season_files(spark, input_folder, seasons)
+    lines = read_season_files(spark, files, seasons)
     table = ExampleTable.build(lines, f"{output_folder}/examples", design.reading)
     cleaning = write_table(table.cleaning_counts(), f"{output_folder}/cleaning")
 
     stored = table.examples()
-    with persisted(split_copies(stored.where(f"season = {design.season}"), design.train_share, design.seed)) as main:
+    main = stored.where(f"season = {design.season}")
+    with persisted(split_copies(main, design.train_share, design.seed, design.split_method)) as main:
         unsplit = stored.selectExpr("*", "'other' AS split", "1L AS copies")
         examples = stack_tables([main, *(unsplit.where(f"season = {season}") for season in other_seasons)])
         training_sets, test_sets = _choose_sets(design, experiments)
@@ -98,7 +103,10 @@ def run_study(
             save_models(spark, models, f"{output_folder}/models")
             _previews(models, stored, seasons).write.parquet(f"{output_folder}/previews")
 
-        scores = evaluate_models(models, examples, test_sets, by=["season"])
+        scored = [models.predict(main.where(any_of(test_sets.values())), test_sets)]
+        if "backtest" in experiments and "holdout" in models.trees:
+            scored.append(models.only("holdout").encode_and_predict(examples.where("split = 'other'")))
+        scores = summarize_predictions(models, stack_tables(scored), by=["season"])
         report = attach_summary(scores.drop("n_home_wins"), cleaning, ["season"]).selectExpr(
             f"IF(season = {design.season}, model_name, 'backtest') AS experiment",
             *cleaning.columns,
@@ -113,13 +121,13 @@ def run_study(
 def _choose_sets(
     design: StudyDesign, experiments: Collection[str]
 ) -> tuple[dict[str, TrainingSet], dict[str, str]]:
-    """The training set and the test condition of each model that the experiments need."""
+    """The training set of each model that the experiments need, and its test games in the main season."""
     training_sets, test_sets = {}, {}
-    tests_of_holdout_model = {"holdout": "split = 'test'", "backtest": "split = 'other'"}
-    if tests := [test for experiment, test in tests_of_holdout_model.items() if experiment in experiments]:
+    if {"holdout", "backtest"} & set(experiments):
         scope = "split <> 'other'" if design.vocabulary_scope == "all" else None
         training_sets["holdout"] = TrainingSet("split = 'train'", design.tree, vocabulary_where=scope)
-        test_sets["holdout"] = " OR ".join(tests)
+    if "holdout" in experiments:
+        test_sets["holdout"] = "split = 'test'"
     if "pooled" in experiments:
         training_sets["pooled"] = TrainingSet("split = 'other'", design.tree)
         test_sets["pooled"] = "split <> 'other'"

@@ -35,12 +35,15 @@ def evaluate_models(
     models: TreeModels, examples: DataFrame, test_sets: Mapping[str, str], by: Sequence[str] = ()
 ) -> DataFrame:
     """Score freshly trained models on their test examples: ``n_train``, ``n_test``, cells and scores."""
+    return summarize_predictions(models, models.predict(examples.where(any_of(test_sets.values())), test_sets), by)
+
+
+def summarize_predictions(models: TreeModels, scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The rows of ``evaluate_models``, from test examples that the models have scored already."""
     sizes = [dict(model_name=name, n_train=tree.values[ROOT].n_games) for name, tree in models.trees.items()]
-    tested = examples.where(any_of(test_sets.values()))
-    scores = classification_scores(models.predict(tested, test_sets), ["model_name", *by])
     return attach_summary(
-        scores.withColumnRenamed("n_games", "n_test"),
-        literal_table(examples.sparkSession, sizes, "model_name string, n_train bigint"),
+        classification_scores(scored, ["model_name", *by]).withColumnRenamed("n_games", "n_test"),
+        literal_table(scored.sparkSession, sizes, "model_name string, n_train bigint"),
         ["model_name"],
     )
 

@@ -5,6 +5,7 @@ import pytest
 from homestand import cli
 from homestand.models.store import load_models
 from homestand.models.training import TreeSettings
+from homestand.operators.vectors import Vectorizer
 from homestand.plans.study import StudyDesign, run_study
 from tests import brute_force
 from tests.made_up import log_line, random_games
@@ -87,6 +88,31 @@ def test_an_experiment_run_alone_gives_its_rows_of_the_report(spark, logs, repor
     assert_rows(alone, [row for row in report.values() if row.experiment == experiment])
 
 
+def test_the_backtest_scores_what_the_holdout_vocabulary_encodes(spark, logs, output, tmp_path, monkeypatch):
+    sizes, transform = [], Vectorizer.transform
+
+    def encode_nothing(vectorizer, examples):
+        sizes.append(vectorizer.size)
+        return transform(vectorizer, examples.selectExpr("* EXCEPT (tokens)", "array('unknown') AS tokens"))
+
+    monkeypatch.setattr(Vectorizer, "transform", encode_nothing)
+    blind = run_study(spark, logs, str(tmp_path), experiments=["backtest"], keep_models=False)
+    model = load_models(spark, f"{output}/models", ["holdout"])
+    cells = {n: brute_force.cells(model.trees["holdout"], [(y, []) for y, _ in examples_of(n)]) for n in (2019, 2020)}
+    assert_rows(blind.select("season", "tn", "fp", "fn", "tp"), [(season, *row) for season, row in cells.items()])
+    assert sizes == [model.vocabulary().count()]
+
+
+@pytest.mark.parametrize("method", ["hash", "random"])
+def test_the_command_line_chooses_the_files_and_the_split(spark, logs, tmp_path, method):
+    files = [f"2030={logs}/{season}_games.csv" for season in (2019, 2021)]
+    options = f"--season 2030 --experiments holdout --max-depth 0 --train-share 0.2 --split-method {method}"
+    cli.main(["study", *files, str(tmp_path), *options.split()])
+    [row] = spark.read.parquet(f"{tmp_path}/report").collect()
+    assert row.n_games == len(examples_of(2019, 2021)) == row.n_train + row.n_test
+    assert abs(row.n_train - 0.2 * row.n_games) < 2 * math.sqrt(row.n_games)
+
+
 def test_the_holdout_vocabulary_sees_test_games_only_if_asked_to(spark, logs, output, tmp_path):
     def vocabulary(folder):
         return [row.token for row in sorted(load_models(spark, f"{folder}/models", ["holdout"]).vocabulary().collect())]

@@ -3,10 +3,9 @@
 A table of examples may have a ``copies`` column, in which case each row stands for that many equal games.
 """
 
-import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from homestand.frames import aggregate, stack_tables
@@ -15,8 +14,6 @@ from homestand.functions.tokens import tagged, token_bag
 from homestand.layout import GAME_LOG, Layout
 from homestand.operators.cleaning import clean_games
 
-_LOG = logging.getLogger(__name__)
-
 
 def label_games(games: DataFrame, compare: str = "numeric", column: str = "label") -> DataFrame:
     """Add the label, 1 for a home win and 0 otherwise. See ``home_win`` for the ways to compare."""
@@ -62,8 +59,10 @@ def count_games(games: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return aggregate(games, by, f"coalesce(sum({copies_of(games)}), 0) AS n_games")
 
 
-def union_seasons(tables: Sequence[DataFrame]) -> DataFrame:
-    """Pool season tables by column name, as ``stack_tables`` does, and log how many games the pool has."""
-    pooled = stack_tables(tables)
-    _LOG.info("pooled %d games from %d tables", count_games(pooled).first().n_games, len(tables))
-    return pooled
+def union_seasons(tables: Sequence[DataFrame]) -> tuple[DataFrame, Observation]:
+    """Pool season tables by column name, as ``stack_tables`` does, and count the pool without a job of its own.
+
+    Once the pool has been written or collected, ``get["n_games"]`` of the second result is its number of games.
+    """
+    pooled, tally = stack_tables(tables), Observation()
+    return pooled.observe(tally, F.expr(f"coalesce(sum({copies_of(pooled)}), 0) AS n_games")), tally

@@ -43,13 +43,12 @@ def test_tokens_keep_repeats_and_drop_blanks_unless_asked_otherwise(spark):
     assert len(with_blanks) == 33 and with_blanks[:8] == ["", "V", "V", "H", "H", "", "", "u"]
 
 
-def test_tables_are_stacked_by_column_name(spark, caplog):
-    caplog.set_level("INFO", "homestand")
+def test_tables_are_stacked_by_column_name_and_counted(spark):
     first = frame(spark, [(1, "x")], "a int, b string")
-    stacked = union_seasons([first, frame(spark, [("y", 2, 0)], "b string, a int, extra int"), first])
+    stacked, tally = union_seasons([first, frame(spark, [("y", 2, 0)], "b string, a int, extra int"), first])
     assert stacked.columns == ["a", "b"]
     assert_rows(stacked, [(1, "x"), (2, "y"), (1, "x")])
-    assert "pooled 3 games" in caplog.text
+    assert tally.get == {"n_games": 3}
 
 
 def test_stacking_fails_clearly(spark):

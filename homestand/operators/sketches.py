@@ -13,6 +13,8 @@ from homestand.operators.forecasts import HAS_PROBABILITY
 _LOG2_REGISTERS = 14
 # A frequent-items sketch that tracks m tokens overcounts by at most 3.5 / m of all occurrences.
 _FREQUENT_ITEMS_ERROR = 3.5
+# The sketches of a million tasks then merge in groups of a thousand, and so do the groups.
+_MERGE_GROUPS = 1024
 # Quantiles have a rank error of at most one part in this many.
 _QUANTILE_ACCURACY = 10_000
 
@@ -36,15 +38,23 @@ def approx_vocabulary_size(examples: DataFrame) -> DataFrame:
 def approx_frequent_tokens(examples: DataFrame, min_share: float = 0.001) -> DataFrame:
     """The tokens that make up at least ``min_share`` of all occurrences, and none with under half of that.
 
-    Each count is off by at most a quarter of ``min_share`` of all occurrences.
+    Each count is off by at most a quarter of ``min_share`` of all occurrences. Each task makes one sketch, and
+    these are merged in two levels, so no task reads them all.
     """
     error = min_share / 4
     n_reported, n_tracked = math.ceil(2 / min_share), math.ceil(_FREQUENT_ITEMS_ERROR / error)
+    bags = examples.selectExpr("tokens", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group")
+    groups = aggregate(
+        bags.selectExpr("merge_group", "explode_outer(tokens) AS token").where("token IS NOT NULL"),
+        ["merge_group"],
+        f"approx_top_k_accumulate(token, {n_tracked}) AS sketch",
+        "count(*) AS n",
+    )
     sketch = aggregate(
-        examples.selectExpr("explode_outer(tokens) AS token").where("token IS NOT NULL"),
+        groups,
         [],
-        f"approx_top_k(token, {n_reported}, {n_tracked}) AS head",
-        "count(*) AS n_occurrences",
+        f"approx_top_k_estimate(approx_top_k_combine(sketch, {n_tracked}), {n_reported}) AS head",
+        "sum(n) AS n_occurrences",
     )
     head = sketch.selectExpr("inline(head) AS (token, approx_count)", "n_occurrences")
     return head.where(f"approx_count >= {min_share - error}D * n_occurrences")

@@ -43,8 +43,10 @@ def test_frequent_tokens_are_found(spark, data_dir):
     assert_is_head(tokens.approx_frequent_tokens(spark, data_dir).collect(), counts)
 
 
-def test_frequent_tokens_are_found_among_more_rare_ones_than_the_sketch_holds(spark):
-    bags = spark.range(150_000).selectExpr("array('rare' || id, 'step' || INT(sqrt(id))) AS tokens")
+@pytest.mark.parametrize("n_partitions", [2, 100])
+def test_frequent_tokens_are_found_among_more_rare_ones_than_the_sketch_holds(spark, n_partitions):
+    numbers = spark.range(150_000, numPartitions=n_partitions)
+    bags = numbers.selectExpr("array('rare' || id, 'step' || INT(sqrt(id))) AS tokens")
     counts = Counter(token for n in range(150_000) for token in (f"rare{n}", f"step{int(n**0.5)}"))
     assert_is_head(sketches.approx_frequent_tokens(bags).collect(), counts)
 

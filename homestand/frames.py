@@ -14,7 +14,7 @@ Item = TypeVar("Item")
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_BROADCAST_ROW = 64
-_ADAPTIVE_CACHING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_SALTS_PER_PARTITION = 8
 
 
 def aggregate(rows: DataFrame, by: Sequence[str], *measures: str) -> DataFrame:
@@ -34,6 +34,18 @@ def attach_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ())
     return rows.withColumn("_summary", packed).selectExpr("*", "_summary.*").drop("_summary")
 
 
+def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+    """An inner or left join to a table of one row per key, which spreads a hot key of ``rows`` over all partitions.
+
+    Rows get a salt from their ``spread_by`` column, and the table's row is copied only for the salts that occur
+    with its key, so a rare key costs no copies.
+    """
+    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _SALTS_PER_PARTITION
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(n_salts)))
+    copies = table.join(salted.select(*on, "_salt").distinct(), list(on))
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
 def stack_tables(tables: Sequence[DataFrame]) -> DataFrame:
     """Stack tables under the columns of the first, matched by name. Repeats stay and extra columns go."""
     if not tables:
@@ -71,18 +83,8 @@ def literal_table(spark: SparkSession, records: Iterable[Mapping[str, Any]], sch
 
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the length of a block. Their lineage stays, so lost partitions are recomputed.
-
-    Adaptive execution may size the cached partitions. By default Spark keeps one per shuffle partition, so a
-    small batch on a large cluster would become thousands of tasks and files.
-    """
-    settings = rows.sparkSession.conf
-    before = settings.get(_ADAPTIVE_CACHING)
-    settings.set(_ADAPTIVE_CACHING, True)
-    try:
-        rows.persist()
-    finally:
-        settings.set(_ADAPTIVE_CACHING, before)
+    """Cache rows for the length of a block. Their lineage stays, so lost partitions are recomputed."""
+    rows.persist()
     try:
         yield rows
     finally:

@@ -12,11 +12,11 @@ from homestand.frames import (
     batches,
     broadcast_bytes,
     collect_bounded,
+    salted_join,
     stack_tables,
 )
 from homestand.functions.sql import array_literal
 from homestand.layout import GAME_LOG, Layout
-from homestand.sources.storage import materialize
 
 _MAX_MODELS = 10_000
 _MODELS_PER_SCAN = 63
@@ -90,13 +90,13 @@ def _coverage(bags: DataFrame, vocabularies: DataFrame, names: Sequence[str], n_
     models = array_literal(names, "string")
     numbered = vocabularies.selectExpr("token", f"INT(array_position({models}, model_name)) - 1 AS model")
     known = aggregate(numbered.where("model >= 0"), ["token"], "bit_or(shiftleft(1L, model)) AS known_to")
-    # If it cannot be broadcast it is stored: adaptive execution splits hot tokens only in a join of plain scans.
-    known = F.broadcast(known) if n_bytes <= MAX_BROADCAST_BYTES else materialize(known, "known-tokens")
-
     occurrences = bags.selectExpr("season", "game_id", "posexplode_outer(tokens) AS (place, token)")
+    if n_bytes <= MAX_BROADCAST_BYTES:
+        looked_up = occurrences.join(F.broadcast(known), "token", "left")
+    else:
+        looked_up = salted_join(occurrences, known, ["token"], "game_id", "left")
     tokens_and_games = (
-        occurrences.join(known, "token", "left")
-        .groupingSets([["season", "token"], ["season", "game_id"]], "season", "token", "game_id")
+        looked_up.groupingSets([["season", "token"], ["season", "game_id"]], "season", "token", "game_id")
         .agg(
             F.expr("coalesce(bit_or(known_to), 0) AS known_to"),
             F.expr("IF(token IS NULL, 0, count(*)) AS n_tokens"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homestand.frames import MAX_BROADCAST_BYTES, aggregate, broadcast_bytes
+from homestand.frames import MAX_BROADCAST_BYTES, aggregate, broadcast_bytes, salted_join
 from homestand.functions.outcomes import runs
 from homestand.functions.sql import over
 from homestand.operators.cleaning import clean_games
@@ -87,20 +87,23 @@ def team_strength_ratings(games: DataFrame, n_updates: int = 20) -> DataFrame:
         ratings = _per_team(schedule, "1D")
         can_broadcast = aggregate(ratings, [], broadcast_bytes("team")).first()[0] <= MAX_BROADCAST_BYTES
 
-        # An update reads the ratings twice, so the plan doubles until they are stored. Ratings too large to
-        # broadcast are stored every time: adaptive execution splits a hot team only in a join of plain scans.
+        # An update reads the ratings twice, so the plan doubles until they are stored.
         updates_per_table = _BROADCAST_UPDATES_PER_TABLE if can_broadcast else 1
         for done in range(n_updates):
             if done and done % updates_per_table == 0:
                 ratings = write_table(ratings, f"{folder}/ratings-{done}")
-            strengths = ratings.select("season", "team", "strength")
-            ratings = _update_strengths(schedule, F.broadcast(strengths) if can_broadcast else strengths)
+            ratings = _update_strengths(schedule, ratings.select("season", "team", "strength"), can_broadcast)
         return materialize(ratings, "ratings")
 
 
-def _update_strengths(schedule: DataFrame, strengths: DataFrame) -> DataFrame:
-    rated = schedule.join(strengths.toDF("season", "opponent", "other"), ["season", "opponent"])
-    rated = rated.join(strengths.toDF("season", "team", "own"), ["season", "team"])
+def _update_strengths(schedule: DataFrame, strengths: DataFrame, can_broadcast: bool) -> DataFrame:
+    rated = schedule
+    for side, other_side, strength in (("opponent", "team", "other"), ("team", "opponent", "own")):
+        of_side = strengths.toDF("season", side, strength)
+        if can_broadcast:
+            rated = rated.join(F.broadcast(of_side), ["season", side])
+        else:
+            rated = salted_join(rated, of_side, ["season", side], other_side)
     return _per_team(rated, "(sum(meetings_won) + 1) / (2 / (max(own) + 1) + sum(n_meetings / (own + other)))")
 
 

@@ -7,6 +7,8 @@ _SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Otherwise every cached plan and stream gets a class loader of its own, and compiles that code again.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Otherwise a cached batch keeps one partition per shuffle partition, however small it is.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 

@@ -1,15 +1,17 @@
 """Properties of the physical plans that decide whether the queries hold up on a cluster."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from homestand.cli import QUERIES
+from homestand.frames import salted_join
 from homestand.operators import drift, teams
 from homestand.queries.teams import TEAM_STRENGTH_RATINGS_SQL
 from homestand.queries.tokens import VOCABULARY_COVERAGE_SQL
 from homestand.sources import tables
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, session_settings
 
 LAZY_QUERIES = [
     "attribute_ablation",
@@ -79,6 +81,21 @@ def test_fitting_a_vocabulary_counts_the_tokens_once(plan_of):
     assert "ReusedExchange" in plan_of("fit_vocabulary", run=True)
 
 
+def test_frequent_token_sketches_merge_in_groups_before_they_meet(plan_of):
+    exchanges = re.findall(r"Arguments: (hashpartitioning\(\w+|SinglePartition)", plan_of("approx_frequent_tokens"))
+    assert exchanges == ["hashpartitioning(merge_group", "SinglePartition"]
+
+
+def test_a_salted_join_spreads_a_hot_key_without_adaptive_help(spark):
+    rows = spark.range(9000).selectExpr("id", "IF(id < 8000, 0, id) AS key")
+    table = spark.range(8500).selectExpr("id AS key", "id + 1 AS value")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        joined = salted_join(rows, table, ["key"], "id", "left").selectExpr("*", "spark_partition_id() task").collect()
+    assert sorted(row.id for row in joined) == list(range(9000))
+    assert all(row.value == (row.key + 1 if row.key < 8500 else None) for row in joined)
+    assert max(Counter(row.task for row in joined).values()) < 2 * 9000 / 8
+
+
 def test_ratings_too_large_to_broadcast_come_out_the_same(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(teams, "MAX_BROADCAST_BYTES", 0)
     ratings = teams.team_strength_ratings(tables.read_table(spark, odd_dir, "games"), n_updates=3)

@@ -1,7 +1,5 @@
 """Queries that run a streaming job over all that a table holds so far, and return what the job stored."""
 
-import dataclasses
-
 from pyspark.sql import DataFrame, SparkSession
 
 from homestand.models.store import load_models
@@ -12,7 +10,7 @@ from homestand.sources.tables import read_stream, read_table
 from homestand.streaming.corrections import ScoreCorrections
 from homestand.streaming.games import GamePredictions, TokenCounts
 from homestand.streaming.logs import DailyCleaningAudit, ExampleIngest
-from homestand.streaming.retraining import RetrainingPolicy, RetrainOnDecay
+from homestand.streaming.retraining import RetrainOnDecay
 from homestand.streaming.settlement import ForecastSettlement
 
 
@@ -89,14 +87,15 @@ STREAM_APPLY_CORRECTIONS_SQL = f"""
 SELECT game_id, season, vis_score, home_score, {LABEL_SQL} AS label FROM ({APPLY_CORRECTIONS_SQL})"""
 
 
-def stream_retrain_on_decay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yearly checks of a job that starts with the first stored model and retrains when it falls behind."""
+def stream_retrain_on_decay(
+    spark: SparkSession, data_dir: str, first_model: str | None = None, table: str = "games"
+) -> DataFrame:
+    """The four-weekly checks of a job that scores a ``table`` of games and retrains when its model falls behind.
+
+    It starts with the stored model ``first_model``, by default the first by name.
+    """
     stored = load_models(spark, data_dir)
-    first = min(stored.trees)
-    job = RetrainOnDecay(
-        spark,
-        scratch_folder(spark, "retraining"),
-        dataclasses.replace(stored, trees={first: stored.trees[first]}),
-        RetrainingPolicy(recent_days=365, check_every_days=365),
-    )
-    return job.catch_up(read_stream(spark, data_dir, "games", spread=True))
+    if not stored.trees:
+        raise ValueError(f"{data_dir} holds no stored model to start with")
+    job = RetrainOnDecay(spark, scratch_folder(spark, "retraining"), stored.only(first_model or min(stored.trees)))
+    return job.catch_up(read_stream(spark, data_dir, table, spread=True))

@@ -5,9 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from homestand.layout import GAME_LOG
 from homestand.sources.storage import Files
 
+_RAW_VALUES = ", ".join(f"{column} string" for column in GAME_LOG.positions)
+_GAMES = f"game_id bigint, season int, game_date date, received_at timestamp, {_RAW_VALUES}"
+
 SCHEMAS = {
-    "games": "game_id bigint, season int, game_date date, received_at timestamp, "
-    + ", ".join(f"{column} string" for column in GAME_LOG.positions),
+    "games": _GAMES,
+    "game_feed": _GAMES,
     "gamelog_lines": "line_id bigint, season int, club string, received_at timestamp, line string",
     "game_corrections": "correction_id bigint, game_id bigint, issued_at timestamp, received_at timestamp, "
     "kind string, column_name string, new_value string",

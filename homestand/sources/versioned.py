@@ -6,13 +6,15 @@ its manifest appears leaves no trace in the table and can simply be made again.
 readers of an older version are not disturbed. A table has one writer at a time.
 """
 
+import itertools
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from homestand.frames import literal_table
 from homestand.sources.storage import Files
@@ -45,6 +47,7 @@ class VersionedTable:
         self._partition_by = list(partition_by)
         self._files = Files(spark, folder)
         self._no_rows = literal_table(spark, [], schema).limit(0)
+        self._last_seen: _Manifest | None = None
 
     def exists(self) -> bool:
         return self._manifest().version > 0
@@ -52,13 +55,18 @@ class VersionedTable:
     def has_reached(self, step: Sequence[int]) -> bool:
         return bool(step) and list(step) <= self._manifest().step
 
-    def read(self) -> DataFrame:
-        return self._read(self._manifest().files)
+    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+        """All rows, or those with some values of the first partition column. No other file is looked at."""
+        names = self._manifest().files
+        return self._read(names if partitions is None else self._in_partitions(names, partitions))
 
-    def read_last_change(self) -> tuple[DataFrame, DataFrame]:
-        """The rows that the last change left in place, and the rows that it wrote."""
-        manifest = self._manifest()
-        return self._read(manifest.kept), self._read(manifest.added)
+    def read_last_change(self) -> DataFrame:
+        """The rows that the last change wrote."""
+        return self._read(self._manifest().added)
+
+    def read_unchanged(self) -> DataFrame:
+        """The rows that the last change left in place."""
+        return self._read(self._manifest().kept)
 
     def append(self, rows: DataFrame, step: Sequence[int] = ()) -> None:
         if not self.has_reached(step):
@@ -82,19 +90,32 @@ class VersionedTable:
         """Rewrite only the files that hold one of the ``keys``.
 
         ``combine`` gets all rows of those files and returns the rows that take their place, new ones
-        included. ``keys`` should hold no key twice, so that a hot key cannot skew the search.
+        included. ``keys`` should hold no key twice, so that a hot key cannot skew the search. The new files
+        are ranges of the keys, so a later merge of neighbouring keys finds them all in a few files.
         """
         if self.has_reached(step):
             return
         base = self._manifest()
         touched = self._files_holding(keys, base.files)
-        added = self._write(combine(self._read(touched)))
+        added = self._write(in_ranges(combine(self._read(touched)), keys.columns))
         self._commit(base, [name for name in base.files if name not in touched], added, step)
 
-    def compact(self, *order_by: str) -> None:
-        """Rewrite the small files of many appends as few, by ranges of some columns. The last change stays."""
-        base = self._manifest()
-        self._commit(base, self._write(self._read(base.kept).repartitionByRange(*order_by)), base.added)
+    def compact(
+        self, *order_by: str, min_writes: int = 2, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Rewrite the small files of many appends as few, by ranges of some columns. The last change stays.
+
+        Writes are merged only with at least ``min_writes`` in all that have been merged as often before. A stream
+        may thus call this after every batch: a row is rewritten only a logarithmic number of times. ``fold`` may
+        condense the rows that are merged.
+        """
+        for merges in itertools.count():
+            base = self._manifest()
+            peers = {name for name in base.kept if _times_merged(name) == merges}
+            if len({_write_of(name) for name in peers}) < max(min_writes, 2):
+                return
+            merged = self._write(in_ranges(fold(self._read(peers)), order_by), merges + 1)
+            self._commit(base, [name for name in base.kept if name not in peers] + merged, base.added)
 
     def unused_files(self) -> list[str]:
         """Data files outside the current version, which a retention job may remove while no writer runs."""
@@ -104,16 +125,27 @@ class VersionedTable:
         return self._paths(unused)
 
     def _manifest(self) -> _Manifest:
-        latest = self._files.last_match(f"{self._folder}/versions/*.json")
-        return _Manifest(**json.loads(self._files.read_text(latest))) if latest else _Manifest()
+        """The current version. The versions are listed only once; after that the next one is asked for by name."""
+        if self._last_seen is None:
+            latest = self._files.last_match(f"{self._folder}/versions/*.json")
+            self._last_seen = self._load(latest) if latest else _Manifest()
+        while self._files.exists(following := self._manifest_path(self._last_seen.version + 1)):
+            self._last_seen = self._load(following)
+        return self._last_seen
+
+    def _load(self, path: str) -> _Manifest:
+        return _Manifest(**json.loads(self._files.read_text(path)))
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self._folder}/versions/{version:012d}.json"
 
     def _commit(self, base: _Manifest, kept: list[str], added: list[str], step: Sequence[int] = ()) -> None:
         manifest = _Manifest(base.version + 1, kept, added, list(step) or base.step)
-        path = f"{self._folder}/versions/{manifest.version:012d}.json"
-        self._files.publish_text(path, json.dumps(asdict(manifest)))
+        self._files.publish_text(self._manifest_path(manifest.version), json.dumps(asdict(manifest)))
+        self._last_seen = manifest
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        folder = f"{self._folder}/data/{_WRITE_FOLDER}{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, times_merged: int = 0) -> list[str]:
+        folder = f"{self._folder}/data/{_WRITE_FOLDER}{uuid.uuid4().hex}_{times_merged}"
         rows.to(self._no_rows.schema).write.parquet(folder, partitionBy=self._partition_by)
         return self._list(folder)
 
@@ -131,17 +163,41 @@ class VersionedTable:
     def _read(self, names: Collection[str]) -> DataFrame:
         return self._scan(names).to(self._no_rows.schema) if names else self._no_rows
 
+    def _in_partitions(self, names: Collection[str], values: Iterable[int]) -> list[str]:
+        wanted = {f"{self._partition_by[0]}={value}" for value in values}
+        return [name for name in names if _top_partition(name) in wanted]
+
     def _files_holding(self, keys: DataFrame, names: Collection[str]) -> set[str]:
+        """Only the keys' partitions are searched, and within them only row groups that overlap the keys' range."""
+        if names and self._partition_by and self._partition_by[0] in keys.columns:
+            partitions = keys.select(self._partition_by[0]).distinct().collect()
+            names = self._in_partitions(names, (value for (value,) in partitions))
         if not names:
             return set()
         stored = self._scan(names).selectExpr(*keys.columns, "_metadata.file_path")
+        ranges = keys.agg(*(F.array(F.min(column), F.max(column)) for column in keys.columns)).first()
+        for column, (least, greatest) in zip(keys.columns, ranges):
+            stored = stored.where(F.col(column).between(least, greatest))
         holders = stored.join(keys, keys.columns, "left_semi").select("file_path").distinct()
         return {_name_in_table(row.file_path) for row in holders.collect()}
 
 
+def in_ranges(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Lay rows out so that each file, and each row group in it, holds a narrow range of some columns."""
+    return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
+
+
 def _name_in_table(uri: str) -> str:
     return unquote(uri[uri.rindex(_WRITE_FOLDER) :])
 
 
+def _write_of(name: str) -> str:
+    return name.removeprefix(_WRITE_FOLDER).split("/")[0]
+
+
+def _times_merged(name: str) -> int:
+    return int(_write_of(name).partition("_")[2] or 0)
+
+
 def _top_partition(name: str) -> str:
     return name.split("/")[1]

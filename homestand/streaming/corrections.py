@@ -8,7 +8,7 @@ from homestand.layout import SCORE_COLUMNS
 from homestand.operators.cleaning import distinct_games
 from homestand.operators.corrections import net_corrections
 from homestand.operators.examples import label_games
-from homestand.sources.versioned import VersionedTable
+from homestand.sources.versioned import VersionedTable, in_ranges
 from homestand.streaming.job import StreamJob
 
 _NOTICE_TYPE = "struct<issued_at timestamp, correction_id bigint, new_value string>"
@@ -35,7 +35,7 @@ class ScoreCorrections(StreamJob):
             scores = label_games(distinct_games(self._games.select("game_id", "season", *SCORE_COLUMNS)))
             no_notices = [f"CAST(NULL AS {_NOTICE_TYPE}) AS {score}_notice" for score in SCORE_COLUMNS]
             # Files of neighbouring ids let a batch of notices about recent games rewrite only a few of them.
-            self.table.replace(scores.repartitionByRange("game_id").selectExpr("*", *no_notices))
+            self.table.replace(in_ranges(scores.selectExpr("*", *no_notices), ["game_id"]))
         return notices.writeStream.foreachBatch(self.process)
 
     def process(self, notices: DataFrame, batch_id: int) -> None:

@@ -33,13 +33,18 @@ class GamePredictions(StreamJob):
             if span := time_span(bags, "received_at"):
                 new = not_yet_stored(bags, self.table.read(), "game_id", "received_at", span)
                 self.table.append(self._models.predict(new), [batch_id])
+        self.compact(self.table, "received_at")
 
     def result(self) -> DataFrame:
         return self.table.read().drop("received_at")
 
 
 class TokenCounts(StreamJob):
-    """Keeps each season's token counts over the scorable games, so a vocabulary needs no rereading of them."""
+    """Keeps each season's token counts over the scorable games, so a vocabulary needs no rereading of them.
+
+    Even a few games hold tokens from all over the table, so a batch does not rewrite the counts but appends its
+    own. They are summed on reading, and folded together at intervals.
+    """
 
     _KEY = ["season", "token"]
     _SCHEMA = (
@@ -56,21 +61,19 @@ class TokenCounts(StreamJob):
 
     def process(self, games: DataFrame, batch_id: int) -> None:
         measures = "count_if(occurrence = 1 AND label = 1) AS n_home_wins", "min(received_at) AS first_received_at"
-        with persisted(count_tokens(to_examples(games), ["season"], measures)) as counts:
-            self.table.merge(counts.select(self._KEY), lambda stored: self._add(stored, counts), [batch_id])
+        self.table.append(count_tokens(to_examples(games), ["season"], measures), [batch_id])
+        self.compact(self.table, *self._KEY, fold=self._summed)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self._summed(self.table.read())
 
     def vocabulary(self, seasons: list[int], size: int = VOCABULARY_SIZE) -> DataFrame:
         """The vocabulary that fitting on all games of some seasons so far would give."""
-        counts = self.result()
-        chosen = counts.where(counts["season"].isin(seasons))
-        return rank_tokens(aggregate(chosen, ["token"], "sum(term_count) AS term_count"), size)
+        return rank_tokens(aggregate(self.table.read(seasons), ["token"], "sum(term_count) AS term_count"), size)
 
-    def _add(self, stored: DataFrame, counts: DataFrame) -> DataFrame:
+    def _summed(self, counts: DataFrame) -> DataFrame:
         return aggregate(
-            stored.unionByName(counts),
+            counts,
             self._KEY,
             "sum(term_count) AS term_count",
             "sum(doc_count) AS doc_count",

@@ -7,6 +7,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from homestand.frames import aggregate
 from homestand.functions.instants import within
+from homestand.sources.versioned import VersionedTable
+
+# A job merges the files that it has appended to a table whenever this many writes of one size have piled up.
+WRITES_PER_COMPACTION = 16
 
 
 class StreamJob(ABC):
@@ -24,6 +28,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def compact(self, table: VersionedTable, *order_by: str, **options) -> None:
+        """Call after each batch, so that the number of a table's files does not grow with that of the batches."""
+        table.compact(*order_by, min_writes=WRITES_PER_COMPACTION, **options)
+
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         """Start the job. Keywords go to ``DataStreamWriter.trigger``."""
         writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")

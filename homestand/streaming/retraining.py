@@ -1,6 +1,8 @@
 """Scoring arriving games with a model that is replaced when it goes stale."""
 
 import uuid
+from collections import Counter, defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -8,7 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from homestand.frames import aggregate, collect_bounded, literal_table, persisted
 from homestand.functions.instants import MICROS_PER_DAY, period_number, within
-from homestand.functions.sql import string_literal
 from homestand.models.classifier import TreeModels
 from homestand.models.store import load_models, save_models
 from homestand.models.training import TreeSettings, fit_tree
@@ -19,21 +20,24 @@ from homestand.streaming.job import StreamJob, not_yet_stored
 _MAX_PERIODS = 10_000
 _HISTORY_SCHEMA = (
     "game_id bigint, season int, received_at timestamp, label int, tokens array<string>, "
-    "model_name string, prediction int, p_home double"
+    "model_name string, prediction int, p_home double, period int"
 )
 _CHECK_SCHEMA = (
     "check_no bigint, as_of_micros bigint, model_name string, n_recent bigint, "
-    "accuracy double, home_baseline double, next_model string, next_model_folder string"
+    "accuracy double, home_baseline double, next_model string, next_model_folder string, "
+    "recent_days array<struct<day: int, n_games: bigint, n_right: bigint, n_home_wins: bigint>>"
 )
+_DAILY_COUNTS = {"n_games": "count(*)", "n_right": "count_if(prediction = label)", "n_home_wins": "sum(label)"}
 
 
 @dataclass(frozen=True)
 class RetrainingPolicy:
-    """When to replace the model, and what to train the new one on. Days are days of ``received_at``.
+    """When to replace the model, and what to train the new one on. Days are UTC days of ``received_at``.
 
     The model is stale if it scored at least ``min_recent_games`` finished games in the last ``recent_days``
     and got fewer right than always picking the home team would have. It is checked after every batch, and
     within a batch at least every ``check_every_days``, so a backlog is replayed as if it had come in time.
+    That interval also divides the job's history, so it must not change over the life of a job.
     """
 
     recent_days: int = 28
@@ -45,12 +49,16 @@ class RetrainingPolicy:
 
 @dataclass(frozen=True)
 class _Standing:
-    """Where the job stands after a check. The first model has no folder, as the job did not store it."""
+    """Where the job stands after a check. The first model has no folder, as the job did not store it.
+
+    ``recent_days`` has the model's counts of each day that the next check may still need.
+    """
 
     model: TreeModels
     model_folder: str | None = None
     n_checks: int = 0
     as_of: int | None = None
+    recent_days: Sequence[dict] = ()
 
     @property
     def name(self) -> str:
@@ -60,7 +68,9 @@ class _Standing:
 class RetrainOnDecay(StreamJob):
     """Scores each game once, before it can be trained on, and logs every check of the model's accuracy.
 
-    A check's row is written last and names the next model, so a swap is atomic and survives a restart.
+    A check's row is written last and names the next model, so a swap is atomic and survives a restart. It also
+    carries the daily counts of its window forward, and the history is divided by period, so a check reads only the
+    games of its own period and a retraining only those of its training days.
     """
 
     def __init__(
@@ -71,24 +81,28 @@ class RetrainOnDecay(StreamJob):
         super().__init__(spark, folder)
         self._policy = policy
         self._first_model = first_model
-        self.history = VersionedTable(spark, f"{folder}/history", _HISTORY_SCHEMA)
+        self.history = VersionedTable(spark, f"{folder}/history", _HISTORY_SCHEMA, partition_by=["period"])
         self.table = VersionedTable(spark, f"{folder}/checks", _CHECK_SCHEMA)
 
     def writer(self, games: DataFrame) -> DataStreamWriter:
         return games.writeStream.foreachBatch(self.process)
 
     def process(self, games: DataFrame, batch_id: int) -> None:
-        bags = assemble_tokens(label_games(games)).select("game_id", "season", "received_at", "label", "tokens")
-        with persisted(bags):
-            pending = [each for each in self._periods(bags) if not self.table.has_reached([batch_id, each.number])]
+        period = f"{period_number('received_at', self._policy.check_every_days)} AS period"
+        columns = "game_id", "season", "received_at", "label", "tokens", period
+        # In order of arrival, the cache's statistics let each period skip the games of the others.
+        with persisted(assemble_tokens(label_games(games)).selectExpr(*columns).sortWithinPartitions("period")) as bags:
+            pending = [each for each in self._periods(bags) if not self.table.has_reached([batch_id, each.period])]
             if not pending:
                 return
             standing, start = self._standing(), pending[0].first
             # Games from before the last check get no check of their own, but go with the next period.
             checked = [each for each in pending if standing.as_of is None or each.last > standing.as_of]
-            for period in checked or pending[-1:]:
-                standing = self._score_and_check(bags, (start, period.last), standing, [batch_id, period.number])
-                start = period.last + 1
+            for each in checked or pending[-1:]:
+                standing = self._score_and_check(bags, (start, each.last), standing, [batch_id, each.period])
+                start = each.last + 1
+        self.compact(self.history, "period", "received_at")
+        self.compact(self.table, "check_no")
 
     def result(self) -> DataFrame:
         """One row per check: the model's recent record, and the model that scores the games after it."""
@@ -110,55 +124,66 @@ class RetrainOnDecay(StreamJob):
     def _periods(self, bags: DataFrame) -> list[Row]:
         """The periods that have games, in order, each with its first and last arrival in microseconds."""
         periods = aggregate(
-            bags.selectExpr("*", f"{period_number('received_at', self._policy.check_every_days)} AS number"),
-            ["number"],
-            "unix_micros(min(received_at)) AS first",
-            "unix_micros(max(received_at)) AS last",
+            bags, ["period"], "unix_micros(min(received_at)) AS first", "unix_micros(max(received_at)) AS last"
         )
         return sorted(collect_bounded(periods, _MAX_PERIODS, "periods in one batch"))
 
     def _standing(self) -> _Standing:
-        last = self.table.read().orderBy("check_no", ascending=False).first()
+        last = self.table.read_last_change().first()
         if last is None:
             return _Standing(self._first_model)
         folder = last.next_model_folder
         model = load_models(self.spark, f"{self.folder}/{folder}") if folder else self._first_model
-        return _Standing(model, folder, last.check_no, last.as_of_micros)
+        return _Standing(model, folder, last.check_no, last.as_of_micros, list(map(Row.asDict, last.recent_days)))
 
     def _score_and_check(
         self, bags: DataFrame, span: tuple[int, int], standing: _Standing, step: list[int]
     ) -> _Standing:
         arrived = bags.where(within("received_at", *span))
-        new = not_yet_stored(arrived, self.history.read(), "game_id", "received_at", span)
+        new = not_yet_stored(arrived, self._history_around(*span), "game_id", "received_at", span)
         self.history.append(standing.model.predict(new), step)
 
         now = span[1] if standing.as_of is None else max(span[1], standing.as_of)
-        record = aggregate(
-            self._finished(now, self._policy.recent_days).where(f"model_name = {string_literal(standing.name)}"),
-            [],
-            "count(*) AS n_recent",
-            "avg(INT(prediction = label)) AS accuracy",
-            "avg(label) AS home_baseline",
-        ).first()
-
-        after = _Standing(standing.model, standing.model_folder, standing.n_checks + 1, now)
-        if record.n_recent >= max(self._policy.min_recent_games, 1) and record.accuracy < record.home_baseline:
-            name = f"retrained_{after.n_checks}"
-            model = fit_tree(self._finished(now, self._policy.training_days), self._policy.tree, name)
-            after = _Standing(model, f"models/{name}-{uuid.uuid4().hex}", after.n_checks, now)
-            save_models(self.spark, model, f"{self.folder}/{after.model_folder}")
-
-        check = record.asDict() | dict(
+        recent_days = self._recent_days(standing, now)
+        n_recent, n_right, n_home_wins = (sum(day[count] for day in recent_days) for count in _DAILY_COUNTS)
+
+        after = _Standing(standing.model, standing.model_folder, standing.n_checks + 1, now, recent_days)
+        if n_recent >= self._policy.min_recent_games and n_right < n_home_wins:
+            after = self._retrain(after.n_checks, now)
+        check = dict(
             check_no=after.n_checks,
             as_of_micros=now,
             model_name=standing.name,
+            n_recent=n_recent,
+            accuracy=n_right / n_recent if n_recent else None,
+            home_baseline=n_home_wins / n_recent if n_recent else None,
             next_model=after.name,
             next_model_folder=after.model_folder,
+            recent_days=after.recent_days,
         )
         self.table.append(literal_table(self.spark, [check], _CHECK_SCHEMA), step)
         return after
 
-    def _finished(self, now: int, days: int) -> DataFrame:
-        """The labelled games of the last ``days`` days."""
-        recent = within("received_at", now - days * MICROS_PER_DAY + 1, now)
-        return self.history.read().where(f"{recent} AND label IS NOT NULL")
+    def _recent_days(self, standing: _Standing, now: int) -> list[dict]:
+        """The counts carried from the last check plus those of the games just scored, for the days still recent."""
+        scored = self.history.read_last_change().selectExpr("*", f"{period_number('received_at')} AS day")
+        first_day = now // MICROS_PER_DAY - self._policy.recent_days + 1
+        finished = scored.where(f"label IS NOT NULL AND day >= {first_day}")
+        measures = (f"{measure} AS {count}" for count, measure in _DAILY_COUNTS.items())
+        days = defaultdict(Counter)
+        for row in [*standing.recent_days, *aggregate(finished, ["day"], *measures).collect()]:
+            days[row["day"]].update({count: row[count] for count in _DAILY_COUNTS})
+        return [dict(counts, day=day) for day, counts in sorted(days.items()) if day >= first_day]
+
+    def _retrain(self, check_no: int, now: int) -> _Standing:
+        span = now - self._policy.training_days * MICROS_PER_DAY + 1, now
+        games = self._history_around(*span).where(f"{within('received_at', *span)} AND label IS NOT NULL")
+        name = f"retrained_{check_no}"
+        model, folder = fit_tree(games, self._policy.tree, name), f"models/{name}-{uuid.uuid4().hex}"
+        save_models(self.spark, model, f"{self.folder}/{folder}")
+        return _Standing(model, folder, check_no, now)
+
+    def _history_around(self, first_micros: int, last_micros: int) -> DataFrame:
+        """The stored games of the periods that a span touches."""
+        length = self._policy.check_every_days * MICROS_PER_DAY
+        return self.history.read(range(first_micros // length, last_micros // length + 1))

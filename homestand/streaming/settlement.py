@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from homestand.frames import persisted
+from homestand.frames import persisted, salted_join
 from homestand.functions.instants import MICROS_PER_HOUR, within
 from homestand.operators.examples import labelled_games
 from homestand.operators.forecasts import HAS_PREDICTION
@@ -49,16 +49,18 @@ class ForecastSettlement(StreamJob):
                 side.append(not_yet_stored(own, side.read(), key, instant, span), step)
 
         first, last = span
-        old_forecasts, new_forecasts = self.forecasts.read_last_change()
-        old_results, new_results = self.results.read_last_change()
+        old_forecasts, new_forecasts = self.forecasts.read_unchanged(), self.forecasts.read_last_change()
+        old_results, new_results = self.results.read_unchanged(), self.results.read_last_change()
         waiting = old_forecasts.where(within("scored_at", first - self._horizon, last))
         known = new_results.unionByName(old_results.where(within("received_at", first, last + self._horizon)))
         self.table.append(self._settle(new_forecasts, known).unionByName(self._settle(waiting, new_results)), step)
+        for table, order in ((self.forecasts, "scored_at"), (self.results, "received_at"), (self.table, "game_id")):
+            self.compact(table, order)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
     def _settle(self, forecasts: DataFrame, results: DataFrame) -> DataFrame:
-        # Both sides are plain scans, so adaptive execution can split the forecasts of a much forecast game.
         in_time = f"unix_micros(received_at) - unix_micros(scored_at) BETWEEN 0 AND {self._horizon}"
-        return forecasts.join(results, "game_id").where(in_time).selectExpr("*", "prediction = label AS is_right")
+        matched = salted_join(forecasts, results, ["game_id"], "forecast_id")
+        return matched.where(in_time).selectExpr("*", "prediction = label AS is_right")

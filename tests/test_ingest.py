@@ -3,7 +3,7 @@ import pytest
 from homestand.plans.ingest import RAW_TEXT_RULES, ExampleTable, ReadingRules, SeasonArchive
 from homestand.plans.upsert import LatestGames
 from tests.made_up import frame, game, hours, log_line
-from tests.support import assert_rows, stopping_at
+from tests.support import assert_rows, session_settings, stopping_at
 
 LINES = "season int, line string"
 
@@ -60,3 +60,17 @@ def test_the_newest_version_wins_in_any_order_and_after_a_stop(spark, tmp_path,
     LatestGames(spark, str(tmp_path)).deliver(last)
     games = latest.games().select("season", "game_id", "line_id", "home_score")
     assert_rows(games, [(2021, "1", 4, 4), (2020, "1", 2, 5), (2021, "01", 6, 5)])
+
+
+def test_a_delivery_of_neighbouring_games_leaves_most_files_in_place_every_time(spark, tmp_path):
+    def delivery(game_ids, hour):
+        return frame(spark, [(n, 2021, "c", hours(hour), log_line(game(n))) for n in game_ids], "gamelog_lines")
+
+    latest = LatestGames(spark, str(tmp_path))
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": 20, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        latest.deliver(delivery(range(100, 500), 0))
+        for hour, first in enumerate((215, 222), start=1):
+            before = set(latest.games().inputFiles())
+            latest.deliver(delivery(range(first, first + 10), hour))
+            assert len(before) >= 16 and 1 <= len(before - set(latest.games().inputFiles())) <= 2
+    assert sorted(row["count"] for row in latest.games().groupBy("received_at").count().collect()) == [7, 10, 383]

@@ -4,6 +4,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import AnalysisException
 
+from homestand.models.boosting import fit_boosted_trees
+from homestand.models.training import fit_tree
 from homestand.sources.season_files import read_season_files, write_season_files
 from homestand.sources.storage import Files, scratch_folder, temporary_folder, write_table
 from homestand.sources.tables import read_table
@@ -20,7 +22,7 @@ def table(spark, tmp_path):
 
 
 def session_without_shared_folder(master):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf={}, sparkContext=context)
 
 
@@ -36,11 +38,18 @@ def test_a_temporary_folder_takes_only_itself_away(spark):
         assert Path(outer).exists() and not Path(inner).exists()
 
 
-def test_only_a_local_session_falls_back_to_a_local_folder(tmp_path, monkeypatch):
-    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
-    assert scratch_folder(session_without_shared_folder("local[2]"), "x").startswith(str(tmp_path))
+def test_only_a_session_in_one_process_falls_back_to_a_local_folder():
+    first, second = (Path(scratch_folder(session_without_shared_folder("local[2]"), "x")) for _ in range(2))
+    assert first.parent == second.parent and first.parents[1].is_dir()
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            scratch_folder(session_without_shared_folder(master), "x")
+
+
+@pytest.mark.parametrize("fit", [fit_tree, fit_boosted_trees])
+def test_training_on_a_cluster_without_a_shared_folder_fails_before_it_touches_a_row(fit):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(session_without_shared_folder("yarn"), "x")
+        fit(SimpleNamespace(sparkSession=session_without_shared_folder("yarn")))
 
 
 def test_nothing_is_overwritten(spark, tmp_path):
@@ -59,21 +68,45 @@ def test_lines_come_back_from_season_files_unchanged(spark, odd_dir, tmp_path):
     assert_rows(read_season_files(spark, str(tmp_path / "logs")), lines.collect())
 
 
-def test_the_year_in_a_file_name_gives_the_season_and_other_files_stay_shut(spark, tmp_path):
+def test_the_year_in_a_path_gives_the_season_and_other_files_stay_shut(spark, tmp_path):
+    (tmp_path / "2018").mkdir()
     (tmp_path / "2021_games.csv").write_bytes(b"a\r\n\r\nb")
-    (tmp_path / "log2019.txt").write_text("c\n")
-    # Made-up broken archives, which would fail the job if they were opened.
+    named = {"log 2019.txt": 2019, "club0042_2021.csv": 2021, "20190401_games.csv": 2019, "2018/games.csv": 2018}
+    for name in named:
+        (tmp_path / name).write_text(name)
+    # A made-up broken archive, which would fail the job if it were opened.
     (tmp_path / "2020.csv.gz").write_text("not gzip")
-    (tmp_path / "notes.gz").write_text("not gzip")
-    expected = [(2021, "a"), (2021, ""), (2021, "b"), (2019, "c")]
-    assert_rows(read_season_files(spark, str(tmp_path), [2019, 2021]), expected)
+    expected = [(2021, "a"), (2021, ""), (2021, "b"), *((season, name) for name, season in named.items())]
+    assert_rows(read_season_files(spark, str(tmp_path), [2018, 2019, 2021]), expected)
+
+
+@pytest.mark.parametrize(
+    "name", ["notes.txt", "part-00000-ab12cd34-2019-4821-8abc-0123456789ab.txt", "2019-2020.csv", "2020/2021.csv"]
+)
+def test_a_file_without_one_clear_year_is_an_error_that_names_it(spark, tmp_path, name):
+    (tmp_path / name).parent.mkdir(exist_ok=True)
+    (tmp_path / name).write_text("a\n")
+    with pytest.raises(ValueError, match=name):
+        read_season_files(spark, str(tmp_path), [2021])
+
+
+def test_a_mapping_gives_any_file_its_season(spark, tmp_path):
+    one, two, three, broken = (str(tmp_path / name) for name in ("1999.csv", "b.csv", "c.csv", "d.csv.gz"))
+    for path in (one, two, three, broken):
+        Path(path).write_text(path)
+    lines = read_season_files(spark, {2021: one, 2020: [two, three], 2019: broken}, [2020, 2021])
+    assert_rows(lines, [(2021, one), (2020, two), (2020, three)])
+    with pytest.raises(ValueError, match="1999.csv is listed for both 2021 and 2020"):
+        read_season_files(spark, {2021: one, 2020: str(tmp_path)})
+    with pytest.raises(AnalysisException, match="absent.csv"):
+        read_season_files(spark, {2021: str(tmp_path / "absent.csv")})
 
 
 def test_a_step_is_applied_once(spark, table):
     assert not table.exists() and table.read().collect() == []
     for step in (0, 0, 1, 0):
         table.append(frame(spark, [(step, "x", 2021)], SCHEMA), [step])
-    kept, added = table.read_last_change()
+    kept, added = table.read_unchanged(), table.read_last_change()
     assert_rows(kept, [(0, "x", 2021)])
     assert_rows(added, [(1, "x", 2021)])
 
@@ -82,12 +115,29 @@ def test_compaction_keeps_the_rows_the_last_change_and_the_step(spark, table):
     for step in range(4):
         table.append(frame(spark, [(step, "x", 2021)], SCHEMA), [step])
     table.compact("id")
-    kept, added = table.read_last_change()
+    kept, added = table.read_unchanged(), table.read_last_change()
     assert_rows(kept.select("id"), [(0,), (1,), (2,)])
     assert_rows(added.select("id"), [(3,)])
     assert len(kept.inputFiles()) == 1 and table.has_reached([3]) and not table.has_reached([4])
 
 
+def test_compaction_at_intervals_leaves_what_it_has_merged_until_there_is_as_much_again(spark, table):
+    kept_files = []
+    for step in range(10):
+        table.append(frame(spark, [(step, "x", 2021)], SCHEMA), [step])
+        table.compact("id", min_writes=3)
+        kept_files.append(set(table.read_unchanged().inputFiles()))
+    assert list(map(len, kept_files)) == [0, 1, 2, 1, 2, 3, 2, 3, 4, 1]
+    assert kept_files[3] < kept_files[8] and table.read().count() == 10
+
+
+def test_a_table_sees_the_changes_of_a_later_writer(spark, table, tmp_path):
+    table.append(frame(spark, [(1, "a", 2021)], SCHEMA))
+    VersionedTable(spark, str(tmp_path / "a table"), SCHEMA, ["season"]).append(frame(spark, [(2, "b", -1)], SCHEMA))
+    assert_rows(table.read().select("id"), [(1,), (2,)])
+    assert_rows(table.read(partitions=[-1, 5]).select("id"), [(2,)])
+
+
 def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, table):
     table.append(frame(spark, [(1, "a", 2021), (2, "b", 2021), (3, "c", 2020)], SCHEMA).coalesce(1))
     table.append(frame(spark, [(4, "d", 2021)], SCHEMA))

@@ -176,10 +176,17 @@ class _ScoredPage:
         top = article or wrapper
         yield top
         for element in self._page.elements:
-            if element.parent is top.parent and (element.tag == "article" or not article):
-                is_worthy = element.tag in _PROSE_TAGS or self._scores[element] >= _SIBLING_SHARE * self._scores[top]
-                if is_worthy and not self._is_mostly_links(element):
-                    yield element
+            if element.parent is top.parent and not self._is_mostly_links(element) and self._continues(element, top):
+                yield element
+
+    def _continues(self, sibling: Element, top: Element) -> bool:
+        scores_well = self._scores[sibling] >= _SIBLING_SHARE * self._scores[top]
+        if top.tag == "article":
+            return sibling.tag == "article" and scores_well
+        if scores_well or sibling.tag in _PROSE_TAGS:
+            return True
+        own_class, top_class = (element.attributes().get("class") for element in (sibling, top))
+        return sibling.tag == top.tag and own_class == top_class and (top.tag == "section" or bool(top_class))
 
     def _is_mostly_links(self, element: Element) -> bool:
         return self._unlinked[element.index] <= 0.5

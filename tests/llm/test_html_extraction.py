@@ -45,8 +45,9 @@ def test_siblings_that_continue_the_article_are_kept():
     assert main_text(page) == _STORY_TEXT
 
 
-def test_an_article_of_uneven_sections_is_kept_whole():
-    page = f"<article><header><h1>Title</h1></header><section>{f'<p>{_ONE}' * 30}</section><section>End</section>"
+@pytest.mark.parametrize("opening", ["<article><header><h1>Title</h1></header>", "<div><h1>Title</h1>"])
+def test_an_article_of_uneven_sections_is_kept_whole(opening):
+    page = f"{opening}<section>{f'<p>{_ONE}' * 30}</section><section>End</section>"
     assert main_text(page).split("\n\n") == ["Title", *[_ONE] * 30, "End"]
 
 

@@ -69,12 +69,12 @@ def text_slices(texts: pa.Array, max_bytes: int = _SLICE_BYTES) -> Iterator[slic
 
 
 def map_texts(
-    function: Callable[..., pa.Array], result_type: str, *columns: Column | str, slice_bytes: int = _SLICE_BYTES
+    function: Callable[..., pa.Array], result_type: str, text: str, *others: str, slice_bytes: int = _SLICE_BYTES
 ) -> Column:
-    """Apply a function of Arrow arrays, the first of which holds texts, slice by slice."""
+    """Apply a function of Arrow arrays slice by slice. It sees U+FFFD for bytes of ``text`` that are not UTF-8."""
 
     def apply(*arrays: pa.Array) -> pa.Array:
         slices = text_slices(arrays[0], slice_bytes)
         return pa.concat_arrays([function(*(array[rows] for array in arrays)) for rows in slices])
 
-    return F.arrow_udf(apply, result_type)(*columns)
+    return F.arrow_udf(apply, result_type)(F.make_valid_utf8(text), *others)

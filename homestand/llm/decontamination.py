@@ -117,7 +117,7 @@ def _with_findings(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRul
 
 
 def _shared_index(items: DataFrame, window: int) -> Shared["BenchmarkIndex"]:
-    return Shared(items.sparkSession, BenchmarkIndex(items.toArrow(), window))
+    return Shared(items.sparkSession, BenchmarkIndex(items.distinct().toArrow(), window))
 
 
 def _search(index: Shared["BenchmarkIndex"]) -> Column:

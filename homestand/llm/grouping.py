@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from homestand.functions.draws import uniform_draw
+
 # An aggregate function, such as ``F.min``, and what it is applied to.
 Measure = tuple[Callable[[Column | str], Column], Column | str]
 
@@ -22,6 +24,15 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
 
 
+def seeded_sample(rows: DataFrame, limit: int, seed: int = 0) -> DataFrame:
+    """All rows, or if there are more than ``limit``, about that many and never more, in an order of their hashes.
+
+    Rows are thinned where they lie, so the task that orders them reads no more than the sample.
+    """
+    draw = F.expr(uniform_draw(seed, *rows.columns))
+    return rows.where(draw * rows.count() < limit).orderBy(draw, *rows.columns).limit(limit)
+
+
 def with_group_totals(rows: DataFrame, key: str, spread_by: Sequence[str], **measures: Measure) -> DataFrame:
     """Give every row the measures of all rows with its key, like a window but with no large group in one task.
 

@@ -12,7 +12,7 @@ from homestand.llm.arrays import lists, structs
 from homestand.llm.words import Words, unicode_words
 
 # A word is known by itself and by stems of so many bytes, so that unseen inflections of an insult score too.
-_STEM_BYTES = (None, 4, 6)
+_STEM_BYTES = (None, 4, 6, 8)
 _FILTER_BITS = 20
 _LEAST_DRIFT = 0.005
 

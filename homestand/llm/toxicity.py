@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from homestand.frames import aggregate, collect_bounded, persisted
 from homestand.llm.arrays import lists, map_texts, mix_with, text_slices
-from homestand.llm.grouping import broadcast_if_small, with_group_totals
+from homestand.llm.grouping import broadcast_if_small, seeded_sample, with_group_totals
 from homestand.llm.segments import SEGMENTS, Lexicon, word_features
 from homestand.llm.shared import Shared
 from homestand.llm.words import to_bags, unicode_words
-from homestand.sources.storage import temporary_folder, write_table
+from homestand.sources.storage import Store, temporary_tables
 
 # The score from which a document counts as toxic.
 TOXIC_FROM = 0.3
@@ -37,13 +37,17 @@ _MAX_BINS = 2000
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """``max_examples`` bounds the seeded sample of labelled documents to learn from, and ``max_features`` the
-    lexicon, which keeps the most significant. See ``Lexicon`` for ``prior`` and ``min_z``."""
+    """``max_examples`` bounds the seeded sample of labelled documents to learn from.
+
+    The lexicon keeps at most ``max_features``, the most significant; see ``Lexicon`` for ``prior``. Few examples
+    call for a lenient z-score and many for a strict one, so of ``z_scores`` the one is taken that best predicts
+    each example when it is left out.
+    """
 
     max_examples: int = 500_000
     max_features: int = 200_000
     prior: float = 2.0
-    min_z: float = 4.0
+    z_scores: tuple[float, ...] = (3.0, 4.0, 5.0)
 
 
 @dataclass(frozen=True)
@@ -96,15 +100,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     and clean examples to tell apart, all texts get one score, which is near zero if none was toxic.
     """
     marks = aggregate(labels.where("int(toxic) IN (0, 1)"), ["doc_id"], "max(int(toxic)) = 1 AS toxic")
-    sample = marks.orderBy(F.xxhash64("doc_id")).limit(settings.max_examples)
-    with temporary_folder(docs.sparkSession) as folder:
-        sample = broadcast_if_small(write_table(sample, f"{folder}/labels"))
-        examples = _weigh_families(docs.select("doc_id", "text").join(sample, "doc_id"), folder)
-        lexicon = _count_lexicon(examples, settings)
-        found = examples.select("toxic", "weight", _segments(examples, lexicon, "text", "toxic").alias("found"))
-        found = write_table(found, f"{folder}/segments")
-        law = _fit_law(found.where("NOT toxic"))
-        return ToxicityModel(lexicon, law, *_fit_logistic(found.withColumn("evidence", law.evidence(F.col("found")))))
+    with temporary_tables(docs.sparkSession) as store:
+        sample = broadcast_if_small(store(seeded_sample(marks, settings.max_examples)))
+        labelled = docs.selectExpr("doc_id", "make_valid_utf8(text) AS text").join(sample, "doc_id")
+        examples = _weigh_families(labelled, store)
+        lexicons = _count_lexicons(examples, settings)
+        segments = F.array(*(_segments(examples, lexicon, "text", "toxic") for lexicon in lexicons))
+        left_out = store(examples.select("toxic", "weight", segments.alias("by_lexicon")))
+        trials = [
+            _calibrate(lexicon, left_out.withColumn("found", F.col("by_lexicon")[number]))
+            for number, lexicon in enumerate(lexicons)
+        ]
+    model, _ = min(trials, key=lambda trial: round(trial[1], 6))
+    return model
 
 
 def score_toxicity(
@@ -140,7 +148,7 @@ def _segments(docs: DataFrame, lexicon: Lexicon, *columns: str) -> Column:
     return map_texts(lambda *arrays: shared.value.find_segments(*arrays), SEGMENTS, *columns)
 
 
-def _weigh_families(labelled: DataFrame, folder: str) -> DataFrame:
+def _weigh_families(labelled: DataFrame, store: Store) -> DataFrame:
     """Weigh each example by one over the median number of examples that share a MinHash value and label with it."""
 
     def min_hashes(texts: pa.Array) -> pa.Array:
@@ -149,16 +157,15 @@ def _weigh_families(labelled: DataFrame, folder: str) -> DataFrame:
         least = np.minimum.reduceat(mix_with(shingles, np.arange(_FAMILY_HASHES)[:, None]), first[worded], axis=1)
         return lists(np.repeat(worded, _FAMILY_HASHES), len(texts), least.T.reshape(-1).view(np.int64))
 
-    hashed = labelled.withColumn("hashes", map_texts(min_hashes, "array<bigint>", "text"))
-    examples = write_table(hashed, f"{folder}/examples")
+    examples = store(labelled.withColumn("hashes", map_texts(min_hashes, "array<bigint>", "text")))
     members = examples.selectExpr("doc_id", "explode(transform(hashes, value -> xxhash64(value, toxic))) AS family")
     sizes = with_group_totals(members, "family", ["doc_id"], size=(F.count, "family"))
-    weights = write_table(aggregate(sizes, ["doc_id"], "1 / median(size) AS weight"), f"{folder}/weights")
+    weights = store(aggregate(sizes, ["doc_id"], "1 / median(size) AS weight"))
     weighted = examples.join(broadcast_if_small(weights), "doc_id", "left")
     return weighted.selectExpr("text", "toxic", "coalesce(weight, 1D) AS weight")
 
 
-def _count_lexicon(examples: DataFrame, settings: ToxicitySettings) -> Lexicon:
+def _count_lexicons(examples: DataFrame, settings: ToxicitySettings) -> list[Lexicon]:
     """Count each feature once per example, so that a word repeated in a single text proves nothing."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,10 +188,18 @@ def _count_lexicon(examples: DataFrame, settings: ToxicitySettings) -> Lexicon:
         toxic, clean = F.col("toxic"), F.greatest(F.col("clean") - 1, F.lit(1e-12))
         rate = toxic / (toxic + clean)
         deviance = 2 * (toxic * F.ln(rate / share) + clean * F.ln(clean / (toxic + clean) / (1 - share)))
-        telling = counts.where((rate > share) & (deviance >= settings.min_z**2))
+        telling = counts.where((rate > share) & (deviance >= min(settings.z_scores) ** 2))
         table = telling.orderBy(deviance.desc(), "feature").limit(settings.max_features).toArrow()
     features, *by_class = (column.to_numpy() for column in table.columns)
-    return Lexicon(features.view(np.uint64), np.stack(by_class, axis=1), totals, settings.prior, settings.min_z)
+    counted = features.view(np.uint64), np.stack(by_class, axis=1), totals
+    return [Lexicon(*counted, settings.prior, min_z) for min_z in settings.z_scores]
+
+
+def _calibrate(lexicon: Lexicon, examples: DataFrame) -> tuple[ToxicityModel, float]:
+    """A model from the segments ``found`` in each example when it is left out, and its log loss on them."""
+    law = _fit_law(examples.where("NOT toxic"))
+    intercept, slope, loss = _fit_logistic(examples.withColumn("evidence", law.evidence(F.col("found"))))
+    return ToxicityModel(lexicon, law, intercept, slope), loss
 
 
 def _fit_law(clean: DataFrame) -> ExtremeValueLaw:
@@ -200,8 +215,8 @@ def _fit_law(clean: DataFrame) -> ExtremeValueLaw:
     return ExtremeValueLaw(n_segments / n_words * math.exp(decay * _TAIL_START), decay)
 
 
-def _fit_logistic(examples: DataFrame) -> tuple[float, float]:
-    """Intercept and slope by Newton's method on a histogram of the evidence, under a weak prior."""
+def _fit_logistic(examples: DataFrame) -> tuple[float, float, float]:
+    """Intercept, slope and log loss by Newton's method on a histogram of the evidence, under a weak prior."""
     binned = examples.withColumn("x", F.round(F.log1p("evidence") * _BINS_PER_UNIT) / _BINS_PER_UNIT)
     histogram = aggregate(binned, ["x"], "sum(if(toxic, weight, 0))", "sum(weight)")
     x, toxic, total = np.array(sorted(collect_bounded(histogram, _MAX_BINS, "bins of evidence"))).reshape(-1, 3).T
@@ -213,4 +228,6 @@ def _fit_logistic(examples: DataFrame) -> tuple[float, float]:
         curvature = (inputs.T * total * chance * (1 - chance)) @ inputs + precision * np.eye(2)
         step = np.linalg.solve(curvature, gradient)
         fitted -= step / max(1, 4 * np.abs(step).max())
-    return float(fitted[0]), max(float(fitted[1]), 0.0)
+    fitted[1] = max(fitted[1], 0)
+    logits = inputs @ fitted
+    return *fitted.tolist(), float((total * np.logaddexp(0, logits) - toxic * logits).sum())

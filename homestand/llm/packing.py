@@ -19,6 +19,7 @@ from homestand.frames import collect_bounded, literal_table
 from homestand.llm.arrays import map_texts
 from homestand.llm.grouping import shuffle_partitions
 from homestand.llm.shared import Shared
+from homestand.llm.tokenizer import encode_document
 from homestand.sources.storage import materialize
 
 _BUCKETS = "bucket int, shorter int, padded_length int, batch_size int, first_batch bigint"
@@ -48,7 +49,7 @@ def pack_documents(
     shared = Shared(docs.sparkSession, tokenizer)
 
     def count(texts: pa.Array) -> pa.Array:
-        return pa.array([len(_encode(shared.value, text)) for text in texts.to_pylist()], pa.int64())
+        return pa.array([len(encode_document(shared.value, text)) for text in texts.to_pylist()], pa.int64())
 
     return plan_batches(docs.select("doc_id", map_texts(count, "bigint", "text").alias("n_tokens")), settings)
 
@@ -91,11 +92,12 @@ def collate_batches(plan: DataFrame, docs: DataFrame, tokenizer: tiktoken.Encodi
     shared = Shared(docs.sparkSession, tokenizer)
 
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array([_encode(shared.value, text) for text in texts.to_pylist()], pa.list_(pa.int32()))
+        return pa.array([encode_document(shared.value, text) for text in texts.to_pylist()], pa.list_(pa.int32()))
 
-    places = plan.groupBy(F.col("doc_id").alias("placed_id")).agg(F.collect_list(F.struct("*")).alias("places"))
-    texts = docs.select("doc_id", "text").dropDuplicates(["doc_id"])
-    placed = texts.join(places, F.col("doc_id").eqNullSafe(F.col("placed_id")))
+    # Inside a struct, a null id joins like any other.
+    key = F.struct("doc_id").alias("key")
+    places = plan.groupBy(key).agg(F.collect_list(F.struct("*")).alias("places"))
+    placed = docs.select(key, "text").dropDuplicates(["key"]).join(places, "key")
     rows = placed.withColumn("tokens", map_texts(encode, "array<int>", "text")).selectExpr(
         f"""inline(transform(places, place -> struct(
             place.batch_id, place.padded_length, place.slot, place.n_tokens,
@@ -137,10 +139,6 @@ def optimal_bucket_lengths(histogram: Mapping[int, int], n_buckets: int) -> list
     return sorted(int(lengths[end]) for end in ends if end)
 
 
-def _encode(tokenizer: tiktoken.Encoding, text: str | None) -> list[int]:
-    return [*tokenizer.encode_ordinary(text or ""), tokenizer.eot_token]
-
-
 def _describe_buckets(histogram: Mapping[int, int], settings: PackingSettings) -> list[dict]:
     buckets, first_batch = [], 0
     edges = [0, *optimal_bucket_lengths(histogram, settings.n_buckets)]

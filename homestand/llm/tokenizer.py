@@ -1,7 +1,9 @@
 """A byte-level BPE tokenizer from a public rank file. Only the submitting machine needs to have the file."""
 
 import base64
+import itertools
 import os
+import re
 from pathlib import Path
 
 import tiktoken
@@ -9,6 +11,8 @@ import tiktoken
 # The pattern that byte-level BPE vocabularies cut text with before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _DEFAULT_FILE = "byte_bpe_50k.tiktoken"
+_RUN_CHARS = 2048
+_UNBROKEN = re.compile(r"\S++|\s++")
 
 
 def load_tokenizer(path: str | None = None) -> tiktoken.Encoding:
@@ -20,3 +24,18 @@ def load_tokenizer(path: str | None = None) -> tiktoken.Encoding:
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file.read_bytes().splitlines())}
     end_of_text = {"<|endoftext|>": max(ranks.values()) + 1}
     return tiktoken.Encoding(file.stem, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=end_of_text)
+
+
+def encode_document(tokenizer: tiktoken.Encoding, text: str | None) -> list[int]:
+    """The tokens of a whole text, null being empty, and an end-of-text token.
+
+    A run of thousands of characters with no white space, or of nothing else, is encoded piece by piece. It decodes
+    to the same text, and would otherwise take quadratic time or overflow the pattern's stack.
+    """
+    text = text or ""
+    cuts = [at for at in range(_RUN_CHARS, len(text), _RUN_CHARS) if _UNBROKEN.fullmatch(text, at - _RUN_CHARS, at)]
+    tokens = []
+    for start, stop in itertools.pairwise([0, *cuts, len(text)]):
+        tokens += tokenizer.encode_ordinary(text[start:stop])
+    tokens.append(tokenizer.eot_token)
+    return tokens

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from homestand.llm.packing import PackingSettings, collate_batches, optimal_bucket_lengths, pack_documents, plan_batches
-from homestand.llm.tokenizer import load_tokenizer
+from homestand.llm.tokenizer import encode_document, load_tokenizer
 from tests.llm.support import prose, table
 from tests.support import assert_rows, session_settings
 
@@ -71,6 +71,12 @@ def test_collated_batches_decode_to_the_whole_texts(spark, tokenizer):
     assert tokens == {n: [*tokenizer.encode_ordinary(text or ""), tokenizer.eot_token] for n, text in texts.items()}
 
 
+@pytest.mark.parametrize("piece", ["ba", " ", "\n", "😀"])
+def test_endless_runs_are_encoded_whole(tokenizer, piece):
+    text = f"start {piece * 1_100_000} end"
+    assert tokenizer.decode(encode_document(tokenizer, text)) == f"{text}<|endoftext|>"
+
+
 def test_no_documents_make_no_batches(spark, tokenizer):
     assert pack_documents(table(spark, []), tokenizer).collect() == []
 

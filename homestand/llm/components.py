@@ -5,36 +5,37 @@ from pyspark.sql import DataFrame
 
 from homestand.frames import aggregate
 from homestand.llm.grouping import lookup
-from homestand.sources.storage import materialize
+from homestand.sources.storage import Store
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, store: Store) -> DataFrame:
     """One row ``(id, root)`` for each linked id but the roots, where ``root`` is the smallest id it can reach.
 
     ``links`` has two columns of ids. Their order, repeats, loops and links with a null end mean nothing.
 
     This is the connect, shortcut and alter scheme of Liu and Tarjan (2019). In each pass every node takes its
     smallest neighbour as its parent. Its link to the parent jumps to the grandparent, and every other link
-    moves to the parents of its ends. Links never multiply and chains halve, until only stars are left.
+    moves to the parents of its ends. Links never multiply and chains halve, until only stars are left. Each
+    pass goes to ``store``, so a lost executor costs at most one.
     """
-    links = _stored(links)
-    while not (inner := _inner_nodes(links)).isEmpty():
+    links = store(_downward(links))
+    while not (inner := store(_inner_nodes(links))).isEmpty():
         of_id = lookup(links, inner.toDF("id", "id_parent"), "id")
         of_both = lookup(of_id, inner.toDF("root", "root_parent"), "root")
-        links = _stored(of_both.selectExpr("if(id_parent < root, id_parent, id)", "coalesce(root_parent, root)"))
+        moved = of_both.selectExpr("if(id_parent < root, id_parent, id)", "coalesce(root_parent, root)")
+        links = store(_downward(moved))
     return links
 
 
-def _stored(links: DataFrame) -> DataFrame:
-    downward = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS id", "least(a, b) AS root")
-    return materialize(downward.distinct(), "links")
+def _downward(links: DataFrame) -> DataFrame:
+    return links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS id", "least(a, b) AS root").distinct()
 
 
 def _inner_nodes(links: DataFrame) -> DataFrame:
     """The nodes that are neither the centre nor a tip of a star, with their parents."""
     ends = links.selectExpr("stack(2, id, root, root, id) AS (node, neighbour)")
     nodes = aggregate(ends, ["node"], "min(neighbour) AS parent", "count(*) AS degree")
-    return materialize(nodes.where("parent < node AND degree > 1").drop("degree"), "parents")
+    return nodes.where("parent < node AND degree > 1").drop("degree")
 
 
 def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:

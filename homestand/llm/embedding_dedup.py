@@ -25,7 +25,7 @@ from homestand.llm.components import connected_components, merge_roots
 from homestand.llm.grouping import lookup, with_group_totals
 from homestand.llm.shared import Shared
 from homestand.llm.tiles import Tile, compare_in_tiles
-from homestand.sources.storage import materialize
+from homestand.sources.storage import Store, materialize, temporary_tables
 
 # Rotated coordinates are rounded to whole multiples of 1 / _SCALE. Squared distances then stay below 2**24 and
 # are exact in single precision, so all tasks agree on which blocks propose a pair.
@@ -60,25 +60,24 @@ def find_similar_vectors(embeddings: DataFrame, settings: SubspaceSettings = Sub
     """
     rows = embeddings.selectExpr("bigint(vec_id) AS id", "embedding AS vector")
     usable = rows.selectExpr("id", f"if(id IS NOT NULL AND {_IS_USABLE}, vector, NULL) AS vector")
-    vectors = materialize(aggregate(usable, ["id"], "min(vector) AS vector"), "vectors")
-    grouped = with_group_totals(vectors, "vector", ["id"], original=(F.min, "id"), n_copies=(F.count, "vector"))
-    grouped = materialize(
-        grouped.selectExpr("id", "original", "n_copies", "if(id = original, vector, NULL) AS vector"), "originals"
-    )
-    found = materialize(_join_subspaces(grouped.where("vector IS NOT NULL").drop("original"), settings), "vector-links")
-    linked = aggregate(found, ["id"], "sum(n_links) AS n_others").join(
-        connected_components(found.select("id", "root")), "id", "left"
-    )
-    outcome = materialize(linked.withColumnRenamed("id", "original"), "vector-classes")
-    return lookup(grouped.drop("vector"), outcome, "original").selectExpr(
-        "id AS vec_id",
-        "coalesce(n_others, 0) + greatest(n_copies - 1, 0) AS n_links",
-        "if(n_copies = 0, id, coalesce(root, original)) AS component_id",
-        "id <=> component_id AS kept",
-    )
-
-
-def _join_subspaces(vectors: DataFrame, settings: SubspaceSettings) -> DataFrame:
+    with temporary_tables(embeddings.sparkSession) as store:
+        vectors = store(aggregate(usable, ["id"], "min(vector) AS vector"))
+        grouped = with_group_totals(vectors, "vector", ["id"], original=(F.min, "id"), n_copies=(F.count, "vector"))
+        grouped = store(grouped.selectExpr("id", "original", "n_copies", "if(id = original, vector, NULL) AS vector"))
+        found = store(_join_subspaces(grouped.where("vector IS NOT NULL").drop("original"), settings, store))
+        roots = connected_components(found.select("id", "root"), store)
+        linked = aggregate(found, ["id"], "sum(n_links) AS n_others").join(roots, "id", "left")
+        outcomes = lookup(grouped.drop("vector"), store(linked.withColumnRenamed("id", "original")), "original")
+        result = outcomes.selectExpr(
+            "id AS vec_id",
+            "coalesce(n_others, 0) + greatest(n_copies - 1, 0) AS n_links",
+            "if(n_copies = 0, id, coalesce(root, original)) AS component_id",
+            "id <=> component_id AS kept",
+        )
+        return materialize(result, "similar-vectors")
+
+
+def _join_subspaces(vectors: DataFrame, settings: SubspaceSettings, store: Store) -> DataFrame:
     """Per tile and linked vector, the links found there and one vector that they connect it to."""
     n_vectors, longest = vectors.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
     space = _Subspaces(math.ceil(longest / settings.block_dimensions), settings.block_dimensions, settings.threshold)
@@ -89,7 +88,7 @@ def _join_subspaces(vectors: DataFrame, settings: SubspaceSettings) -> DataFrame
         codes = np.rint(_SCALE * _unit_vectors(batch, space.dimensions) @ rotation.value).astype(np.int16)
         return pa.FixedSizeListArray.from_arrays(codes.reshape(-1), space.dimensions).cast(pa.list_(pa.int16()))
 
-    coded = materialize(vectors.withColumn("code", F.arrow_udf(rotate, "array<smallint>")("vector")), "rotated")
+    coded = store(vectors.withColumn("code", F.arrow_udf(rotate, "array<smallint>")("vector")))
     part_size = max(settings.tile_values // space.dimensions, 1)
     cuts = _grid_cuts(coded, space, n_halvings=(max(n_vectors - 1, 0) // part_size).bit_length())
 
@@ -98,10 +97,9 @@ def _join_subspaces(vectors: DataFrame, settings: SubspaceSettings) -> DataFrame
             for start in range(0, len(batch), _PLACED_AT_ONCE):
                 yield from space.place(batch.slice(start, _PLACED_AT_ONCE), cuts)
 
-    members = coded.select("id", "code").mapInArrow(place, "group bigint, id bigint, is_host boolean")
-    return compare_in_tiles(
-        members.withColumn("load", F.lit(1)), coded, part_size, space.link, "id bigint, root bigint, n_links bigint"
-    )
+    placed = coded.select("id", "code").mapInArrow(place, "group bigint, id bigint, is_host boolean")
+    members = store(placed.withColumn("load", F.lit(1)))
+    return compare_in_tiles(members, coded, part_size, space.link, "id bigint, root bigint, n_links bigint")
 
 
 def _grid_cuts(coded: DataFrame, space: "_Subspaces", n_halvings: int) -> list[np.ndarray]:

@@ -22,7 +22,7 @@ from homestand.llm.darts import band_keys, dart_minhash
 from homestand.llm.grouping import broadcast_if_small, lookup, with_group_totals
 from homestand.llm.tiles import Tile, compare_in_tiles
 from homestand.llm.words import Bags, to_bags, unicode_words
-from homestand.sources.storage import materialize
+from homestand.sources.storage import Store, materialize, temporary_tables
 
 # The weight of a shingle that occurs so many times. Logarithms keep one repeated line from deciding a match.
 WEIGHTINGS = {
@@ -89,18 +89,20 @@ def drop_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = Near
 
 def _duplicates(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """``(id, root)`` for every document that is not the first of its class."""
-    texts = docs.selectExpr("bigint(doc_id) AS id", "coalesce(text, '') AS text").where("id IS NOT NULL")
-    sketches = materialize(_sketch(texts, settings), "sketches")
-    originals = with_group_totals(sketches.select("id", "digest"), "digest", ["id"], root=(F.min, "id"))
-    copies = materialize(originals.where("root < id"), "copies")
-    buckets = _shared_buckets(sketches.join(broadcast_if_small(copies), ["id", "digest"], "left_anti"))
-    candidate_ids = broadcast_if_small(materialize(buckets.select("id").distinct(), "candidate-ids"))
-    candidates = materialize(texts.join(candidate_ids, "id", "left_semi").distinct(), "candidates")
-
-    with_first = buckets.selectExpr("first AS group", "id", "id = first AS is_host", "load").distinct()
-    classes = connected_components(_links(with_first, candidates, settings))
-    late_links = _links(_unsettled(buckets, classes), candidates, settings)
-    return connected_components(classes.union(late_links).union(copies.select("id", "root")))
+    texts = docs.selectExpr("bigint(doc_id) AS id", "make_valid_utf8(coalesce(text, '')) AS text").dropna(subset="id")
+    with temporary_tables(docs.sparkSession) as store:
+        sketches = store(_sketch(texts, settings))
+        originals = with_group_totals(sketches.select("id", "digest"), "digest", ["id"], root=(F.min, "id"))
+        copies = store(originals.where("root < id"))
+        buckets = store(_shared_buckets(sketches.join(broadcast_if_small(copies), ["id", "digest"], "left_anti")))
+        candidate_ids = broadcast_if_small(store(buckets.select("id").distinct()))
+        candidates = store(texts.join(candidate_ids, "id", "left_semi").distinct())
+
+        with_first = store(buckets.selectExpr("first AS group", "id", "id = first AS is_host", "load").distinct())
+        classes = connected_components(_links(with_first, candidates, settings), store)
+        late_links = _links(store(_unsettled(buckets, classes, store)), candidates, settings)
+        all_links = classes.union(late_links).union(copies.select("id", "root"))
+        return materialize(connected_components(all_links, store), "duplicates")
 
 
 def _sketch(texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
@@ -129,16 +131,16 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
         checksum=(F.sum, F.hash("id")),
     )
     shared = members.where("first < last").selectExpr("xxhash64(first, last, checksum) AS group", "first", "id", "load")
-    return materialize(shared.distinct(), "buckets")
+    return shared.distinct()
 
 
-def _unsettled(buckets: DataFrame, classes: DataFrame) -> DataFrame:
+def _unsettled(buckets: DataFrame, classes: DataFrame, store: Store) -> DataFrame:
     """The members of buckets that hold several classes besides their first document, which has met them all."""
     members = buckets.where("id > first").join(broadcast_if_small(classes), "id", "left")
     members = members.withColumn("root", F.coalesce("root", "id"))
     loads = aggregate(members, ["group", "root"], "sum(load) AS load")
     mixed = aggregate(loads, ["group"], "max(struct(load, root)).root AS largest", "count(*) AS n_classes")
-    largest = materialize(mixed.where("n_classes > 1").drop("n_classes"), "mixed-buckets")
+    largest = store(mixed.where("n_classes > 1").drop("n_classes"))
     return (
         lookup(members, largest, "group")
         .where("largest IS NOT NULL")

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homestand.llm.grouping import shuffle_partitions, with_group_totals
-from homestand.sources.storage import materialize
 
 # Tile (i, j) has host part i on its left. On its right is host part j or, beyond the hosts, a part of the guests.
 # The first guest part takes the free right side of the diagonal tile, so that a small group is a single tile.
@@ -42,12 +41,12 @@ def compare_in_tiles(
 ) -> DataFrame:
     """Let each host of a group meet every other member of it in exactly one tile. Guests do not meet guests.
 
-    ``members`` has the columns ``(group, id, is_host, load)``, and ``payloads`` has what ``compare`` needs
+    ``members`` is a stored table of ``(group, id, is_host, load)``, and ``payloads`` has what ``compare`` needs
     to know of each ``id``. Hosts and guests are hashed into parts of about ``part_load``, and a tile holds two
     parts, so a group of any size is spread over tasks of bounded memory and its pairs never become rows.
     """
     loads = with_group_totals(
-        materialize(members, "members"),
+        members,
         "group",
         ["id"],
         hosts=(F.sum, F.expr("if(is_host, load, 0)")),

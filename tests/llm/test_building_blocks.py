@@ -14,6 +14,7 @@ from homestand.llm.components import connected_components
 from homestand.llm.grouping import lookup, with_group_totals
 from homestand.llm.tiles import compare_in_tiles
 from homestand.llm.words import ascii_words, to_bags, unicode_words
+from homestand.sources.storage import temporary_tables
 from tests.llm.support import smallest_reachable, table
 from tests.support import assert_rows, session_settings
 
@@ -68,7 +69,8 @@ def test_components_of_a_shuffled_chain_an_upside_down_star_and_a_random_graph(s
     chain = draws.sample(range(60), 60)
     links = [*zip(chain, chain[1:]), *((199, tip) for tip in range(100, 199))]
     links += [(draws.randrange(200, 300), draws.randrange(200, 300)) for _ in range(70)]
-    found = connected_components(table(spark, [*links, *links, (5, None)], "a bigint, b bigint"))
+    with temporary_tables(spark) as store:
+        found = connected_components(table(spark, [*links, *links, (5, None)], "a bigint, b bigint"), store).collect()
     assert_rows(found, [(each, root) for each, root in smallest_reachable(range(300), links).items() if root < each])
 
 

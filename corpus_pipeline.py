@@ -1,17 +1,18 @@
 """From raw documents to training batches: drop what is toxic, repeated or from a benchmark, redact secrets, and pack.
 
 Run it with ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT``. ``DATA_DIR`` holds the tables ``documents``,
-``labels`` and ``benchmark``.
+``labels`` and ``benchmark``, and ``OUTPUT`` gets one row of padded token ids per batch.
 """
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homestand.llm.decontamination import drop_contaminated
 from homestand.llm.near_dedup import drop_near_duplicates
-from homestand.llm.packing import pack_documents
+from homestand.llm.packing import collate_batches, pack_documents
 from homestand.llm.queries import is_held_out
 from homestand.llm.secret_examples import starter_forest
 from homestand.llm.secret_scan import redact_secrets
@@ -61,17 +62,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages in order. Each result is stored in shared scratch space, and the next stage reads it."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+def run_stages(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
+    """Each stage's result by its name. It is stored in shared scratch space, and the next stage reads it there."""
+    results, docs = {}, read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+        results[name] = docs = materialize(stage(spark, docs, sf_dir), name)
+    return results
 
 
-if __name__ == "__main__":
-    parser = argparse.ArgumentParser(description="Turn a table of documents into a plan of training batches.")
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The batch and slot of every sequence of the cleaned documents."""
+    return run_stages(spark, sf_dir)["packing"]
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn a table of documents into batches of token ids.")
     parser.add_argument("data_dir", help="folder of Parquet tables")
-    parser.add_argument("output", help="new folder for the plan")
-    arguments = parser.parse_args()
-    run(session_builder().getOrCreate(), arguments.data_dir).write.parquet(arguments.output)
+    parser.add_argument("output", help="new folder for the batches")
+    arguments = parser.parse_args(argv)
+    tokenizer = load_tokenizer()
+    results = run_stages(session_builder().getOrCreate(), arguments.data_dir)
+    collate_batches(results["packing"], results["secret_scan"], tokenizer).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

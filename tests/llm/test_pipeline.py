@@ -58,6 +58,17 @@ def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_dir).collect() == []
 
 
+@needs_tokenizer
+def test_the_command_writes_token_ids_even_of_text_that_is_not_utf8(spark, tmp_path):
+    data_dir = _write_tables(spark, tmp_path, labels=[(n, 1, 0) for n in range(4)], benchmark=[])
+    # Near copies of one text that is corrupted on purpose.
+    broken = f"concat('{prose(1, 80)} ', string(X'ff'), ' ', id) AS text"
+    spark.range(4).selectExpr("id AS doc_id", broken).write.parquet(table_path(data_dir, "documents"))
+    corpus_pipeline.main([data_dir, str(tmp_path / "batches")])
+    [[tokens]] = [batch.token_ids for batch in spark.read.parquet(str(tmp_path / "batches")).collect()]
+    assert load_tokenizer().decode(tokens) == f"{prose(1, 80)} \ufffd 0<|endoftext|>"
+
+
 def test_contamination_of_the_sample_matches_sql(spark):
     data_dir = sample_dir("sf0.001")
     with duckdb.connect() as connection:

@@ -48,7 +48,7 @@ def test_the_tree_does_not_depend_on_partitioning(examples, models):
 
 
 def test_subtracting_siblings_changes_no_tree(examples, models, monkeypatch):
-    boosting = BoostSettings(n_trees=3, max_depth=3, trees_per_step=3)
+    boosting = BoostSettings(n_trees=3, max_depth=3)
     boosted = fit_boosted_trees(examples, boosting)
     monkeypatch.setattr(growth, "MIN_GAMES_TO_STORE_LEVELS", 0)
     assert fit_tree(examples).trees == models.trees

@@ -1,11 +1,12 @@
 """Classes of near-duplicate documents, from banded DartMinHash signatures and exact similarity.
 
-Documents that agree in a band of their signatures share a bucket. The result is what comparing all pairs of every
-bucket would give, but it is reached in three steps so that a large group of copies costs only its size:
+Documents that agree in a band of their signatures share a bucket. No link between two members of a bucket is lost,
+but they are found in steps, so that a large group of copies costs only its size:
 
 1. Equal texts are linked by their digest, and only one of them goes on.
 2. Each document of a bucket is compared with the bucket's first. This settles nearly all buckets.
 3. Where a bucket still holds several classes, those outside its largest class are compared with all its members.
+   The members of buckets too crowded for that are first regrouped by an exact prefix filter.
 """
 
 from dataclasses import dataclass
@@ -16,23 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homestand.frames import aggregate
-from homestand.llm.arrays import expand, lists, map_texts, mix_with, structs
+from homestand.llm.arrays import lists, map_texts, structs
 from homestand.llm.components import connected_components, merge_roots
 from homestand.llm.darts import band_keys, dart_minhash
 from homestand.llm.grouping import broadcast_if_small, lookup, with_group_totals
+from homestand.llm.prefix_filter import prefix_groups
+from homestand.llm.shingles import Shingling
 from homestand.llm.tiles import Tile, compare_in_tiles
-from homestand.llm.words import Bags, to_bags, unicode_words
 from homestand.sources.storage import Store, materialize, temporary_tables
 
-# The weight of a shingle that occurs so many times. Logarithms keep one repeated line from deciding a match.
-WEIGHTINGS = {
-    "log": lambda times: np.log2(1.0 + times),
-    "count": lambda times: 1.0 * times,
-    "binary": lambda times: 1.0 * (times > 0),
-}
-
 _LOAD_PER_DOCUMENT = 512
-_MATRIX_COLUMNS = 1024
 _ROUNDING = 1e-12
 
 
@@ -45,27 +39,19 @@ class NearDuplicateSettings:
     """
 
     threshold: float = 0.8
-    shingle_words: int = 5
-    weighting: str = "log"
+    shingling: Shingling = Shingling()
     n_bands: int = 25
     rows_per_band: int = 5
     tile_shingles: int = 2**18
 
-    def __post_init__(self):
-        if self.weighting not in WEIGHTINGS:
-            raise ValueError(f"weighting must be one of {sorted(WEIGHTINGS)}")
-
-    def bags(self, texts: pa.Array) -> Bags:
-        return to_bags(*unicode_words(texts).shingles(self.shingle_words))
-
 
 def find_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings()) -> DataFrame:
     """For each row of ``(doc_id, text)``, its ``class_id`` and whether it is ``kept``.
 
     A class is all documents that links connect. Its id is its smallest ``doc_id``, and that document is kept.
-    Words ignore case and punctuation. A text shorter than a shingle is one shingle, and a text without words is
-    linked only to equal texts, null being empty. Rows that share an id are one document, linked through any of
-    their texts. A row without an id is linked to nothing and kept.
+    Texts of any length are read whole. A text without words is linked only to equal texts, null being empty. Rows
+    that share an id are one document, linked through any of their texts. A row without an id is linked to nothing
+    and kept.
     """
     duplicates = _duplicates(docs, settings).toDF("doc_id", "root")
     return (
@@ -100,15 +86,15 @@ def _duplicates(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
 
         with_first = store(buckets.selectExpr("first AS group", "id", "id = first AS is_host", "load").distinct())
         classes = connected_components(_links(with_first, candidates, settings), store)
-        late_links = _links(store(_unsettled(buckets, classes, store)), candidates, settings)
+        late_links = _links(_unsettled(buckets, classes, candidates, settings, store), candidates, settings)
         all_links = classes.union(late_links).union(copies.select("id", "root"))
         return materialize(connected_components(all_links, store), "duplicates")
 
 
 def _sketch(texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     def sketch(batch: pa.Array) -> pa.Array:
-        bags = settings.bags(batch)
-        weights = WEIGHTINGS[settings.weighting](bags.times)
+        bags = settings.shingling.bags(batch)
+        weights = settings.shingling.weigh(bags.times)
         length = settings.n_bands * settings.rows_per_band
         keys = band_keys(dart_minhash(bags.text, bags.element, weights, len(batch), length), settings.rows_per_band)
         n_shingles = np.bincount(bags.text, bags.times, len(batch)).astype(np.int64)
@@ -134,53 +120,43 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
     return shared.distinct()
 
 
-def _unsettled(buckets: DataFrame, classes: DataFrame, store: Store) -> DataFrame:
-    """The members of buckets that hold several classes besides their first document, which has met them all."""
+def _unsettled(
+    buckets: DataFrame, classes: DataFrame, texts: DataFrame, settings: NearDuplicateSettings, store: Store
+) -> DataFrame:
+    """Groups in which all links between classes lie. A bucket's first document has met its members already."""
     members = buckets.where("id > first").join(broadcast_if_small(classes), "id", "left")
-    members = members.withColumn("root", F.coalesce("root", "id"))
-    loads = aggregate(members, ["group", "root"], "sum(load) AS load")
-    mixed = aggregate(loads, ["group"], "max(struct(load, root)).root AS largest", "count(*) AS n_classes")
-    largest = store(mixed.where("n_classes > 1").drop("n_classes"))
+    mixed = store(_mixed_groups(members.selectExpr("group", "id", "load", "coalesce(root, id) AS root"), store))
+    is_crowded = F.col("group_load") > settings.tile_shingles
+    if mixed.where(is_crowded).isEmpty():
+        return mixed
+    crowd = broadcast_if_small(store(aggregate(mixed.where(is_crowded), ["id", "root"], "max(load) AS load")))
+    regrouped = store(prefix_groups(texts.join(crowd, "id"), settings.shingling, settings.threshold, store))
+    return store(mixed.where(~is_crowded).unionByName(_mixed_groups(regrouped.join(crowd, "id"), store)))
+
+
+def _mixed_groups(members: DataFrame, store: Store) -> DataFrame:
+    """The members of groups that hold several classes. The hosts are those outside their group's largest class."""
+    groups = aggregate(
+        aggregate(members, ["group", "root"], "sum(load) AS load"),
+        ["group"],
+        "max(struct(load, root)).root AS largest",
+        "sum(load) AS group_load",
+        "count(*) AS n_classes",
+    )
     return (
-        lookup(members, largest, "group")
+        lookup(members, store(groups.where("n_classes > 1")), "group")
         .where("largest IS NOT NULL")
-        .selectExpr("group", "id", "root != largest AS is_host", "load")
+        .selectExpr("group", "id", "root", "root != largest AS is_host", "load", "group_load")
     )
 
 
 def _links(members: DataFrame, texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     def link(tile: Tile) -> pa.Table:
-        ids = tile.members["id"].to_numpy()
-        left, partner = np.nonzero(_similarities(tile, settings) >= settings.threshold - _ROUNDING)
+        ids, tile_texts = tile.members["id"].to_numpy(), tile.members["text"].combine_chunks()
+        similarities = settings.shingling.similarities(tile_texts, tile.n_left, tile.first_partner)
+        left, partner = np.nonzero(similarities >= settings.threshold - _ROUNDING)
         roots = np.arange(len(ids))
         merge_roots(roots, left, partner + tile.first_partner)
         return pa.table({"id": ids, "root": ids[roots]}).filter(ids != ids[roots])
 
     return compare_in_tiles(members, texts, settings.tile_shingles, link, "id bigint, root bigint")
-
-
-def _similarities(tile: Tile, settings: NearDuplicateSettings) -> np.ndarray:
-    """The exact weighted Jaccard similarity of each text on the left of a tile with each of its partners.
-
-    The n-th occurrence of a shingle is a feature that weighs what it adds to the shingle's weight. The sum of
-    the smaller weights of two texts is then the weight of their common features, which is a matrix product.
-    """
-    n_texts, weigh = len(tile.members), WEIGHTINGS[settings.weighting]
-    bags = settings.bags(tile.members["text"].combine_chunks())
-    entry, earlier = expand(bags.times)
-    text, weight = bags.text[entry], weigh(earlier + 1) - weigh(earlier)
-    totals = np.bincount(text, weight, n_texts)
-
-    _, feature, n_holders = np.unique(mix_with(bags.element[entry], earlier), return_inverse=True, return_counts=True)
-    is_common = (n_holders > 1) & (np.bincount(feature, text < tile.n_left) > 0)
-    cells = np.flatnonzero(is_common[feature])
-    cells = cells[np.argsort(feature[cells])]
-    column = (np.cumsum(is_common) - 1)[feature[cells]]
-
-    common = np.zeros((tile.n_left, n_texts - tile.first_partner))
-    for start in range(0, int(is_common.sum()), _MATRIX_COLUMNS):
-        some = slice(*np.searchsorted(column, [start, start + _MATRIX_COLUMNS]))
-        matrix = np.zeros((n_texts, column[some][-1] - start + 1))
-        matrix[text[cells[some]], column[some] - start] = weight[cells[some]]
-        common += np.sign(matrix[: tile.n_left]) @ matrix[tile.first_partner :].T
-    return common / (totals[: tile.n_left, None] + totals[tile.first_partner :] - common)

@@ -9,7 +9,10 @@ import pytest
 from homestand.llm import grouping, near_dedup
 from homestand.llm.arrays import mix
 from homestand.llm.darts import dart_minhash
-from homestand.llm.near_dedup import WEIGHTINGS, NearDuplicateSettings, drop_near_duplicates, find_near_duplicates
+from homestand.llm.near_dedup import NearDuplicateSettings, drop_near_duplicates, find_near_duplicates
+from homestand.llm.prefix_filter import prefix_groups
+from homestand.llm.shingles import WEIGHTINGS, Shingling
+from homestand.sources.storage import temporary_tables
 from tests.llm.support import prose, smallest_reachable, table
 from tests.support import assert_rows
 
@@ -45,8 +48,8 @@ def test_signatures_agree_as_often_as_the_weighted_jaccard_similarity(n_elements
 
 @pytest.mark.parametrize(
     ("settings", "broadcast_limit"),
-    [(NearDuplicateSettings(), 1000), (NearDuplicateSettings(weighting="count", tile_shingles=8000), 0)],
-    ids=["standard", "small tiles and no broadcasts"],
+    [(NearDuplicateSettings(), 1000), (NearDuplicateSettings(0.8, Shingling(5, "count"), tile_shingles=4000), 0)],
+    ids=["standard", "crowded buckets and no broadcasts"],
 )
 def test_classes_are_those_of_comparing_all_pairs(spark, monkeypatch, settings, broadcast_limit):
     monkeypatch.setattr(grouping, "MAX_BROADCAST_ROWS", broadcast_limit)
@@ -58,16 +61,28 @@ def test_classes_are_those_of_comparing_all_pairs(spark, monkeypatch, settings,
     texts += [" ".join(prose(7, 104).split()[:n]) for n in (104, 84)] + [prose(seed, 60) for seed in range(200, 220)]
     random.Random(0).shuffle(texts)
     found = find_near_duplicates(table(spark, enumerate(texts)), settings)
-    assert_rows(found, _classes_of_all_pairs(texts, settings.weighting))
+    assert_rows(found, _classes_of_all_pairs(texts, settings.shingling.weighting))
 
 
-def test_a_link_is_found_though_the_first_of_its_bucket_resembles_neither_end(spark, monkeypatch):
+@pytest.mark.parametrize("tile_shingles", [100, 2], ids=["small bucket", "crowded bucket"])
+def test_a_link_is_found_though_the_first_of_its_bucket_resembles_neither_end(spark, monkeypatch, tile_shingles):
     def one_bucket(texts, settings):
         return texts.selectExpr("id", "binary(text) AS digest", "1L AS load", "array(0L) AS bands")
 
     monkeypatch.setattr(near_dedup, "_sketch", one_bucket)
     texts = [prose(0, 100), *(_edited(prose(1 + n % 3, 100), n, 1) for n in range(7))]
-    assert_rows(find_near_duplicates(table(spark, enumerate(texts))), _classes_of_all_pairs(texts, "log"))
+    texts += [" ".join(prose(7, 104).split()[:n]) for n in (104, 84, 67)]
+    found = find_near_duplicates(table(spark, enumerate(texts)), NearDuplicateSettings(tile_shingles=tile_shingles))
+    assert_rows(found, _classes_of_all_pairs(texts, "log"))
+
+
+def test_a_swarm_of_distant_copies_and_a_common_passage_need_no_comparisons(spark):
+    base, passage = prose(1, 200), prose(2, 70)
+    docs = [(n, 0, _edited(base, n, 1)) for n in range(300)] + [(n, n, _edited(base, n, 8)) for n in range(300, 600)]
+    docs += [(n, n, f"{passage} {prose(n, 15)}") for n in range(600, 900)] + [(900, 900, f"{docs[300][2]} more")]
+    with temporary_tables(spark) as store:
+        groups = prefix_groups(table(spark, docs, "id bigint, root bigint, text string"), Shingling(), 0.8, store)
+        assert_rows(groups, [(300, 300), (300, 900)])
 
 
 def test_one_row_of_each_class_stays_whatever_the_texts(spark):

@@ -50,9 +50,10 @@ def approx_frequent_tokens(examples: DataFrame, min_share: float = 0.001) -> Dat
         f"approx_top_k_accumulate(token, {n_tracked}) AS sketch",
         "count(*) AS n",
     )
+    # Spark fails when it combines no sketches. With a grouping key, no sketches make no group.
     sketch = aggregate(
-        groups,
-        [],
+        groups.repartition(1).selectExpr("*", "0 AS everything"),
+        ["everything"],
         f"approx_top_k_estimate(approx_top_k_combine(sketch, {n_tracked}), {n_reported}) AS head",
         "sum(n) AS n_occurrences",
     )

@@ -13,6 +13,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from homestand.llm.grouping import broadcast_if_small
+from homestand.sources.storage import materialize
+
 _TURN = "struct<role: string, text: string>"
 _ESCAPE = "&"
 
@@ -168,48 +171,49 @@ def audit_conversations(parts: DataFrame, template: ChatTemplate = ChatTemplate(
     """Fingerprint each conversation from nothing but its formatted text and loss mask.
 
     ``turns_sha256`` covers role, line feed, text and line feed of each parsed turn, and ``loss_sha256`` the
-    ``loss_chars`` code points under the mask. SHA-256 cannot be merged from pieces, so the parts are parsed in
-    parallel but each conversation's recovered text passes through one row.
+    ``loss_chars`` code points under the mask. A conversation of one part is hashed where it lies. SHA-256 cannot
+    be merged from pieces, so the recovered text of a conversation of several parts has to meet in one row.
     """
-    formatted = F.col("formatted")
-    parsed = parts.withColumn("turns", template.parse(formatted))
-    recovered = F.struct(
-        F.isnull("part").alias("unnumbered"),
-        "part",
-        F.expr(r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '') AS transcript"),
-        template.masked_text(formatted, F.col("loss_spans")).alias("loss"),
+    divided = parts.groupBy(F.col("conv_id").alias("divided_id")).count().where("count > 1")
+    divided = broadcast_if_small(materialize(divided, "divided-conversations"))
+    formatted, is_divided = F.col("formatted"), F.col("count").isNotNull()
+    recovered = (
+        parts.select("conv_id", "part", "formatted", "loss_spans", template.parse(formatted).alias("turns"))
+        .withColumn("transcript", F.expr(r"array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '')"))
+        .withColumn("loss", template.masked_text(formatted, F.col("loss_spans")))
+        .join(divided, F.col("conv_id").eqNullSafe(F.col("divided_id")), "left")
     )
-    conversations = parsed.groupBy("conv_id").agg(
+
+    def digest(text: str) -> Column:
+        pieces = F.sort_array(F.collect_list(F.when(is_divided, F.struct(F.isnull("part"), "part", text))))[text]
+        return F.coalesce(F.max(F.when(~is_divided, F.sha2(text, 256))), F.sha2(F.array_join(pieces, ""), 256))
+
+    return recovered.groupBy("conv_id").agg(
         F.sum(F.size(F.array_compact("turns"))).alias("n_turns"),
+        digest("transcript").alias("turns_sha256"),
+        F.sum(F.length("loss")).alias("loss_chars"),
+        digest("loss").alias("loss_sha256"),
         F.sum(F.length(formatted)).alias("formatted_chars"),
-        F.sort_array(F.collect_list(recovered)).alias("parts"),
-    )
-    return conversations.selectExpr(
-        "conv_id",
-        "n_turns",
-        "sha2(array_join(parts.transcript, ''), 256) AS turns_sha256",
-        "bigint(length(array_join(parts.loss, ''))) AS loss_chars",
-        "sha2(array_join(parts.loss, ''), 256) AS loss_sha256",
-        "formatted_chars",
     )
 
 
 def _render_until_identical(source: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Try each way of escaping on the turns that have not yet come back from the parser unchanged."""
-    role, text, trial = F.col("role"), F.col("text"), F.col("trial")
-    comes_back = template.parse_turn(trial) == F.struct(role, text)
-    turns = source.withColumn("rendered", F.lit(None).cast("string"))
-    for escape in template.escapes():
-        attempt = template.render_turn(escape(role), escape(text))
-        turns = turns.withColumn("trial", F.when(F.isnull("rendered"), attempt))
-        turns = turns.withColumn("rendered", F.coalesce("rendered", F.when(comes_back, trial)))
+    """Render each turn with the mildest escaping under which it comes back from the parser unchanged."""
+    role, text = F.col("role"), F.col("text")
+
+    def attempt(escape: Callable[[Column], Column]) -> Column:
+        trial = F.array(template.render_turn(escape(role), escape(text)))
+        return F.get(F.filter(trial, lambda rendered: template.parse_turn(rendered) == F.struct(role, text)), 0)
+
+    failure = F.raise_error("a turn does not survive the template's round trip")
+    turns = source.withColumn("rendered", F.coalesce(*map(attempt, template.escapes()), failure))
     return turns.select(
         "conv_id",
         "part",
         "turn",
         (role == template.trained_role).alias("is_trained"),
         (F.col("rendered") != template.render_turn(role, text)).alias("is_escaped"),
-        F.coalesce("rendered", F.raise_error("a turn does not survive the template's round trip")).alias("rendered"),
+        "rendered",
     )
 
 

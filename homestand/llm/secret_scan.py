@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from homestand.frames import persisted
 from homestand.functions.sql import string_literal
+from homestand.llm.grouping import seeded_sample
+from homestand.operators.vocabulary import rank_tokens
 
 _PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]*+-----END [A-Z ]{0,30}PRIVATE KEY-----"
 _QUOTED_VALUE = r"""(?<=[=:] ?["'])[^\s"']{6,}+(?=["'])"""
@@ -57,8 +59,8 @@ def corpus_dictionary(docs: DataFrame, size: int = 20_000) -> list[str]:
     """The most frequent words of 4 to 12 letters in all texts, in lower case. Ties go to the earlier word."""
     pattern = rf"(?<!\p{{L}})\p{{L}}{{{_SHORTEST_WORD},{_LONGEST_WORD}}}+(?!\p{{L}})"
     words = docs.select(F.explode(F.regexp_extract_all("text", F.lit(pattern), 0)).alias("word"))
-    counts = words.groupBy(F.lower("word").alias("word")).count()
-    return [row.word for row in counts.orderBy(F.desc("count"), "word").limit(size).collect()]
+    counts = words.groupBy(F.lower("word").alias("token")).agg(F.count("*").alias("term_count"))
+    return [word for _, word in sorted(rank_tokens(counts, size).select("token_idx", "token").collect())]
 
 
 def fit_secret_forest(
@@ -77,7 +79,7 @@ def fit_secret_forest(
     dictionary = tuple(sorted({*dictionary, *CREDENTIAL_WORDS, *HARMLESS_WORDS, *SAMPLE_WORDS}))
     columns = ["candidate", "before", "after", "path"]
     usable = findings.select(*columns, "is_secret").where("candidate != '' AND is_secret IS NOT NULL")
-    sample = usable.orderBy(F.xxhash64(*columns, F.lit(seed)), *usable.columns).limit(max_findings)
+    sample = seeded_sample(usable, max_findings, seed)
     features = array_to_vector(F.expr(_features(*columns, dictionary)))
     with persisted(sample.select(features.alias("features"), F.expr("double(is_secret) AS label"))) as examples:
         if examples.isEmpty():

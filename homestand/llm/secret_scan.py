@@ -150,7 +150,7 @@ def _features(candidate: str, before: str, after: str, path: str, dictionary: It
     """SQL for the array of a candidate's features."""
 
     def share(pattern: str) -> str:
-        return f"regexp_count(c.value, {string_literal(pattern)}) / length(c.value)"
+        return f"1 - length(regexp_replace(c.value, {string_literal(pattern)}, '')) / length(c.value)"
 
     def holds(text: str, pattern: str) -> str:
         return f"double({text} RLIKE {string_literal(pattern)})"

@@ -29,6 +29,7 @@ _HARMLESS = [
     'password = "xxxxxxxxxxxx"',
     "order 4000123412341234 was shipped",
     "call badefi_gohuka_lemino for more",
+    f"a dump of {_HEX * 25_000} follows",
 ]
 
 

@@ -91,12 +91,14 @@ def _classify(page: Page) -> tuple[set[Element], set[Element]]:
     furniture, promoted, in_article = set(), set(), set()
     for element in page.elements[1:]:
         tag, attributes = element.tag, element.attributes()
-        names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
+        # The id of a heading only repeats its words.
+        names = f"{attributes.get('class', '')} {'' if tag in HEADINGS else attributes.get('id', '')}"
         words = {word.lower() for word in _NAME_WORD.findall(names)}
         if tag == "article" or element.parent in in_article:
             in_article.add(element)
-        # A name such as "has-sidebar", or a form, may wrap the whole page.
-        wraps_page = landmarks[element.index] and 2 * chars[element.index] > chars[0]
+        # A form, or a name such as "has-sidebar" or "category-social", may wrap the whole page or its article.
+        holds_landmark = landmarks[element.index] > (tag in _CONTENT_TAGS)
+        wraps_page = holds_landmark and (tag in _CONTENT_TAGS or 2 * chars[element.index] > chars[0])
         if (
             element.parent in furniture
             or tag in _FURNITURE_TAGS

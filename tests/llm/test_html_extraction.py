@@ -56,6 +56,11 @@ def test_a_wrapper_of_the_whole_page_is_not_furniture(wrapper):
     assert main_text(wrapper.format(f"<div>{_STORY}</div><div class=sidebar>Archive</div>")) == _STORY_TEXT
 
 
+def test_the_topics_of_an_article_do_not_make_it_furniture():
+    article = f'<article class="category-social">{_STORY}<h2 id="related-work">Related work</h2></article>'
+    assert main_text(f"{article}<nav>{_LINKS}</nav>") == f"{_STORY_TEXT}\n\nRelated work"
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [

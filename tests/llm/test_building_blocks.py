@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from homestand.llm import grouping
 from homestand.llm.components import connected_components
-from homestand.llm.grouping import lookup, with_group_totals
+from homestand.llm.grouping import lookup, seeded_sample, with_group_totals
 from homestand.llm.tiles import compare_in_tiles
 from homestand.llm.words import ascii_words, to_bags, unicode_words
 from homestand.sources.storage import temporary_tables
@@ -64,6 +64,12 @@ def test_a_lookup_is_a_left_join_on_both_sides_of_the_broadcast_limit(spark, mon
     assert_rows(found, [(key, n, {1: 10, 2: 20}.get(key)) for key, n in rows])
 
 
+def test_a_sample_is_bounded_and_does_not_depend_on_partitioning(spark):
+    sample = seeded_sample(spark.range(10_000), 400).collect()
+    assert 340 < len(sample) <= 400 and seeded_sample(spark.range(10_000).repartition(7), 400).collect() == sample
+    assert seeded_sample(spark.range(400), 400).count() == 400
+
+
 def test_components_of_a_shuffled_chain_an_upside_down_star_and_a_random_graph(spark):
     draws = random.Random(1)
     chain = draws.sample(range(60), 60)

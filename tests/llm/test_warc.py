@@ -9,7 +9,7 @@ import zstandard
 
 from homestand.llm import grouping
 from homestand.llm.warc import decode_archives, payload_index, read_warc
-from homestand.llm.warc_writer import page_id_of, write_warc
+from homestand.llm.warc_writer import _publish_archive, page_id_of, write_warc
 from tests.llm.support import prose, table
 from tests.support import assert_rows
 
@@ -77,6 +77,21 @@ def test_an_archive_is_a_trained_dictionary_and_then_one_frame_per_record(spark,
     assert len(records) == 200 and all(record.startswith(b"WARC/1.1\r\n") for record in records)
 
 
+def test_a_task_that_dies_or_runs_twice_leaves_each_record_once(spark, tmp_path):
+    records = [_record(os.urandom(100_000)) for _ in range(20)]
+
+    def dying():
+        yield from records[:15]
+        raise OSError("stopped by the test")
+
+    with pytest.raises(OSError, match="stopped"):
+        _publish_archive(dying(), tmp_path.as_uri(), "part-0.warc.zst")
+    assert read_warc(spark, str(tmp_path)).isEmpty()
+    for _ in range(2):
+        _publish_archive(iter(records), tmp_path.as_uri(), "part-0.warc.zst")
+    assert_rows(read_warc(spark, str(tmp_path)).groupBy("error").count(), [(None, 20)])
+
+
 def test_no_pages_make_an_empty_folder_of_archives(spark, tmp_path):
     assert write_warc(table(spark, [], _PAGES), str(tmp_path / "out")) == 0
     assert payload_index(read_warc(spark, str(tmp_path / "out"))).isEmpty()

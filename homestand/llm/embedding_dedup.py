@@ -1,9 +1,9 @@
 """Classes of nearly parallel vectors, by a pigeonhole join over subspaces that misses no pair.
 
 Unit vectors with a cosine of ``t`` are ``2 - 2t`` apart in squared distance. If their coordinates are cut into
-``m`` blocks, at least one block holds no more than an ``m``-th of that. So each block is range-joined on a grid
-under its share of the budget, and the candidates are verified with the whole vectors. A random rotation first
-spreads the variance, so that all blocks are equally selective.
+``m`` blocks, at least one block holds no more than an ``m``-th of that. So each block is range-joined under its
+share of the budget, on a coarse grid between tasks and a fine one within each, and the candidates are verified with
+the whole vectors. A random rotation first spreads the variance, so that all blocks are equally selective.
 
 A pair belongs to the first block that proposes it, which lets tasks count links without ever listing them.
 """
@@ -30,9 +30,13 @@ from homestand.sources.storage import Store, materialize, temporary_tables
 # Rotated coordinates are rounded to whole multiples of 1 / _SCALE. Squared distances then stay below 2**24 and
 # are exact in single precision, so all tasks agree on which blocks propose a pair.
 _SCALE = 2000
+_FINE_CELL_SIZE = 256
 _STRIPE_PAIRS = 2**20
 _PLACED_AT_ONCE = 1024
 
+# Two lists of a tile's members, and a matrix that marks some of their pairs.
+_Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 _IS_USABLE = """exists(vector, x -> x != 0)
     AND forall(vector, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) != double('infinity'))"""
 
@@ -41,7 +45,7 @@ _IS_USABLE = """exists(vector, x -> x != 0)
 class SubspaceSettings:
     """Vectors are linked at a cosine of ``threshold`` or more. The other settings change only the cost.
 
-    A task compares about ``tile_values`` components with as many at a time, and the grid is made just fine enough
+    A task compares about ``tile_values`` components with as many at a time, and the coarse grid is just fine enough
     for an average cell to be that large.
     """
 
@@ -90,7 +94,7 @@ def _join_subspaces(vectors: DataFrame, settings: SubspaceSettings, store: Store
 
     coded = store(vectors.withColumn("code", F.arrow_udf(rotate, "array<smallint>")("vector")))
     part_size = max(settings.tile_values // space.dimensions, 1)
-    cuts = _grid_cuts(coded, space, n_halvings=(max(n_vectors - 1, 0) // part_size).bit_length())
+    cuts = _grid_cuts(coded, _slices_per_axis(n_vectors, part_size, space.width) * space.n_blocks)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,12 +106,11 @@ def _join_subspaces(vectors: DataFrame, settings: SubspaceSettings, store: Store
     return compare_in_tiles(members, coded, part_size, space.link, "id bigint, root bigint, n_links bigint")
 
 
-def _grid_cuts(coded: DataFrame, space: "_Subspaces", n_halvings: int) -> list[np.ndarray]:
+def _grid_cuts(coded: DataFrame, slices: list[int]) -> list[np.ndarray]:
     """For each coordinate, cuts into slices of about equal count. Rotated coordinates are close to normal."""
     moments = aggregate(coded.selectExpr("posexplode(code)"), ["pos"], "avg(col)", "stddev_pop(col)")
     cuts = []
-    for position, mean, deviation in sorted(collect_bounded(moments, space.dimensions, "coordinates")):
-        n_slices = 2 ** len(range(position % space.width, n_halvings, space.width))
+    for (_, mean, deviation), n_slices in zip(sorted(collect_bounded(moments, len(slices), "coordinates")), slices):
         spread = NormalDist(mean, max(deviation, 1))
         cuts.append(np.array([spread.inv_cdf(i / n_slices) for i in range(1, n_slices)]).round())
     return cuts
@@ -131,22 +134,9 @@ class _Subspaces:
 
     def place(self, batch: pa.RecordBatch, cuts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         """In each block, a vector is a host of its own cell and a guest of every earlier cell within the budget."""
-        ids, codes, radius = batch["id"].to_numpy(), self._codes(batch["code"]), math.sqrt(self.budget) + 1
+        ids, codes = batch["id"].to_numpy(), self._codes(batch["code"])
         for block in range(self.n_blocks):
-            row, home = np.arange(len(ids)), np.zeros(len(ids), np.int64)
-            cell, distance = home, np.zeros(len(ids))
-            for position in range(block * self.width, (block + 1) * self.width):
-                inner, values = cuts[position], codes[:, position]
-                walls = np.concatenate([[-np.inf], inner, [np.inf]])
-                low, own, high = (np.searchsorted(inner, values + step, "right") for step in (-radius, 0, radius))
-                source, offset = expand((high - low + 1)[row])
-                row = row[source]
-                reached = low[row] + offset
-                gap = np.maximum(walls[reached] - values[row], values[row] - walls[reached + 1]).clip(min=0)
-                distance = distance[source] + gap**2
-                near = distance <= self.budget
-                row, cell, distance = row[near], (cell[source] * (len(inner) + 1) + reached)[near], distance[near]
-                home = home * (len(inner) + 1) + own
+            home, row, cell = _cells_in_range(codes[:, block], cuts[block * self.width :], self.budget)
             members = {"group": cell * self.n_blocks + block, "id": ids[row], "is_host": cell == home[row]}
             yield pa.record_batch(members).filter(cell <= home[row])
 
@@ -160,28 +150,71 @@ class _Subspaces:
             merge_roots(roots, left[rows], right[columns])
         return pa.table({"id": ids, "root": ids[roots], "n_links": n_links}).filter(n_links > 0)
 
-    def _links(self, tile: Tile) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Stripe by stripe, two lists of members and which of their pairs are links that belong to this block."""
+    def _links(self, tile: Tile) -> Iterator[_Pairs]:
+        """The tile's candidates that reach the threshold and that no earlier block proposes."""
         block = tile.group % self.n_blocks
         units = _unit_vectors(tile.members["vector"].combine_chunks(), self.dimensions)
-        codes = self._codes(tile.members["code"].combine_chunks()).reshape(-1, self.n_blocks, self.width)
-        queries, points = _lifted(codes[:, block])
-        stripe = max(_STRIPE_PAIRS // len(units), 1)
-        for start in range(0, tile.n_left, stripe):
-            left = np.arange(start, min(start + stripe, tile.n_left))
-            first = max(tile.first_partner, start + 1)
-            in_range = queries[left] @ points[:, first:] <= self.budget
-            left, right, pairs = _occupied(left, np.arange(first, len(units)), in_range)
-            pairs &= (left[:, None] < right) & (units[left] @ units[right].T >= self.threshold)
+        codes = self._codes(tile.members["code"].combine_chunks())
+        for left, right, pairs in _range_join(codes[:, block], tile, self.budget):
+            pairs &= units[left] @ units[right].T >= self.threshold
             for earlier in range(block):
                 if not pairs.any():
                     break
                 left, right, pairs = _occupied(left, right, pairs)
-                pairs &= _lifted(codes[left, earlier])[0] @ _lifted(codes[right, earlier])[1] > self.budget
-            yield _occupied(left, right, pairs)
+                pairs &= _squared_distances(codes[left, earlier], codes[right, earlier]) > self.budget
+            if pairs.any():
+                yield _occupied(left, right, pairs)
 
     def _codes(self, codes: pa.Array) -> np.ndarray:
-        return codes.flatten().to_numpy().reshape(-1, self.dimensions).astype(np.float32)
+        return codes.flatten().to_numpy().reshape(-1, self.n_blocks, self.width).astype(np.float32)
+
+
+def _slices_per_axis(n_points: int, cell_size: int, n_axes: int) -> list[int]:
+    """Halve the axes in turn until an average cell holds at most ``cell_size`` points."""
+    n_halvings = (max(n_points - 1, 0) // cell_size).bit_length()
+    return [2 ** len(range(axis, n_halvings, n_axes)) for axis in range(n_axes)]
+
+
+def _cells_in_range(points: np.ndarray, cuts: list[np.ndarray], budget: int) -> tuple[np.ndarray, ...]:
+    """Each point's own cell of a grid, and every pair of a point and a cell within a squared distance of it."""
+    radius = math.sqrt(budget) + 1
+    row, home = np.arange(len(points)), np.zeros(len(points), np.int64)
+    cell, distance = home, np.zeros(len(points))
+    for values, inner in zip(points.T, cuts):
+        if not len(inner):
+            continue
+        walls = np.concatenate([[-np.inf], inner, [np.inf]])
+        low, own, high = (np.searchsorted(inner, values + step, "right") for step in (-radius, 0, radius))
+        source, offset = expand((high - low + 1)[row])
+        row = row[source]
+        reached = low[row] + offset
+        gap = np.maximum(walls[reached] - values[row], values[row] - walls[reached + 1]).clip(min=0)
+        distance = distance[source] + gap**2
+        near = distance <= budget
+        row, cell, distance = row[near], (cell[source] * (len(inner) + 1) + reached)[near], distance[near]
+        home = home * (len(inner) + 1) + own
+    return home, row, cell
+
+
+def _range_join(points: np.ndarray, tile: Tile, budget: int) -> Iterator[_Pairs]:
+    """Each pair of a tile within a squared distance, once, by a fine grid that starts on the last axes."""
+    n_points, own = len(points), points[: tile.n_left]
+    slices = reversed(_slices_per_axis(tile.n_left, _FINE_CELL_SIZE, points.shape[1]))
+    cuts = [np.sort(values)[np.arange(1, n) * tile.n_left // n] for values, n in zip(own.T, slices)]
+    home, row, cell = _cells_in_range(points, cuts, budget)
+    # Of two members on the left, the one that ranks lower looks for the other. All on the right rank above them.
+    rank = home * n_points + np.arange(n_points)
+    rank[tile.n_left :] = np.iinfo(np.int64).max
+    wanted = np.flatnonzero((row >= tile.first_partner) & (rank[row] >= cell * n_points))
+    wanted = wanted[np.argsort(cell[wanted])]
+    row, cell = row[wanted], cell[wanted]
+    for occupied in np.unique(home[: tile.n_left]):
+        hosts = np.flatnonzero(home[: tile.n_left] == occupied)
+        visitors = row[slice(*np.searchsorted(cell, [occupied, occupied + 1]))]
+        for stripe in np.array_split(hosts, len(hosts) * len(visitors) // _STRIPE_PAIRS + 1):
+            in_range = _squared_distances(points[stripe], points[visitors]) <= budget
+            left, right, pairs = _occupied(stripe, visitors, in_range)
+            yield _occupied(left, right, pairs & (rank[left, None] < rank[right]))
 
 
 def _unit_vectors(vectors: pa.Array, dimensions: int) -> np.ndarray:
@@ -192,14 +225,14 @@ def _unit_vectors(vectors: pa.Array, dimensions: int) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _lifted(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Points as rows and as columns with two more coordinates, so that their product is their squared distance."""
-    squares = (points**2).sum(axis=1, keepdims=True)
-    ones = np.ones_like(squares)
-    return np.hstack([-2 * points, squares, ones]), np.hstack([points, ones, squares]).T.copy()
+def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """With their squared lengths as two more coordinates, one matrix product gives the distances of all points."""
+    rows = np.column_stack([-2 * left, (left**2).sum(axis=1), np.ones(len(left), left.dtype)])
+    columns = np.column_stack([right, np.ones(len(right), right.dtype), (right**2).sum(axis=1)])
+    return rows @ columns.T
 
 
-def _occupied(left: np.ndarray, right: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _occupied(left: np.ndarray, right: np.ndarray, pairs: np.ndarray) -> _Pairs:
     """Leave out the rows and columns of a matrix of pairs that hold none."""
     rows, columns = np.flatnonzero(pairs.any(axis=1)), np.flatnonzero(pairs.any(axis=0))
     return left[rows], right[columns], pairs[:, columns][rows]

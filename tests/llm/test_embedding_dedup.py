@@ -3,7 +3,8 @@ import math
 import numpy as np
 import pytest
 
-from homestand.llm.embedding_dedup import SubspaceSettings, find_similar_vectors
+from homestand.llm.embedding_dedup import SubspaceSettings, _range_join, find_similar_vectors
+from homestand.llm.tiles import Tile
 from tests.llm.support import smallest_reachable, table
 from tests.support import assert_rows
 
@@ -37,6 +38,16 @@ def test_links_and_components_are_those_of_comparing_all_pairs(spark, dimensions
     assert_rows(found, [(n, int(linked[n].sum()), root, root == n) for n, root in roots.items()])
 
 
+@pytest.mark.parametrize(("n_left", "is_diagonal"), [(2500, True), (2500, False), (3000, True), (0, True)])
+def test_the_fine_grid_gives_each_pair_in_range_once(n_left, is_diagonal):
+    points = np.random.default_rng(0).integers(-40, 40, (3000, 3))
+    near = sum((axis[:, None] - axis) ** 2 for axis in points.T) <= 25
+    tile = Tile(0, None, n_left, is_diagonal)
+    expected = [(a, b) for a, b in np.argwhere(near[:n_left]).tolist() if b >= max(a + 1, tile.first_partner)]
+    found = _range_join(points.astype(np.float32), tile, 25)
+    assert sorted(tuple(sorted((a[i], b[j]))) for a, b, pairs in found for i, j in np.argwhere(pairs)) == expected
+
+
 def test_unusable_vectors_link_with_nothing_not_even_their_copies(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [*enumerate(unusable), (20, [1e-200]), (20, [1e-200]), (21, [1e200, -0.0]), (None, [1.0]), (22, [-1.0])]

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The multipliers of the SplitMix64 finalizer, and its step: 2**64 over the golden ratio.
@@ -15,6 +15,7 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 # So much text keeps the arrays derived from it within the processor's cache.
 _SLICE_BYTES = 2**18
 _BYTES_PER_ROW = 512
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -77,4 +78,14 @@ def map_texts(
         slices = text_slices(arrays[0], slice_bytes)
         return pa.concat_arrays([function(*(array[rows] for array in arrays)) for rows in slices])
 
+    _limit_batches(SparkSession.active())
     return F.arrow_udf(apply, result_type)(F.make_valid_utf8(text), *others)
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Send Python small batches, unless the session has a limit of its own. No result depends on it.
+
+    Documents would fill Spark's default of 64 MB, and every core holds several copies of a batch outside the heap.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)

@@ -5,7 +5,6 @@ An element's points are discounted by the share of its text that lies in links.
 those of its siblings that score nearly as well or are plain prose. Page furniture neither scores nor is kept.
 """
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -14,30 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from homestand.llm.arrays import map_texts
+from homestand.llm.html_furniture import Layout
 from homestand.llm.html_tree import HEADINGS, Element, Page, decode_references
 
-# What marks page furniture: tags, ARIA roles, and words in a class or id.
-_FURNITURE_TAGS = frozenset(
-    "aside audio button canvas datalist dialog footer menu nav object select svg template video".split()
-)
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split()
-)
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs consent cookie cookies "
-    "footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
-)
-_COMMENT_WORDS = frozenset("comment commentlist comments discussion disqus replies reply".split())
-# Words in a class or id that speak for content.
-_CONTENT_WORDS = frozenset("article blog body content entry main post story text".split())
-
-_CONTENT_TAGS = frozenset(("article", "main"))
 _PROSE_TAGS = HEADINGS | frozenset(
     "address blockquote caption dd dl dt figcaption figure hgroup li ol p pre summary ul".split()
 )
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# What stands above an advert, in English, German, French and Spanish.
+_ADVERT_LABELS = frozenset("advertisement sponsored anzeige werbung publicité publicidad".split())
 _COMMAS = ",،、，"
 
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -70,62 +53,15 @@ def extract_main_text(pages: DataFrame, html: str = "html", output: str = "text"
 
 def main_text(markup: str) -> str:
     page = Page(markup)
-    furniture, promoted = _classify(page)
-    paragraphs = [paragraph for run in page.runs if (paragraph := _paragraph(run, furniture))]
-    return "\n\n".join(_ScoredPage(page, paragraphs, promoted).article()) if paragraphs else ""
-
-
-def _subtree_totals(page: Page, amounts: list[tuple[Element, int]]) -> list[int]:
-    totals = [0] * len(page.elements)
-    for element, amount in amounts:
-        totals[element.index] += amount
-    for element in page.elements[:0:-1]:
-        totals[element.parent.index] += totals[element.index]
-    return totals
-
-
-def _classify(page: Page) -> tuple[set[Element], set[Element]]:
-    """The elements that are or lie in furniture, and those whose tag or name speaks for content."""
-    chars = _subtree_totals(page, [(element, len(text.strip())) for run in page.runs for element, text in run])
-    landmarks = _subtree_totals(page, [(e, 1) for e in page.elements if e.tag == "h1" or e.tag in _CONTENT_TAGS])
-    furniture, promoted, in_article = set(), set(), set()
-    for element in page.elements[1:]:
-        tag, attributes = element.tag, element.attributes()
-        # The id of a heading only repeats its words.
-        names = f"{attributes.get('class', '')} {'' if tag in HEADINGS else attributes.get('id', '')}"
-        words = {word.lower() for word in _NAME_WORD.findall(names)}
-        if tag == "article" or element.parent in in_article:
-            in_article.add(element)
-        # A form, or a name such as "has-sidebar" or "category-social", may wrap the whole page or its article.
-        holds_landmark = landmarks[element.index] > (tag in _CONTENT_TAGS)
-        wraps_page = holds_landmark and (tag in _CONTENT_TAGS or 2 * chars[element.index] > chars[0])
-        if (
-            element.parent in furniture
-            or tag in _FURNITURE_TAGS
-            or _is_hidden(attributes)
-            or attributes.get("role", "").lower() in _FURNITURE_ROLES
-            or (words & _COMMENT_WORDS and not (wraps_page and words & _CONTENT_WORDS))
-            or ((tag == "form" or words & _FURNITURE_WORDS) and not wraps_page)
-            or ((tag == "header" or ("header" in words and not wraps_page)) and element not in in_article)
-        ):
-            furniture.add(element)
-        elif tag in _CONTENT_TAGS or attributes.get("role") == "main" or words & _CONTENT_WORDS:
-            promoted.add(element)
-    return furniture, promoted
-
-
-def _is_hidden(attributes: dict[str, str]) -> bool:
-    return bool(
-        "hidden" in attributes
-        or attributes.get("aria-hidden") == "true"
-        or ("style" in attributes and _INVISIBLE.search(attributes["style"]))
-    )
+    layout = Layout(page)
+    paragraphs = [paragraph for run in page.runs if (paragraph := _paragraph(run, layout.furniture))]
+    return "\n\n".join(_ScoredPage(page, paragraphs, layout.promoted).article()) if paragraphs else ""
 
 
 def _paragraph(run: list[tuple[Element, str]], furniture: set[Element]) -> _Paragraph | None:
     pieces = [(element, decode_references(text)) for element, text in run if element not in furniture]
     text = " ".join("".join(piece for _, piece in pieces).split())
-    if not text:
+    if not text or (pieces[0][0].block.tag == "div" and text.lower() in _ADVERT_LABELS):
         return None
     link_chars = sum(len(" ".join(piece.split())) for element, piece in pieces if element.in_link)
     return _Paragraph(pieces[0][0].block, text, link_chars)
@@ -143,8 +79,8 @@ class _ScoredPage:
 
     def __init__(self, page: Page, paragraphs: list[_Paragraph], promoted: set[Element]):
         self._page, self._paragraphs = page, paragraphs
-        self._chars = _subtree_totals(page, [(paragraph.block, len(paragraph.text)) for paragraph in paragraphs])
-        link_chars = _subtree_totals(page, [(paragraph.block, paragraph.link_chars) for paragraph in paragraphs])
+        self._chars = page.subtree_totals((paragraph.block, len(paragraph.text)) for paragraph in paragraphs)
+        link_chars = page.subtree_totals((paragraph.block, paragraph.link_chars) for paragraph in paragraphs)
         self._unlinked = [1 - links / max(total, 1) for links, total in zip(link_chars, self._chars)]
         self._containers: list[Element] = []
         for element in page.elements:
@@ -165,10 +101,7 @@ class _ScoredPage:
 
     def article(self) -> Iterator[str]:
         """The paragraphs of the best container and of its worthy siblings, less any menus among them."""
-        kept = set(self._chosen_siblings())
-        for element in self._page.elements[1:]:
-            if element.parent in kept:
-                kept.add(element)
+        kept = self._page.within(self._chosen_siblings())
         return (each.text for each in self._paragraphs if each.block in kept and not self._is_menu_item(each))
 
     def _chosen_siblings(self) -> Iterator[Element]:
@@ -177,10 +110,19 @@ class _ScoredPage:
         *_, wrapper = (e for e in self._best.lineage() if self._chars[e.index] == self._chars[self._best.index])
         top = article or wrapper
         yield top
+        yield from self._headline_before(top)
         for element in self._page.elements:
             if element.parent is top.parent and not self._is_mostly_links(element) and self._continues(element, top):
                 yield element
 
+    def _headline_before(self, top: Element) -> list[Element]:
+        """If ``top`` does not open with a heading, the last headline before it in a wrapper that holds both."""
+        opening = next(each.block for each in self._paragraphs if each.block.index >= top.index)
+        if opening.tag in HEADINGS or top.parent in (None, self._page.elements[0]):
+            return []
+        headlines = (each.block for each in self._paragraphs if each.block.tag == "h1" and not each.link_chars)
+        return [headline for headline in headlines if top.parent.index < headline.index < top.index][-1:]
+
     def _continues(self, sibling: Element, top: Element) -> bool:
         scores_well = self._scores[sibling] >= _SIBLING_SHARE * self._scores[top]
         if top.tag == "article":

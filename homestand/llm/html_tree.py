@@ -3,7 +3,7 @@
 import html
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 # Tag classes of the HTML standard: those that break the flow of text, have no end tag, or hold no markup.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -85,6 +85,23 @@ class Page:
                 self._start(tag, found[3])
         self._add_text(markup[position:])
 
+    def within(self, tops: Iterable[Element]) -> set[Element]:
+        """The given elements and all that they hold."""
+        inside = set(tops)
+        for element in self.elements if inside else ():
+            if element.parent in inside:
+                inside.add(element)
+        return inside
+
+    def subtree_totals(self, amounts: Iterable[tuple[Element, int]]) -> list[int]:
+        """By the index of each element, the sum of its own amounts and those of all that it holds."""
+        totals = [0] * len(self.elements)
+        for element, amount in amounts:
+            totals[element.index] += amount
+        for element in self.elements[:0:-1]:
+            totals[element.parent.index] += totals[element.index]
+        return totals
+
     def _add_text(self, text: str) -> None:
         if text:
             self.runs[-1].append((self._open[-1], text))

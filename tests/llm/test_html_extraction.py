@@ -24,6 +24,10 @@ _FURNITURE = [
     f'<script>let end = "</p><p>{_NOISE}";</script><style>p {{margin: 0}}</style><!-- <p>{_NOISE} -->',
     '<section id="comments">' + f"<article><p>{_NOISE}</p></article>" * 20 + "</section>",
     f"<footer><p>{_NOISE}</p></footer>",
+    "<div><h3>20 Comments</h3>" + f"<div><p>{_NOISE}</p></div>" * 20 + "</div>",
+    "<section><h2>Kommentare <b>(20)</b></h2>" + f"<article><p>{_NOISE}</p></article>" * 20 + "</section>",
+    f'<div itemprop="comment"><p>{_NOISE}</p></div>',
+    f'<div>Advertisement</div><ins class="adsbygoogle">{_NOISE}</ins>',
 ]
 
 
@@ -56,6 +60,40 @@ def test_a_wrapper_of_the_whole_page_is_not_furniture(wrapper):
     assert main_text(wrapper.format(f"<div>{_STORY}</div><div class=sidebar>Archive</div>")) == _STORY_TEXT
 
 
+@pytest.mark.parametrize("wrapper", ['<div class="sidebar-left">{}</div>', "<form>{}</form>"])
+def test_a_wrapper_is_recognised_without_a_headline_and_beside_long_comments(wrapper):
+    comments = f'<div id="comments">{f"<p>{_NOISE}</p>" * 20}</div>'
+    assert main_text(wrapper.format(f"<div class=content><p>{_ONE}</p></div>")) == _ONE
+    assert main_text(wrapper.format(f"<article>{_STORY}</article>") + comments) == _STORY_TEXT
+
+
+def test_a_long_notice_does_not_pass_for_the_wrapper_of_a_short_article():
+    notice = f'<div class="cookie-notice"><div class="content">{f"<p>{_NOISE}</p>" * 9}</div></div>'
+    assert main_text(f"{notice}<article><p>Ok.</p></article>") == "Ok."
+
+
+@pytest.mark.parametrize(
+    "opening",
+    [
+        "<main><header><h1>Title</h1></header>",
+        '<div class="post"><div class="entry-header"><h1>Title</h1></div>',
+        '<div><div><h1><a href="/">Site</a></h1></div><div><h1>Title</h1></div>',
+    ],
+)
+def test_a_headline_outside_the_best_container_is_kept(opening):
+    assert main_text(f'{opening}<div class="entry-content"><p>{_ONE}<p>Ok.<p>{_TWO}</div>') == _STORY_TEXT
+
+
+def test_comments_under_a_heading_end_at_the_next_heading_of_its_rank():
+    comments = f"<h2>Leave a reply</h2><div><p>{_NOISE}</p></div><h3>Earlier</h3><div><p>{_NOISE}</p></div>"
+    assert main_text(f"<article>{_STORY}{comments}<h2>Update</h2></article>") == f"{_STORY_TEXT}\n\nUpdate"
+
+
+def test_comments_in_code_and_a_section_about_them_are_kept():
+    section = '<h2>Comments</h2><p>So:</p><pre><code>x = 1 <span class="comment"># one</span></code></pre>'
+    assert main_text(f"<article>{_STORY}{section}</article>") == f"{_STORY_TEXT}\n\nComments\n\nSo:\n\nx = 1 # one"
+
+
 def test_the_topics_of_an_article_do_not_make_it_furniture():
     article = f'<article class="category-social">{_STORY}<h2 id="related-work">Related work</h2></article>'
     assert main_text(f"{article}<nav>{_LINKS}</nav>") == f"{_STORY_TEXT}\n\nRelated work"

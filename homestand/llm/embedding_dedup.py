@@ -30,6 +30,8 @@ from homestand.sources.storage import Store, materialize, temporary_tables
 # Rotated coordinates are rounded to whole multiples of 1 / _SCALE. Squared distances then stay below 2**24 and
 # are exact in single precision, so all tasks agree on which blocks propose a pair.
 _SCALE = 2000
+# Vectors and rotation are multiples of this. Their product is then exact, in whatever order a task sums it.
+_GRAIN = 2.0**-24
 _FINE_CELL_SIZE = 256
 _STRIPE_PAIRS = 2**20
 _PLACED_AT_ONCE = 1024
@@ -84,15 +86,16 @@ def find_similar_vectors(embeddings: DataFrame, settings: SubspaceSettings = Sub
 def _join_subspaces(vectors: DataFrame, settings: SubspaceSettings, store: Store) -> DataFrame:
     """Per tile and linked vector, the links found there and one vector that they connect it to."""
     n_vectors, longest = vectors.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
-    space = _Subspaces(math.ceil(longest / settings.block_dimensions), settings.block_dimensions, settings.threshold)
-    gaussian = np.random.default_rng(settings.seed).standard_normal((space.dimensions, space.dimensions))
-    rotation = Shared(vectors.sparkSession, np.linalg.qr(gaussian).Q)
+    width = settings.block_dimensions
+    n_blocks = math.ceil(longest / width)
+    rotation = Shared(vectors.sparkSession, _random_rotation(n_blocks * width, settings.seed))
+    space = _Subspaces(n_blocks, width, settings.threshold, rotation)
 
     def rotate(batch: pa.Array) -> pa.Array:
-        codes = np.rint(_SCALE * _unit_vectors(batch, space.dimensions) @ rotation.value).astype(np.int16)
+        codes = space.encode(_unit_vectors(batch, space.dimensions)).astype(np.int16)
         return pa.FixedSizeListArray.from_arrays(codes.reshape(-1), space.dimensions).cast(pa.list_(pa.int16()))
 
-    coded = store(vectors.withColumn("code", F.arrow_udf(rotate, "array<smallint>")("vector")))
+    coded = store(vectors.select("id", F.arrow_udf(rotate, "array<smallint>")("vector").alias("code")))
     part_size = max(settings.tile_values // space.dimensions, 1)
     cuts = _grid_cuts(coded, _slices_per_axis(n_vectors, part_size, space.width) * space.n_blocks)
 
@@ -101,9 +104,18 @@ def _join_subspaces(vectors: DataFrame, settings: SubspaceSettings, store: Store
             for start in range(0, len(batch), _PLACED_AT_ONCE):
                 yield from space.place(batch.slice(start, _PLACED_AT_ONCE), cuts)
 
-    placed = coded.select("id", "code").mapInArrow(place, "group bigint, id bigint, is_host boolean")
+    placed = coded.mapInArrow(place, "group bigint, id bigint, is_host boolean")
     members = store(placed.withColumn("load", F.lit(1)))
-    return compare_in_tiles(members, coded, part_size, space.link, "id bigint, root bigint, n_links bigint")
+    return compare_in_tiles(members, vectors, part_size, space.link, "id bigint, root bigint, n_links bigint")
+
+
+def _random_rotation(dimensions: int, seed: int) -> np.ndarray:
+    gaussian = np.random.default_rng(seed).standard_normal((dimensions, dimensions))
+    return _to_grain(np.linalg.qr(gaussian).Q)
+
+
+def _to_grain(values: np.ndarray) -> np.ndarray:
+    return np.rint(values / _GRAIN) * _GRAIN
 
 
 def _grid_cuts(coded: DataFrame, slices: list[int]) -> list[np.ndarray]:
@@ -121,6 +133,7 @@ class _Subspaces:
     n_blocks: int
     width: int
     threshold: float
+    rotation: Shared[np.ndarray]
 
     @property
     def dimensions(self) -> int:
@@ -129,12 +142,19 @@ class _Subspaces:
     @property
     def budget(self) -> int:
         """A block's share of the squared distance, widened by the most that rounding can add."""
-        radius = _SCALE * math.sqrt((2 - 2 * self.threshold) / self.n_blocks) + math.sqrt(self.width)
+        rounding = 1 + 2 * _SCALE * _GRAIN * math.sqrt(self.dimensions)
+        radius = _SCALE * math.sqrt((2 - 2 * self.threshold) / self.n_blocks) + rounding * math.sqrt(self.width)
         return math.floor(radius**2) + 1
 
+    def encode(self, units: np.ndarray) -> np.ndarray:
+        """The rotated and rounded blocks of unit vectors. Every task gets the same, so they need not be shuffled."""
+        codes = np.rint(_SCALE * (_to_grain(units) @ self.rotation.value))
+        return codes.astype(np.float32).reshape(-1, self.n_blocks, self.width)
+
     def place(self, batch: pa.RecordBatch, cuts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         """In each block, a vector is a host of its own cell and a guest of every earlier cell within the budget."""
-        ids, codes = batch["id"].to_numpy(), self._codes(batch["code"])
+        ids = batch["id"].to_numpy()
+        codes = batch["code"].flatten().to_numpy().astype(np.float32).reshape(-1, self.n_blocks, self.width)
         for block in range(self.n_blocks):
             home, row, cell = _cells_in_range(codes[:, block], cuts[block * self.width :], self.budget)
             members = {"group": cell * self.n_blocks + block, "id": ids[row], "is_host": cell == home[row]}
@@ -154,7 +174,7 @@ class _Subspaces:
         """The tile's candidates that reach the threshold and that no earlier block proposes."""
         block = tile.group % self.n_blocks
         units = _unit_vectors(tile.members["vector"].combine_chunks(), self.dimensions)
-        codes = self._codes(tile.members["code"].combine_chunks())
+        codes = self.encode(units)
         for left, right, pairs in _range_join(codes[:, block], tile, self.budget):
             pairs &= units[left] @ units[right].T >= self.threshold
             for earlier in range(block):
@@ -165,9 +185,6 @@ class _Subspaces:
             if pairs.any():
                 yield _occupied(left, right, pairs)
 
-    def _codes(self, codes: pa.Array) -> np.ndarray:
-        return codes.flatten().to_numpy().reshape(-1, self.n_blocks, self.width).astype(np.float32)
-
 
 def _slices_per_axis(n_points: int, cell_size: int, n_axes: int) -> list[int]:
     """Halve the axes in turn until an average cell holds at most ``cell_size`` points."""

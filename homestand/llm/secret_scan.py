@@ -198,7 +198,7 @@ def _covered_letters(text: str, dictionary: Iterable[str]) -> str:
     table = f"from_json('{json.dumps(buckets, ensure_ascii=False, separators=(',', ':'))}', 'array<array<string>>')"
     longest_word_at = f"""array_max(transform(
         transform(sequence({_SHORTEST_WORD}, {_LONGEST_WORD}), n -> substr(run, at, n)),
-        word -> if(array_contains({table}[int(crc32(word) % {len(buckets)})], word), length(word), 0)))"""
+        word -> if(array_contains(buckets[int(crc32(word) % {len(buckets)})], word), length(word), 0)))"""
     covered_in_run = f"""aggregate(
         transform(sequence(1, length(run)), at -> {longest_word_at}),
         struct(0 AS ahead, 0 AS covered),
@@ -206,7 +206,9 @@ def _covered_letters(text: str, dictionary: Iterable[str]) -> str:
             greatest(so_far.ahead - 1, n) AS ahead, so_far.covered + int(so_far.ahead > 1 OR n > 0) AS covered)
     ).covered"""
     runs = string_literal(rf"\p{{L}}{{{_SHORTEST_WORD},64}}")
-    return f"aggregate(regexp_extract_all({text}, {runs}, 0), 0, (total, run) -> total + {covered_in_run})"
+    covered = f"aggregate(regexp_extract_all({text}, {runs}, 0), 0, (total, run) -> total + {covered_in_run})"
+    # Spark evaluates local rows before it folds constants, and would parse the table again for every lookup.
+    return f"transform(array({table}), buckets -> {covered})[0]"
 
 
 def _tree_sql(lines: Iterator[str]) -> str:

@@ -22,7 +22,9 @@ from homestand.functions.sql import string_literal
 from homestand.llm.grouping import seeded_sample
 from homestand.operators.vocabulary import rank_tokens
 
-_PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]*+-----END [A-Z ]{0,30}PRIVATE KEY-----"
+_KEY_LABEL = r"[A-Z ]{0,30}PRIVATE KEY(?: BLOCK)?-----"
+# Besides Base64, a key block may hold header lines, such as those that say how it is encrypted.
+_PRIVATE_KEY = rf"-----BEGIN {_KEY_LABEL}(?:[\w+/=\s\\:,.()]++|-(?!-))*+-----END {_KEY_LABEL}"
 _QUOTED_VALUE = r"""(?<=[=:] ?["'])[^\s"']{6,}+(?=["'])"""
 _BARE_VALUE = r"""(?<=[=:] ?)(?!/)(?=[^\s"'@,;&]{0,64}[0-9])[^\s"'@,;&]{8,}+"""
 _PLAIN_WORD = r"[A-Za-z][a-z]*+(?![\w+/-])"

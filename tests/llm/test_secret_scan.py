@@ -22,6 +22,8 @@ _SECRETS = [
     ("Authorization: Bearer {}", _MIXED),
     ("see db://admin:{}@host.test/db", "k9Tq2xLw7"),
     ("{}", f"-----BEGIN EC PRIVATE KEY-----\n{_MIXED}\n{_MIXED[::-1]}\n-----END EC PRIVATE KEY-----"),
+    ("{}\n", f"-----BEGIN RSA PRIVATE KEY-----\nDEK-Info: AES-128-CBC,00\n\n{_MIXED}\n-----END RSA PRIVATE KEY-----"),
+    ("so {}", f"-----BEGIN PGP PRIVATE KEY BLOCK-----\nVersion: 1.0\n\n{_MIXED}\n-----END PGP PRIVATE KEY BLOCK-----"),
 ]
 _HARMLESS = [
     f"fixed in commit {_HEX} last week",
@@ -41,7 +43,8 @@ def forest(spark):
 def test_secrets_are_located_and_redacted_while_look_alikes_stay(spark, forest):
     secrets = [*_SECRETS, (prose(1, 100_000) + ' secret: "{}"', _HEX), ("token={0} or token={0}", _HEX)]
     rows = [(n, frame.format(value), None) for n, (frame, value) in enumerate(secrets)]
-    clean = [(100 + n, text, "web") for n, text in enumerate([*_HARMLESS, None, "", "a." * 50_000])]
+    endless = ["a." * 50_000, "-----BEGIN PRIVATE KEY-----" + " a-b" * 50_000]
+    clean = [(100 + n, text, "web") for n, text in enumerate([*_HARMLESS, None, "", *endless])]
     docs = table(spark, [*rows, *rows, *clean], _DOCS).selectExpr("*", "1 AS gaps", "2 AS doc", "3 AS path")
 
     found = find_secrets(docs, forest)

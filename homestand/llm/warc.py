@@ -35,6 +35,8 @@ _FIELD = re.compile(r"([!#$%&'*+.^_`|~\w-]+):(.*)", re.ASCII | re.DOTALL)
 _FOLD = re.compile(r"\r\n[ \t]+")
 _LENGTH = re.compile(r"[0-9]{1,18}")
 _DATE = re.compile(r"\d{4}(-\d\d(-\d\d(T\d\d:\d\d(:\d\d(\.\d{1,9})?)?Z)?)?)?")
+_CHUNKED = re.compile(r"^transfer-encoding:.*\bchunked\b", re.IGNORECASE | re.MULTILINE)
+_CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]{1,16})[ \t]*+(?:;[^\r\n]*+)?\r\n")
 _CHECKED_DIGESTS = ("md5", "sha1", "sha256", "sha512")
 _REPEATED_BYTE_BLOCK = 1
 _READ_BYTES = 2**20
@@ -78,11 +80,11 @@ def decode_archives(archives: DataFrame, max_record_bytes: int = 2**28) -> DataF
     Archives are streamed from their ``path`` by PyArrow. For a store that only Spark can open, pass the
     ``content`` column of Spark's ``binaryFile`` source as well.
 
-    ``payload`` is the body of an HTTP message, or else the whole block. ``headers`` has all WARC fields under
-    lower-case names. A record must pass the frame's checksum, have a known version and the required fields, be
-    as long as it says and match its block digest. Otherwise, and if it exceeds ``max_record_bytes``, it becomes
-    a row with an ``error`` and reading goes on at the next frame: nothing is lost silently. Empty and null
-    archives have no rows.
+    ``payload`` is the body of an HTTP message, with its chunks joined, or else the whole block. ``headers`` has all
+    WARC fields under lower-case names. A record must pass the frame's checksum, have a known version and the
+    required fields, be as long as it says and match its block digest. Otherwise, and if it exceeds
+    ``max_record_bytes``, it becomes a row with an ``error`` and reading goes on at the next frame: nothing is lost
+    silently. Empty and null archives have no rows.
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,6 +237,8 @@ def _parse_record(content: bytes) -> dict:
     if fields.get("content-type", "").lower().startswith("application/http"):
         http_head, _, payload = block.partition(BLANK_LINE)
         http_headers = http_head.decode("latin-1")
+        if _CHUNKED.search(http_headers):
+            payload = _join_chunks(payload)
     return {
         "record_type": fields["warc-type"],
         "record_id": fields["warc-record-id"],
@@ -246,6 +250,20 @@ def _parse_record(content: bytes) -> dict:
     }
 
 
+def _join_chunks(body: bytes) -> bytes:
+    """Undo chunked transfer. A body that is no whole series of chunks stays, as some crawlers join them already."""
+    joined, position = bytearray(), 0
+    while size := _CHUNK_SIZE.match(body, position):
+        end = size.end() + int(size[1], 16)
+        if end == size.end():
+            return bytes(joined)
+        if body[end : end + 2] != b"\r\n":
+            break
+        joined += body[size.end() : end]
+        position = end + 2
+    return body
+
+
 def _parse_fields(head: str) -> dict[str, str]:
     """The checked fields of a record. The values of a repeated field are joined by commas."""
     version, *lines = _FOLD.sub(" ", head).split("\r\n")

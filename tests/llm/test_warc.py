@@ -113,6 +113,15 @@ def test_archives_of_other_writers_are_read(spark):
     assert _decode(spark, {"empty": b"", "null": None}) == {"empty": [], "null": []}
 
 
+def test_chunks_are_joined_and_other_bodies_stay_whole(spark):
+    unchanged = [b"<p>joined by the crawler", b"5\r\ncut", b"ffffffffffffffff\r\nx\r\n0\r\n\r\n", b""]
+    bodies = {b"3;note\r\n<p>\r\nA\r\n0\r\n\r\nhello\r\n0\r\nTrailer: 1\r\n\r\n": b"<p>0\r\n\r\nhello"}
+    bodies |= {body: body for body in unchanged}
+    head = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
+    archive = b"".join(_frame(_record(head + body, Content_Type="application/http")) for body in bodies)
+    assert [row.payload for row in _decode(spark, {"a": archive})["a"]] == list(bodies.values())
+
+
 def test_damage_is_reported_and_the_records_around_it_survive(spark):
     good, noise = _frame(_record()), _frame(_record(os.urandom(300)))
     damaged = {

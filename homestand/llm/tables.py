@@ -1,6 +1,7 @@
 """The corpus tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from homestand.sources.tables import table_path
 
@@ -15,4 +16,8 @@ SCHEMAS = {
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """A table's known columns, null where absent. They keep their stored types, such as text ids or doubles."""
+    path = table_path(data_dir, name)
+    stored = {field.name: field for field in spark.read.parquet(path).schema}
+    fields = [stored.get(field.name, field) for field in StructType.fromDDL(SCHEMAS[name])]
+    return spark.read.schema(StructType(fields)).parquet(path)

@@ -96,3 +96,14 @@ def test_sample_pages_and_shards_have_a_row_for_each_input(spark):
     sizes = [sum(row.size for row in shards if row.shard == shard) for shard in range(8)]
     assert len(shards) == read_corpus_table(spark, data_dir, "documents").count()
     assert all(abs(size - sum(sizes) / 8) <= max(row.size for row in shards) for size in sizes)
+
+
+def test_tables_keep_their_stored_types(spark, tmp_path):
+    data_dir = _write_tables(spark, tmp_path, documents=[(1, "to be or not", None, None, None)])
+    table(spark, [("quiz-7", "Or not")], "item_id string, text string").write.parquet(table_path(data_dir, "benchmark"))
+    found = queries.benchmark_contamination(spark, data_dir).first()
+    assert (found.n_hit, found.items_sha256) == (2, hashlib.sha256(b"quiz-7").hexdigest())
+
+    vectors = table(spark, [(1, [1e-200], "extra")], "vec_id int, embedding array<double>, note string")
+    vectors.write.parquet(table_path(data_dir, "embeddings"))
+    assert read_corpus_table(spark, data_dir, "embeddings").collect() == [(1, [1e-200], None)]

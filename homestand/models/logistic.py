@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homestand.defaults import VOCABULARY_SIZE
@@ -13,6 +13,7 @@ from homestand.operators.examples import copies_of
 from homestand.operators.sampling import class_priors
 from homestand.operators.vectors import Vectorizer
 from homestand.operators.vocabulary import fit_vocabulary
+from homestand.sources.storage import temporary_folder
 
 _BALLAST_VALUE = 1e10
 
@@ -59,7 +60,18 @@ def fit_logistic(
         fitted = regression.fit(training_rows)
     if fitted.summary.totalIterations >= max_iterations:
         raise RuntimeError(f"logistic regression did not converge within {max_iterations} iterations")
-    return LogisticModel(wins.share, vectorizer, fitted)
+    return LogisticModel(wins.share, vectorizer, _without_summary(examples.sparkSession, fitted))
+
+
+def _without_summary(spark: SparkSession, fitted: LogisticRegressionModel) -> LogisticRegressionModel:
+    """The model as it comes back from storage, which leaves its training summary behind.
+
+    Scoring sends the whole model to the executors. The summary refers to the session, and a session cannot be
+    serialized once it has served an ``Observation``.
+    """
+    with temporary_folder(spark) as folder:
+        fitted.write().session(spark).save(f"{folder}/model")
+        return LogisticRegressionModel.read().session(spark).load(f"{folder}/model")
 
 
 def _ballast(examples: DataFrame, vector_size: int, n_games: float) -> DataFrame:

@@ -13,6 +13,7 @@ from homestand.models.classifier import Outcome
 from homestand.models.logistic import fit_logistic
 from homestand.models.training import TrainingSet, TreeSettings, fit_tree, fit_trees
 from homestand.models.tree import Split, Tree
+from homestand.operators.examples import union_seasons
 from homestand.plans.trials import Trial, run_trials, search_tree_parameters
 from homestand.queries import training
 from homestand.queries.common import read_examples
@@ -144,6 +145,13 @@ def test_logistic_probabilities_are_those_of_the_exact_minimizer(spark, odd_dir,
         assert (row.label, row.prediction) == (label, row.p_home > 0.5)
 
 
+def test_a_logistic_model_scores_in_a_session_that_has_observed_a_count(spark):
+    pooled, tally = union_seasons([frame(spark, [(1, ["a"])], SCHEMA)])
+    assert len(pooled.collect()) == tally.get["n_games"]
+    examples = frame(spark, [(1, ["a"]), (0, ["b"])] * 5, SCHEMA).repartition(2)
+    assert_rows(fit_logistic(examples).predict(examples).select("label", "prediction"), [(1, 1), (0, 0)] * 5)
+
+
 def test_a_logistic_fit_that_has_not_converged_is_an_error(spark):
     with pytest.raises(RuntimeError, match="did not converge"):
         fit_logistic(frame(spark, examples_of(random_games(60, seed=23)), SCHEMA), max_iterations=2)

@@ -138,7 +138,7 @@ class _LevelTallies:
         tallied = range(0, len(level), 2 if self._above else 1)
         groups = {(level[grp][0].tree, level[grp][0].node): grp for grp in tallied}
         tree = f"{array_literal((twins[0].tree for twins in level), 'int')}[grp]"
-        occurrences = explode_occurrences(_rows_at(self._rows, router, groups).selectExpr("*", f"{tree} AS tree"))
+        occurrences = explode_occurrences(_rows_at(self._rows, router, groups))
         holders = self._token_filter.tally_holders(occurrences, tree)
         if self._above:
             holders = _with_larger_siblings(holders, level, *self._above)

@@ -11,13 +11,17 @@ A fingerprint is a token's 64-bit hash, which is a third of the size of its text
 among a trillion tokens, the chance that a given one shares its fingerprint is under 1 in 10^7.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homestand.frames import aggregate
+from homestand.frames import aggregate, persisted
 from homestand.functions.sql import any_of, indexes_where
 from homestand.functions.tokens import fingerprints
 from homestand.operators.examples import copies_of
@@ -76,29 +80,52 @@ def cap_can_matter(n_tokens: int, min_games: int, vocabulary_size: int) -> bool:
 class TokenFilter:
     """Limits the tokens that trees may split on to a ``vocabulary``, if one is given.
 
-    It has a ``token`` column of text, and a ``tree`` column unless all trees share it. One that is small
-    enough is broadcast and applied before tokens are tallied, which keeps all other tokens out of the
-    shuffle. A larger one is joined afterwards, when no token is hot any more.
+    It has a ``token`` column of text, and a ``tree`` column unless all trees share it. It is joined after tokens
+    are tallied, when none is hot any more. The join is a shuffle, as a broadcast would be collected at every level.
     """
 
     def __init__(self, vocabulary: DataFrame | None = None):
-        self._early = self._late = None
-        if vocabulary is not None:
-            self._per_tree = " ^ tree" if "tree" in vocabulary.columns else ""
-            keys = vocabulary.selectExpr(f"xxhash64(token){self._per_tree} AS key")
-            if keys.count() <= MAX_BROADCAST_TOKENS:
-                self._early = F.broadcast(keys)
-            else:
-                self._late = keys
+        self._vocabulary = vocabulary
 
     def tally_holders(self, occurrences: DataFrame, tree_of_group: str) -> DataFrame:
         """``sum_holders`` of the admitted tokens. ``tree_of_group`` is SQL for the tree that ``grp`` lies in."""
-        if self._early is not None:
-            occurrences = self._admit(occurrences, self._early)
         holders = sum_holders(occurrences)
-        if self._late is not None:
-            holders = self._admit(holders.selectExpr("*", f"{tree_of_group} AS tree"), self._late)
-        return holders
+        if self._vocabulary is None:
+            return holders
+        owner, user = ("tree", tree_of_group) if "tree" in self._vocabulary.columns else ("0", "0")
+        keys = self._vocabulary.selectExpr(f"xxhash64(token) ^ {owner} AS key")
+        return holders.join(keys.hint("shuffle_hash"), F.expr(f"(token ^ {user}) = key"), "left_semi")
 
-    def _admit(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
-        return rows.join(keys, F.expr(f"(token{self._per_tree}) = key"), "left_semi")
+
+@contextmanager
+def within_vocabulary(rows: DataFrame, vocabulary: DataFrame | None) -> Iterator[tuple[DataFrame, TokenFilter]]:
+    """Rows and a filter that together keep trees within a ``vocabulary``, which is as for ``TokenFilter``.
+
+    If there are few enough different tokens, they are broadcast once for all trees and levels. All others are taken
+    out of the bags, which keeps them out of every pass and shuffle.
+    """
+    if vocabulary is None:
+        yield rows, TokenFilter()
+        return
+    tokens = vocabulary.selectExpr("xxhash64(token) AS token").distinct()
+    if tokens.count() > MAX_BROADCAST_TOKENS:
+        yield rows, TokenFilter(vocabulary)
+        return
+    with persisted(_keep_tokens(rows, tokens)) as narrowed:
+        yield narrowed, TokenFilter(vocabulary if "tree" in vocabulary.columns else None)
+
+
+def _keep_tokens(rows: DataFrame, tokens: DataFrame) -> DataFrame:
+    shared = rows.sparkSession.sparkContext.broadcast(tokens.toArrow()["token"].to_numpy())
+
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = pd.Index(shared.value)
+        for batch in batches:
+            column = batch.schema.get_field_index("tokens")
+            bags = batch[column]
+            held = bags.values.to_numpy()
+            kept = np.flatnonzero(known.get_indexer(held) >= 0)
+            narrowed = type(bags).from_arrays(kept.searchsorted(bags.offsets.to_numpy()), held[kept], bags.type)
+            yield batch.set_column(column, batch.schema.field(column), narrowed)
+
+    return rows.mapInArrow(narrow, rows.schema)

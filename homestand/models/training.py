@@ -12,7 +12,7 @@ from homestand.frames import persisted
 from homestand.functions.sql import any_of, array_literal
 from homestand.models.classifier import Outcome, TreeModels
 from homestand.models.growth import Seedling, grow_trees, spell_out
-from homestand.models.tallies import Tally, TokenFilter, cap_can_matter, growth_rows, tally_roots
+from homestand.models.tallies import Tally, cap_can_matter, growth_rows, tally_roots, within_vocabulary
 from homestand.operators.sampling import weight_scheme
 from homestand.operators.vocabulary import explode_tokens, fit_vocabularies
 from homestand.sources.storage import materialize, shared_folder
@@ -82,10 +82,10 @@ def fit_trees(
     """
     shared_folder(examples.sparkSession)
     names, sets = list(training_sets), list(training_sets.values())
+    conditions = [each.vocabulary_where or each.where for each in sets]
 
     @functools.cache
     def vocabularies() -> DataFrame:
-        conditions = [each.vocabulary_where or each.where for each in sets]
         return materialize(fit_vocabularies(examples, conditions, vocabulary_size, "tree"), "vocabulary")
 
     with persisted(growth_rows(examples, [each.where for each in sets])) as rows:
@@ -105,7 +105,11 @@ def fit_trees(
             each.vocabulary_where or cap_can_matter(n, each.settings.min_games, vocabulary_size)
             for each, n in zip(sets, n_tokens)
         )
-        grown = grow_trees(rows, seedlings, TokenFilter(vocabularies() if is_limited else None))
+        vocabulary = None
+        if is_limited:
+            vocabulary = vocabularies() if len(set(conditions)) > 1 else vocabularies().drop("tree")
+        with within_vocabulary(rows, vocabulary) as (narrowed, token_filter):
+            grown = grow_trees(narrowed, seedlings, token_filter)
 
     if readable:
         training_examples = examples.where(any_of(each.where for each in sets))

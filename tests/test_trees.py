@@ -93,6 +93,20 @@ def test_splits_stay_within_each_models_vocabulary(examples, monkeypatch, max_br
         brute_force.assert_is_greedy_tree(trees[name], rows, settings, brute_force.vocabulary(source, 20))
 
 
+def test_no_level_collects_the_vocabularies_for_a_broadcast(examples, monkeypatch, capsys):
+    best_splits = growth._best_splits
+
+    def explained(holders, level):
+        holders.explain()
+        return best_splits(holders, level)
+
+    monkeypatch.setattr(growth, "_best_splits", explained)
+    sets = {time: TrainingSet(f"array_contains(tokens, '{time}')", TreeSettings(max_depth=2)) for time in "DN"}
+    fit_trees(examples, sets, vocabulary_size=20, readable=False)
+    plans = capsys.readouterr().out
+    assert plans.count("== Physical Plan ==") == 2 and "BroadcastExchange" not in plans
+
+
 def test_a_split_can_ask_for_a_repeated_token_and_counts_copies(spark):
     rows = [(1, ["p", "q", "p"], 10), (0, ["q", "p"], 30), (0, [], 5)]
     tree = fit_tree(frame(spark, rows, f"{SCHEMA}, copies bigint")).trees["tree"]

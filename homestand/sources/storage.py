@@ -56,9 +56,9 @@ def temporary_tables(spark: SparkSession) -> Iterator[Store]:
         yield lambda rows: write_table(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a new Parquet table and return its stored rows. An existing path is an error."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

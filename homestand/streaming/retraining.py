@@ -6,14 +6,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from homestand.frames import aggregate, collect_bounded, literal_table, persisted
+from homestand.frames import aggregate, collect_bounded, literal_table
 from homestand.functions.instants import MICROS_PER_DAY, period_number, within
 from homestand.models.classifier import TreeModels
 from homestand.models.store import load_models, save_models
 from homestand.models.training import TreeSettings, fit_tree
 from homestand.operators.examples import assemble_tokens, label_games
+from homestand.sources.storage import temporary_folder, write_table
 from homestand.sources.versioned import VersionedTable
 from homestand.streaming.job import StreamJob, not_yet_stored
 
@@ -88,19 +90,19 @@ class RetrainOnDecay(StreamJob):
         return games.writeStream.foreachBatch(self.process)
 
     def process(self, games: DataFrame, batch_id: int) -> None:
-        period = f"{period_number('received_at', self._policy.check_every_days)} AS period"
-        columns = "game_id", "season", "received_at", "label", "tokens", period
-        # In order of arrival, the cache's statistics let each period skip the games of the others.
-        with persisted(assemble_tokens(label_games(games)).selectExpr(*columns).sortWithinPartitions("period")) as bags:
-            pending = [each for each in self._periods(bags) if not self.table.has_reached([batch_id, each.period])]
+        period = period_number("received_at", self._policy.check_every_days)
+        # A cached partition is read whole for each period. With a folder per period, a check opens only its own.
+        with temporary_folder(self.spark) as folder:
+            batch = write_table(games.withColumn("period", F.expr(period)), f"{folder}/games", partition_by="period")
+            pending = [each for each in self._periods(batch) if not self.table.has_reached([batch_id, each.period])]
             if not pending:
                 return
-            standing, start = self._standing(), pending[0].first
+            standing, unscored = self._standing(), pending
             # Games from before the last check get no check of their own, but go with the next period.
             checked = [each for each in pending if standing.as_of is None or each.last > standing.as_of]
             for each in checked or pending[-1:]:
-                standing = self._score_and_check(bags, (start, each.last), standing, [batch_id, each.period])
-                start = each.last + 1
+                standing = self._score_and_check(batch, (unscored[0].first, each.last), standing, [batch_id, each.period])
+                unscored = [later for later in unscored if later.period > each.period]
         self.compact(self.history, "period", "received_at")
         self.compact(self.table, "check_no")
 
@@ -121,10 +123,10 @@ class RetrainOnDecay(StreamJob):
         """One row per game, with the model that scored it."""
         return self.history.read().drop("tokens")
 
-    def _periods(self, bags: DataFrame) -> list[Row]:
+    def _periods(self, batch: DataFrame) -> list[Row]:
         """The periods that have games, in order, each with its first and last arrival in microseconds."""
         periods = aggregate(
-            bags, ["period"], "unix_micros(min(received_at)) AS first", "unix_micros(max(received_at)) AS last"
+            batch, ["period"], "unix_micros(min(received_at)) AS first", "unix_micros(max(received_at)) AS last"
         )
         return sorted(collect_bounded(periods, _MAX_PERIODS, "periods in one batch"))
 
@@ -137,9 +139,12 @@ class RetrainOnDecay(StreamJob):
         return _Standing(model, folder, last.check_no, last.as_of_micros, list(map(Row.asDict, last.recent_days)))
 
     def _score_and_check(
-        self, bags: DataFrame, span: tuple[int, int], standing: _Standing, step: list[int]
+        self, batch: DataFrame, span: tuple[int, int], standing: _Standing, step: list[int]
     ) -> _Standing:
-        arrived = bags.where(within("received_at", *span))
+        periods = self._periods_around(*span)
+        games = batch.where(f"period BETWEEN {periods[0]} AND {periods[-1]} AND {within('received_at', *span)}")
+        columns = "game_id", "season", "received_at", "label", "tokens", "period"
+        arrived = assemble_tokens(label_games(games)).select(*columns)
         new = not_yet_stored(arrived, self._history_around(*span), "game_id", "received_at", span)
         self.history.append(standing.model.predict(new), step)
 
@@ -185,5 +190,8 @@ class RetrainOnDecay(StreamJob):
 
     def _history_around(self, first_micros: int, last_micros: int) -> DataFrame:
         """The stored games of the periods that a span touches."""
+        return self.history.read(self._periods_around(first_micros, last_micros))
+
+    def _periods_around(self, first_micros: int, last_micros: int) -> range:
         length = self._policy.check_every_days * MICROS_PER_DAY
-        return self.history.read(range(first_micros // length, last_micros // length + 1))
+        return range(first_micros // length, last_micros // length + 1)

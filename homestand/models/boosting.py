@@ -1,22 +1,24 @@
 """Gradient-boosted trees on token counts, under log loss."""
 
+import functools
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from homestand.defaults import MAX_DEPTH, MIN_GAMES, VOCABULARY_SIZE
 from homestand.frames import persisted
+from homestand.functions.tokens import fingerprints
+from homestand.models.blocks import RESIDUAL_UNITS, list_features, log_odds, packed
 from homestand.models.growth import Seedling, grow_trees
-from homestand.models.routing import Router
-from homestand.models.tallies import Tally, TokenFilter, cap_can_matter, growth_rows, tally_roots
+from homestand.models.tallies import Tally, TokenFilter, growth_rows, tally_roots, within_vocabulary
 from homestand.models.tree import Tree
 from homestand.operators.vocabulary import fit_vocabulary
 from homestand.sources.storage import materialize, shared_folder
 
-# Residuals are summed as whole multiples of 1 / 2^20, so that their sums do not depend on the row order.
-_RESIDUAL_UNITS = 2**20
 # The log loss never curves more than this, so a Newton step that assumes it cannot overshoot.
 _GREATEST_CURVATURE = 0.25
 
@@ -42,29 +44,23 @@ class BoostSettings:
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """The log odds of a home win are ``base`` plus the values of the leaves that a game reaches."""
+    """The log odds of a home win are ``base`` plus the values of the leaves that a game's fingerprints reach."""
 
     base: float
     trees: Sequence[Tree[float]] = ()
 
     def predict(self, bags: DataFrame) -> DataFrame:
         """Add ``p_home`` and ``prediction`` to rows with ``tokens``."""
-        return self._predict_from(bags, Router(self.trees).read_bag("tokens"))
+        return self._predict_from(bags, f"sort_array({fingerprints('tokens')})")
 
     def predict_growth_rows(self, rows: DataFrame) -> DataFrame:
-        """Like ``predict``, for rows whose ``tokens`` are fingerprints already."""
-        return self._predict_from(rows, Router(self.trees).relevant_tokens("tokens"))
+        """Like ``predict``, for rows whose ``tokens`` are sorted fingerprints already."""
+        return self._predict_from(rows, "tokens")
 
     def _predict_from(self, rows: DataFrame, bag: str) -> DataFrame:
-        router = Router(self.trees)
-        log_odds = f"{self.base!r}D"
-        if self.trees:
-            leaf = router.descend("root", "_bag")
-            value = router.lookup(leaf, "double", lambda index, node: self.trees[index].values[node])
-            log_odds = f"aggregate(sequence(0, {len(self.trees) - 1}), {log_odds}, (odds, root) -> odds + {value})"
         return (
-            rows.selectExpr("*", f"{bag} AS _bag")
-            .selectExpr("* EXCEPT (_bag)", f"1 / (1 + exp(-({log_odds}))) AS p_home")
+            rows.withColumn("_log_odds", log_odds(self.base, self.trees, F.expr(bag)))
+            .selectExpr("* EXCEPT (_log_odds)", "1 / (1 + exp(-_log_odds)) AS p_home")
             .selectExpr("*", "INT(p_home > 0.5) AS prediction")
         )
 
@@ -78,26 +74,38 @@ def fit_boosted_trees(
         [labels], [n_tokens] = tally_roots(rows, 1)
         if not 0 < labels.total < labels.n:
             return None
-        token_filter = TokenFilter()
-        if cap_can_matter(n_tokens, settings.min_games, vocabulary_size):
-            token_filter = TokenFilter(materialize(fit_vocabulary(examples, vocabulary_size), "vocabulary"))
-
-        model = BoostedModel(math.log(labels.total / (labels.n - labels.total)))
-        for _ in range(settings.n_trees):
-            model = BoostedModel(model.base, [*model.trees, _next_tree(rows, model, settings, token_filter)])
-        return model
-
-
-def _next_tree(rows: DataFrame, model: BoostedModel, settings: BoostSettings, token_filter: TokenFilter) -> Tree[float]:
+        vocabulary = materialize(fit_vocabulary(examples, vocabulary_size), "vocabulary")
+
+        def leaf_value(tally: Tally) -> float:
+            mean_residual = tally.total / RESIDUAL_UNITS / (tally.n + settings.leaf_prior)
+            return settings.learning_rate * mean_residual / _GREATEST_CURVATURE
+
+        base, trees = math.log(labels.total / (labels.n - labels.total)), []
+        with _tree_grower(rows, vocabulary, settings) as grow_tree:
+            for _ in range(settings.n_trees):
+                trees.append(grow_tree(base, trees, settings.max_depth, settings.min_games).map(leaf_value))
+        return BoostedModel(base, trees)
+
+
+@contextmanager
+def _tree_grower(rows: DataFrame, vocabulary: DataFrame, settings: BoostSettings) -> Iterator[Callable[..., Tree]]:
+    """Trees grow on packed blocks, or more slowly on the rows if a level's tallies would not fit in a task."""
+    features = list_features(rows, vocabulary, settings.min_games, settings.max_depth)
+    if features is None:
+        with within_vocabulary(rows, vocabulary) as (narrowed, token_filter):
+            yield functools.partial(_grow_on_rows, narrowed, token_filter)
+    else:
+        with packed(rows, features) as blocks:
+            yield blocks.grow_tree
+
+
+def _grow_on_rows(
+    rows: DataFrame, token_filter: TokenFilter, base: float, trees: Sequence[Tree], max_depth: int, min_games: int
+) -> Tree[Tally]:
     """Grow a tree on what the model so far gets wrong."""
-
-    def leaf_value(tally: Tally) -> float:
-        mean_residual = tally.total / _RESIDUAL_UNITS / (tally.n + settings.leaf_prior)
-        return settings.learning_rate * mean_residual / _GREATEST_CURVATURE
-
-    residual = f"total * {_RESIDUAL_UNITS} - n * BIGINT(rint(p_home * {_RESIDUAL_UNITS}))"
-    residuals = model.predict_growth_rows(rows).selectExpr("trees", "tokens", "n", f"{residual} AS total")
-    with persisted(residuals):
+    residual = f"total * {RESIDUAL_UNITS} - n * BIGINT(rint(p_home * {RESIDUAL_UNITS}))"
+    scored = BoostedModel(base, trees).predict_growth_rows(rows)
+    with persisted(scored.selectExpr("trees", "tokens", "n", f"{residual} AS total")) as residuals:
         [root], _ = tally_roots(residuals, 1)
-        [tree] = grow_trees(residuals, [Seedling(None, root, settings.max_depth, settings.min_games)], token_filter)
-    return tree.map(leaf_value)
+        [tree] = grow_trees(residuals, [Seedling(None, root, max_depth, min_games)], token_filter)
+    return tree

@@ -8,11 +8,11 @@ the rows are partitioned. Only the winning split of each node is collected.
 """
 
 from collections import defaultdict
-from collections.abc import Hashable, Sequence
-from contextlib import nullcontext
+from collections.abc import Callable, Hashable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from homestand.frames import aggregate
 from homestand.functions.sql import array_literal
@@ -75,31 +75,52 @@ class _Bud:
 
 # Buds of different trees that hold the same games. A level is a list of such groups, indexed by ``grp``.
 _Twins = list[_Bud]
+Level = list[_Twins]
 
 
 def grow_trees(rows: DataFrame, seedlings: Sequence[Seedling], token_filter: TokenFilter) -> list[Tree[Tally]]:
     """Grow all trees together on ``growth_rows``. Node ``k`` has the children ``2k + 1`` and ``2k + 2``."""
+    with level_folder(rows.sparkSession, seedlings) as folder:
+        levels = _LevelTallies(rows, token_filter, folder)
+        return grow_by_level(seedlings, lambda level, trees: _best_splits(levels.tally(level, Router(trees)), level))
+
+
+def level_folder(spark: SparkSession, seedlings: Sequence[Seedling]) -> AbstractContextManager[str | None]:
+    """A temporary folder for the tallies of each level, or None if the games are too few for storing to pay."""
+    roots = _roots(seedlings)
+    return temporary_folder(spark) if sum(bud.tally.n for bud in roots) >= MIN_GAMES_TO_STORE_LEVELS else nullcontext()
+
+
+def grow_by_level(
+    seedlings: Sequence[Seedling], best_splits: Callable[[Level, list[Tree[Tally]]], list[Row]]
+) -> list[Tree[Tally]]:
+    """Grow trees by the splits that ``best_splits`` finds for each level, given the trees so far.
+
+    A split has the ``grp`` and ``twin`` of its bud, a ``token``, an ``occurrence``, and their ``n`` and ``total``.
+    """
     tallies = [{ROOT: seedling.root} for seedling in seedlings]
     splits: list[dict[int, Split]] = [{} for _ in seedlings]
-    roots = (_Bud(seedling, index, ROOT, seedling.root) for index, seedling in enumerate(seedlings))
-    buds = [bud for bud in roots if bud.may_split]
-
-    is_large = sum(bud.tally.n for bud in buds) >= MIN_GAMES_TO_STORE_LEVELS
-    with temporary_folder(rows.sparkSession) if is_large else nullcontext() as folder:
-        levels = _LevelTallies(rows, token_filter, folder)
-        while level := _group_twins(buds):
-            holders = levels.tally(level, Router(list(map(Tree, tallies, splits))))
-            buds = []
-            for best in _best_splits(holders, level):
-                bud = level[best.grp][best.twin]
-                left, right = bud.children(best.token, best.occurrence, Tally(best.n, best.total))
-                splits[bud.tree][bud.node] = Split(best.token, best.occurrence - 0.5, left.node, right.node)
-                tallies[bud.tree] |= {left.node: left.tally, right.node: right.tally}
-                if left.may_split or right.may_split:
-                    buds += sorted((left, right), key=lambda child: child.tally.n)
+    buds = _roots(seedlings)
+    while level := _group_twins(buds):
+        buds = []
+        for best in best_splits(level, list(map(Tree, tallies, splits))):
+            bud = level[best.grp][best.twin]
+            left, right = bud.children(best.token, best.occurrence, Tally(best.n, best.total))
+            splits[bud.tree][bud.node] = Split(best.token, best.occurrence - 0.5, left.node, right.node)
+            tallies[bud.tree] |= {left.node: left.tally, right.node: right.tally}
+            if left.may_split or right.may_split:
+                buds += sorted((left, right), key=lambda child: child.tally.n)
     return list(map(Tree, tallies, splits))
 
 
+def heirs_of(parent_level: Level, level: Level) -> list[list[int]]:
+    """For each group of a level, the groups on the next that are its larger children."""
+    heirs = {twins[0].path: [] for twins in parent_level}
+    for larger in range(1, len(level), 2):
+        heirs[level[larger][0].path[:-1]].append(larger)
+    return list(heirs.values())
+
+
 def spell_out(trees: Sequence[Tree], dictionary: DataFrame) -> list[Tree]:
     """Replace the fingerprints in grown trees by text, which is found in the ``token`` column of some table."""
     wanted = ", ".join(f"{fingerprint}L" for fingerprint in Router(trees).tokens)
@@ -110,7 +131,12 @@ def spell_out(trees: Sequence[Tree], dictionary: DataFrame) -> list[Tree]:
     return [tree.rename_tokens(names) for tree in trees]
 
 
-def _group_twins(buds: Sequence[_Bud]) -> list[_Twins]:
+def _roots(seedlings: Sequence[Seedling]) -> list[_Bud]:
+    roots = (_Bud(seedling, index, ROOT, seedling.root) for index, seedling in enumerate(seedlings))
+    return [bud for bud in roots if bud.may_split]
+
+
+def _group_twins(buds: Sequence[_Bud]) -> Level:
     """Trees of the same rows often begin alike. Their buds then hold the same games, and share one tally.
 
     Below the roots, buds come as pairs of siblings with the smaller first, and so do the groups.
@@ -132,9 +158,9 @@ class _LevelTallies:
         self._rows = rows
         self._token_filter = token_filter
         self._folder = folder
-        self._above: tuple[DataFrame, list[_Twins]] | None = None
+        self._above: tuple[DataFrame, Level] | None = None
 
-    def tally(self, level: list[_Twins], router: Router) -> DataFrame:
+    def tally(self, level: Level, router: Router) -> DataFrame:
         tallied = range(0, len(level), 2 if self._above else 1)
         groups = {(level[grp][0].tree, level[grp][0].node): grp for grp in tallied}
         tree = f"{array_literal((twins[0].tree for twins in level), 'int')}[grp]"
@@ -164,21 +190,15 @@ def _rows_at(rows: DataFrame, router: Router, groups: dict[tuple[int, int], int]
     )
 
 
-def _with_larger_siblings(
-    smaller: DataFrame, level: list[_Twins], parents: DataFrame, parent_level: list[_Twins]
-) -> DataFrame:
+def _with_larger_siblings(smaller: DataFrame, level: Level, parents: DataFrame, parent_level: Level) -> DataFrame:
     """Add to the tallies of the smaller siblings those of the larger ones: the parent's minus theirs."""
-    heirs = {twins[0].path: [] for twins in parent_level}
-    for larger in range(1, len(level), 2):
-        heirs[level[larger][0].path[:-1]].append(larger)
-    inherited = parents.selectExpr(
-        "token", "occurrence", f"explode({array_literal(heirs.values(), 'array<int>')}[grp]) AS grp", "n", "total"
-    )
+    heirs = array_literal(heirs_of(parent_level, level), "array<int>")
+    inherited = parents.selectExpr("token", "occurrence", f"explode({heirs}[grp]) AS grp", "n", "total")
     own = smaller.selectExpr("token", "occurrence", "stack(2, grp, n, total, grp + 1, -n, -total) AS (grp, n, total)")
     return sum_holders(inherited.unionByName(own))
 
 
-def _best_splits(holders: DataFrame, level: list[_Twins]) -> list[Row]:
+def _best_splits(holders: DataFrame, level: Level) -> list[Row]:
     """For each bud, the split that most lowers the weighted variance of the targets, ties by fingerprint.
 
     For labels, variance is half the Gini impurity. Up to a factor that is the same for all of a bud's

@@ -101,7 +101,8 @@ class RetrainOnDecay(StreamJob):
             # Games from before the last check get no check of their own, but go with the next period.
             checked = [each for each in pending if standing.as_of is None or each.last > standing.as_of]
             for each in checked or pending[-1:]:
-                standing = self._score_and_check(batch, (unscored[0].first, each.last), standing, [batch_id, each.period])
+                span = unscored[0].first, each.last
+                standing = self._score_and_check(batch, span, standing, [batch_id, each.period])
                 unscored = [later for later in unscored if later.period > each.period]
         self.compact(self.history, "period", "received_at")
         self.compact(self.table, "check_no")
